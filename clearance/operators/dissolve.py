@@ -17,14 +17,18 @@ from clearance.operators.spatial import pieces_in_cells
 
 
 def union_area(df: DataFrame, keys: Sequence[str], geom: str = "geom", cell: float = 1000.0,
-               out: str = "area_m2") -> DataFrame:
-    """Area of the union of ``geom`` per key (overlaps counted once); keys with only null geometry are absent."""
+               out: str = "area_m2", measure: str = "area") -> DataFrame:
+    """Area (or ``measure="length"``) of the union of ``geom`` per key, overlaps counted once.
+
+    Keys with only null or empty geometry are absent.
+    """
     keys = list(keys)
+    size = G.area if measure == "area" else G.length
     parts = pieces_in_cells(df.select(*keys, geom), geom, cell)
     per_cell = parts.groupBy(*keys, "gx", "gy").agg(
         F.count(F.lit(1)).alias("_n"), F.first(geom).alias("_one"), F.collect_list(geom).alias("_parts")
     )
-    cell_area = F.when(F.col("_n") == 1, G.area("_one")).otherwise(G.area(G.union_all("_parts")))
+    cell_area = F.when(F.col("_n") == 1, size("_one")).otherwise(size(G.union_all("_parts")))
     return per_cell.select(*keys, cell_area.alias("_a")).groupBy(*keys).agg(F.sum("_a").alias(out))
 
 

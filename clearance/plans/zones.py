@@ -120,8 +120,9 @@ def zone_components(spark: SparkSession, root: str, cell: float = 500.0, union_c
 
 
 def components_with_area(features: DataFrame, key: str, cell: float, union_cell: float,
-                         comp: str, size: str, area_col: str) -> DataFrame:
-    """Connected components of features by intersection, with component size and union area."""
+                         comp: str, size: str, area_col: str | None) -> DataFrame:
+    """Connected components of features by intersection, with component size and (unless ``area_col`` is None)
+    the area of the union of each component's geometries."""
     other = features.select(F.col(key).alias("_o"), F.col("geom").alias("o_geom"))
     edges = spatial_join(features.select(key, "geom"), other, cell=cell, left_geom="geom", right_geom="o_geom")
     edges = edges.where(F.col(key) < F.col("_o")).select(F.col(key).alias("src"), F.col("_o").alias("dst"))
@@ -129,5 +130,7 @@ def components_with_area(features: DataFrame, key: str, cell: float, union_cell:
     labels = labels.withColumnRenamed("node", key)
     tagged = features.join(labels, key)
     sizes = labels.groupBy(comp).agg(F.count(F.lit(1)).alias(size))
+    if area_col is None:
+        return labels.join(sizes, comp).select(key, comp, size)
     areas = union_area(tagged, [comp], "geom", cell=union_cell, out=area_col)
     return labels.join(sizes, comp).join(areas, comp, "left").select(key, comp, size, area_col)
