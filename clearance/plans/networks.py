@@ -258,3 +258,30 @@ def road_network_components(spark: SparkSession, root: str) -> DataFrame:
     lengths = roads.select("cleabs", G.length("geom").alias("_l"))
     total = comps.join(lengths, "cleabs").groupBy("component_id").agg(F.sum("_l").alias("length_m"))
     return comps.join(total, "component_id").select("cleabs", "component_id", "n_segments", "length_m")
+
+
+# Reference SQL (DuckDB) for the exact road-rule and road-version queries.
+ROAD_CLEARING_DEPTHS_SQL = """
+with r as (
+  select cleabs, date_modification,
+    case when cpx_classement_administratif = 'Autoroute/Route nommée' then 20
+         when cpx_classement_administratif in ('Départementale', 'Départementale/Route nommée', 'Nationale',
+                                               'Nationale/Route nommée') then 10
+         else 5 end as deb_m,
+    case when nombre_de_voies is null or nombre_de_voies < 1 then 1 else nombre_de_voies end as lanes,
+    cast(round_even(largeur_de_chaussee, 0) as integer) as w0,
+    coalesce(cpx_gestionnaire, 'prive') as gestionnaire
+  from troncon_de_route
+)
+select cleabs, date_modification, deb_m, lanes,
+       case when w0 is null or w0 < 1 then 1 else w0 end as width,
+       deb_m + (case when w0 is null or w0 < 1 then 1 else w0 end) * lanes as radius_m, gestionnaire
+from r
+"""
+
+ROAD_CHANGES_SINCE_SQL = """
+select cleabs, max(date_modification) as date_modification,
+       case when bool_or(date_modification <= timestamptz '2026-01-01 00:00:00+00') then 'updated' else 'new' end as change
+from troncon_de_route where date_modification is not null group by cleabs
+having max(date_modification) > timestamptz '2026-01-01 00:00:00+00'
+"""

@@ -113,3 +113,121 @@ def duplicate_parcels_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct(F.struct(*[F.col(c) for c in p.columns])).alias("n_distinct"),
     ).select("geo_parcelle", "n_rows", "n_distinct", (F.col("n_distinct") > 1).alias("conflicting"))
+
+
+def owner_contiguous_blocks(spark: SparkSession, root: str, cell: float = 250.0) -> DataFrame:
+    """Each account's parcels grouped into blocks of parcels touching directly or through a chain.
+
+    Edges come from a grid spatial join keyed on the account as well, so the account holding a large share of all
+    parcels is still spread over many grid cells; components then use the iterative star contraction.
+    """
+    from clearance.operators.components import connected_components
+    from clearance.operators.spatial import spatial_join
+
+    sep = "\u0001"
+    p = Layers(spark, root).parcelle_info.where(F.col("comptecommunal").isNotNull() & F.col("geom").isNotNull())
+    p = p.select("comptecommunal", "geo_parcelle", "geom").distinct()
+    node = F.concat(F.col("comptecommunal"), F.lit(sep), F.col("geo_parcelle"))
+    left = p.select(node.alias("src"), "comptecommunal", "geom")
+    right = p.select(node.alias("dst"), F.col("comptecommunal").alias("o_acct"), F.col("geom").alias("o_geom"))
+    edges = spatial_join(left, right, cell=cell, left_geom="geom", right_geom="o_geom",
+                         on=[("comptecommunal", "o_acct")])
+    edges = edges.where(F.col("src") < F.col("dst")).select("src", "dst").distinct()
+    nodes = p.select(node.alias("node")).distinct()
+    labels = connected_components(nodes, edges, out="_root")
+    sizes = labels.groupBy("_root").agg(F.count(F.lit(1)).alias("block_size"))
+    out = labels.join(sizes, "_root")
+    parts = F.split(F.col("node"), sep, 2)
+    return out.select(
+        parts[0].alias("comptecommunal"), parts[1].alias("geo_parcelle"),
+        F.split(F.col("_root"), sep, 2)[1].alias("block_id"), "block_size",
+    )
+
+
+# Reference SQL (DuckDB, tables as views under their layer names) for the exact owner queries.
+OWNER_LOOKUP_SQL = """
+select comptecommunal, proprietaire from (
+  select comptecommunal, proprietaire,
+         row_number() over (partition by comptecommunal order by geo_parcelle, proprietaire nulls last) as rn
+  from parcelle_info where comptecommunal is not null
+) t where rn = 1
+"""
+
+OWNER_STATUS_CASE_SQL = """
+case
+  when {c} like '%COMMUNE%' or {c} like '%MAIRIE%' then 'Communal'
+  when {c} like '%COMMUNAUTE%' or {c} like '%COM COM%' or {c} like '%CC %' or {c} like '%COMMUN URBAIN%'
+       or {c} like '%METROPOLE%' or {c} like '%AGGLOMERATION%' or {c} like '%SAN OUEST PROVENCE%' then 'EPCI'
+  when {c} like '%DEPARTEMENT%' or {c} like '%CONSEIL GENERAL%' then 'Departemental'
+  when {c} like '%ETAT%' or {c} like '%OFFICE NATIONAL DES FORETS%' or {c} like '%DOUANES%'
+       or {c} like '%DIRECTION REGIONALE DE L''ENVIRONNEMENT DE L''AMENAGEMENT%'
+       or {c} like '%DIRECTION REGIONALE DE L AGRICULTURE ET DE LA FORET%'
+       or {c} like '%DIRECTION REGIONALE DE L ALIMENTATION AGRICULTURE ET FORET%'
+       or {c} like '%DREAL%' or {c} like '%MINISTERE%' or {c} like 'UNITE DE SOUTIEN D''INFRASTRUCTURE DE LA DEF%'
+       then 'Etat'
+  when {c} like '%M%' then 'Prive'
+  when {c} like '%OEUVRE GENERALE DU CANAL%' or {c} like '%EDF%' or {c} like '%ASS SYNDICALE DU CANAL%'
+       or {c} like '%COOP VINICOLE%' or {c} like '%SYNDICAT DES VIDANGES%' or {c} like '%SNCF%'
+       or {c} like '%REGION PROVENCE-ALPES-COTE%' then 'Autre public'
+  else 'Prive'
+end
+"""
+
+OWNER_STATUS_SQL = (
+    "select proprietaire, " + OWNER_STATUS_CASE_SQL.format(c="proprietaire")
+    + " as obl_statut from (select distinct proprietaire from parcelle_info) t"
+)
+
+OWNER_STATUS_RULE_HITS_SQL = """
+with n as (
+  select proprietaire, count(*) as k,
+    case
+      when proprietaire like '%COMMUNE%' or proprietaire like '%MAIRIE%' then 1
+      when proprietaire like '%COMMUNAUTE%' or proprietaire like '%COM COM%' or proprietaire like '%CC %'
+           or proprietaire like '%COMMUN URBAIN%' or proprietaire like '%METROPOLE%'
+           or proprietaire like '%AGGLOMERATION%' or proprietaire like '%SAN OUEST PROVENCE%' then 2
+      when proprietaire like '%DEPARTEMENT%' or proprietaire like '%CONSEIL GENERAL%' then 3
+      when proprietaire like '%ETAT%' or proprietaire like '%OFFICE NATIONAL DES FORETS%'
+           or proprietaire like '%DOUANES%'
+           or proprietaire like '%DIRECTION REGIONALE DE L''ENVIRONNEMENT DE L''AMENAGEMENT%'
+           or proprietaire like '%DIRECTION REGIONALE DE L AGRICULTURE ET DE LA FORET%'
+           or proprietaire like '%DIRECTION REGIONALE DE L ALIMENTATION AGRICULTURE ET FORET%'
+           or proprietaire like '%DREAL%' or proprietaire like '%MINISTERE%'
+           or proprietaire like 'UNITE DE SOUTIEN D''INFRASTRUCTURE DE LA DEF%' then 4
+      when proprietaire like '%M%' then 5
+      when proprietaire like '%OEUVRE GENERALE DU CANAL%' or proprietaire like '%EDF%'
+           or proprietaire like '%ASS SYNDICALE DU CANAL%' or proprietaire like '%COOP VINICOLE%'
+           or proprietaire like '%SYNDICAT DES VIDANGES%' or proprietaire like '%SNCF%'
+           or proprietaire like '%REGION PROVENCE-ALPES-COTE%' then 6
+      else 7
+    end as rule
+  from parcelle_info group by proprietaire
+)
+select cast(rule as integer) as rule,
+  case rule when 1 then 'Communal' when 2 then 'EPCI' when 3 then 'Departemental' when 4 then 'Etat'
+            when 5 then 'Prive' when 6 then 'Autre public' else 'Prive' end as label,
+  count(*) as n_names, sum(k) as n_parcels
+from n group by rule
+"""
+
+ACCOUNT_NAME_CONFLICTS_SQL = """
+with names as (
+  select comptecommunal, count(distinct proprietaire) as n_names, list_sort(list(distinct proprietaire)) as names
+  from parcelle_info where comptecommunal is not null and proprietaire is not null group by comptecommunal
+  having count(distinct proprietaire) > 1
+), parcels as (
+  select comptecommunal, count(distinct geo_parcelle) as n_parcels from parcelle_info
+  where comptecommunal is not null group by comptecommunal
+), chosen as (
+""" + OWNER_LOOKUP_SQL + """
+)
+select n.comptecommunal, n.n_names, n.names, p.n_parcels, c.proprietaire as chosen
+from names n join parcels p using (comptecommunal) join chosen c using (comptecommunal)
+"""
+
+DUPLICATE_PARCELS_REPORT_SQL = """
+select geo_parcelle, sum(k) as n_rows, count(*) as n_distinct, count(*) > 1 as conflicting
+from (select geo_parcelle, comptecommunal, proprietaire, adresse, codecommune, geom, count(*) as k
+      from parcelle_info group by all) t
+group by geo_parcelle having sum(k) > 1
+"""

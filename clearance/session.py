@@ -144,6 +144,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's outputs under the session's shared checkpoint folder."""
+    import uuid
+
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def recommended_conf() -> dict[str, str]:
     """Settings the jobs are written for: AQE with skew-join splitting, UTC timestamps, no UI."""
     return {

@@ -89,7 +89,9 @@ class Layers:
     """The input layers of one data root, read lazily with their declared schemas."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        from clearance.session import register_geometry
+
+        self.spark = register_geometry(spark)
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
