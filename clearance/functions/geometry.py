@@ -17,7 +17,12 @@ def _c(x: ColumnLike) -> Column:
 
 
 def _lit(x) -> Column:
-    return x if isinstance(x, Column) else F.lit(float(x))
+    """A Column as is, a string as a column name, a number as a literal."""
+    if isinstance(x, Column):
+        return x
+    if isinstance(x, str):
+        return F.col(x)
+    return F.lit(float(x))
 
 
 def bbox(g: ColumnLike) -> Column:

@@ -20,6 +20,18 @@ def write_partitioned(df: DataFrame, path: str, partition: str = "insee") -> Non
     )
 
 
+def read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
+    """Read a partitioned table with its declared (name, type) columns.
+
+    The declared schema keeps partition values as written: a commune code such as '04001' stays a string instead of
+    being inferred as the number 4001.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(n, t, True) for n, t in columns])
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clearance.operators.latest import upsert_latest
 from clearance.operators.spatial import spatial_join
-from clearance.operators.writes import list_versions, read_latest_version, write_partitioned
+from clearance.operators.writes import list_versions, read_latest_version, read_partitioned, write_partitioned
 from clearance.plans.networks import NETWORK_CELL
 from clearance.plans.roads import ROAD_COLUMNS, road_obligations_from
 from clearance.sources.layers import LAYER_SCHEMAS, Layers
@@ -123,6 +123,6 @@ def run_stream_obligation_refresh(spark: SparkSession, root: str, source_dir: st
     q.awaitTermination()
     cols = [n for n, _ in ROAD_COLUMNS if n != "id_obligation"]
     try:
-        return spark.read.parquet(obligations_path).select(*cols)
+        return read_partitioned(spark, obligations_path, ROAD_COLUMNS).select(*cols)
     except Exception:
         return spark.createDataFrame([], "insee string").select("insee")
