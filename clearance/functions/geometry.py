@@ -128,3 +128,14 @@ def point(x, y) -> Column:
 
 def covers_point(g: ColumnLike, x, y) -> Column:
     return F.call_function("geo_covers_point", _c(g), _lit(x).cast("double"), _lit(y).cast("double"))
+
+
+def with_columns_once(df, cols: dict[str, Column]):
+    """Add columns evaluated exactly once per row, even when later filters refer to them.
+
+    Catalyst pushes a filter on a computed column down into the join below it by copying the column's expression,
+    so an overlay filtered on its area would run once in the join condition and again in the projection. Producing
+    the columns from a one-element ``inline`` (a generator) keeps the filter above them: the geometry work runs once.
+    """
+    packed = F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()])))
+    return df.select("*", packed)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearance.functions import geometry as G
-from clearance.operators.spatial import pieces_in_cells
+from clearance.operators.spatial import pieces_in_cells, with_bbox
 
 
 def union_area(df: DataFrame, keys: Sequence[str], geom: str = "geom", cell: float = 1000.0,
@@ -37,7 +37,7 @@ def dissolve(df: DataFrame, keys: Sequence[str], geom: str = "geom", cell: float
     """Union of ``geom`` per key, as one geometry; null geometries are ignored."""
     keys = list(keys)
     b = "_ds_bb"
-    t = df.select(*keys, geom).withColumn(b, G.bbox(geom)).where(F.col(b).isNotNull())
+    t = with_bbox(df.select(*keys, geom), geom, b)
     t = t.withColumn("_ax", F.floor(F.col(b).xmin / cell)).withColumn("_ay", F.floor(F.col(b).ymin / cell))
     partial = t.groupBy(*keys, "_ax", "_ay").agg(G.union_all(F.collect_list(geom)).alias("_u"))
     return partial.groupBy(*keys).agg(G.union_all(F.collect_list("_u")).alias(out))

@@ -28,6 +28,15 @@ def _cell_index(v: Column, cell: float) -> Column:
     return F.floor(v / F.lit(float(cell))).cast("long")
 
 
+def with_bbox(df: DataFrame, geom: str, name: str) -> DataFrame:
+    """Rows with a non-empty geometry, with its bounding box in column ``name``.
+
+    The box is produced through a generator so that filters on it are never copied below it: ``geom`` may itself
+    be the output of an overlay or buffer, which must not be re-run inside an earlier join condition.
+    """
+    return G.with_columns_once(df, {name: G.bbox(geom)}).where(F.col(name).isNotNull())
+
+
 def explode_cells(df: DataFrame, bbox_col: str, cell: float, cx: str, cy: str, pad: float = 0.0) -> DataFrame:
     """One row per grid cell touched by the (optionally padded) bounding box."""
     b = F.col(bbox_col)
@@ -58,8 +67,8 @@ def spatial_join(
         raise ValueError(f"unknown predicate {predicate!r}")
     pad = float(within_distance)
     lb, rb = "_sj_lbb", "_sj_rbb"
-    lt = left.withColumn(lb, G.bbox(left_geom)).where(F.col(lb).isNotNull())
-    rt = right.withColumn(rb, G.bbox(right_geom)).where(F.col(rb).isNotNull())
+    lt = with_bbox(left, left_geom, lb)
+    rt = with_bbox(right, right_geom, rb)
     # only the left box is padded: a pair within distance d has boxes within d of each other
     lt = explode_cells(lt, lb, cell, "_sj_lcx", "_sj_lcy", pad)
     rt = explode_cells(rt, rb, cell, "_sj_rcx", "_sj_rcy")
@@ -67,24 +76,20 @@ def spatial_join(
     cond += [F.col(a) == F.col(b) for a, b in on]
     j = lt.join(rt, cond, "inner")
     L, R = F.col(lb), F.col(rb)
-    j = j.where(
-        (L.xmin - pad <= R.xmax) & (R.xmin <= L.xmax + pad) & (L.ymin - pad <= R.ymax) & (R.ymin <= L.ymax + pad)
-    )
-    if predicate == "within":
-        j = j.where((R.xmin <= L.xmin) & (L.xmax <= R.xmax) & (R.ymin <= L.ymin) & (L.ymax <= R.ymax))
-    elif predicate == "contains":
-        j = j.where((L.xmin <= R.xmin) & (R.xmax <= L.xmax) & (L.ymin <= R.ymin) & (R.ymax <= L.ymax))
+    # one conjunction, cheapest tests first, so the exact geometric test only sees true candidates
+    keep = (L.xmin - pad <= R.xmax) & (R.xmin <= L.xmax + pad) & (L.ymin - pad <= R.ymax) & (R.ymin <= L.ymax + pad)
     # reference cell: lower-left corner of the overlap of the (padded) boxes
-    j = j.where(
-        (F.col("_sj_lcx") == F.greatest(_cell_index(L.xmin - pad, cell), _cell_index(R.xmin, cell)))
-        & (F.col("_sj_lcy") == F.greatest(_cell_index(L.ymin - pad, cell), _cell_index(R.ymin, cell)))
-    )
-    if predicate == "intersects":
-        j = j.where(G.intersects(left_geom, right_geom))
-    elif predicate == "within":
-        j = j.where(G.within(left_geom, right_geom))
+    keep = keep & (F.col("_sj_lcx") == F.greatest(_cell_index(L.xmin - pad, cell), _cell_index(R.xmin, cell)))
+    keep = keep & (F.col("_sj_lcy") == F.greatest(_cell_index(L.ymin - pad, cell), _cell_index(R.ymin, cell)))
+    if predicate == "within":
+        keep = keep & (R.xmin <= L.xmin) & (L.xmax <= R.xmax) & (R.ymin <= L.ymin) & (L.ymax <= R.ymax)
+        keep = keep & G.within(left_geom, right_geom)
     elif predicate == "contains":
-        j = j.where(G.within(right_geom, left_geom))
+        keep = keep & (L.xmin <= R.xmin) & (R.xmax <= L.xmax) & (L.ymin <= R.ymin) & (R.ymax <= L.ymax)
+        keep = keep & G.within(right_geom, left_geom)
+    elif predicate == "intersects":
+        keep = keep & G.intersects(left_geom, right_geom)
+    j = j.where(keep)
     return j.drop(lb, rb, "_sj_lcx", "_sj_lcy", "_sj_rcx", "_sj_rcy")
 
 
@@ -127,7 +132,7 @@ def pieces_in_cells(df: DataFrame, geom: str, cell: float, cx: str = "gx", cy: s
     """
     b = "_pc_bb"
     c = float(cell)
-    out = explode_cells(df.withColumn(b, G.bbox(geom)).where(F.col(b).isNotNull()), b, c, cx, cy)
+    out = explode_cells(with_bbox(df, geom, b), b, c, cx, cy)
     out = out.withColumn(
         geom,
         G.clip_rect(geom, F.col(cx) * c, F.col(cy) * c, (F.col(cx) + 1) * c, (F.col(cy) + 1) * c),

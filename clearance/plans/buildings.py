@@ -52,8 +52,8 @@ def building_pieces(results: DataFrame, parcels: DataFrame, zoning: DataFrame, z
     )
     pairs = spatial_join(r, p, cell=cell, left_geom="r_geom", right_geom="p_geom", predicate="bbox",
                          on=[("r_code", "p_code"), ("r_dept", "p_dept")])
-    pieces = pairs.withColumn("geom", G.intersection_polygonal("r_geom", "p_geom"))
-    pieces = pieces.withColumn("surface_m2", G.area("geom")).where(F.col("surface_m2") > 0)
+    pieces = G.with_columns_once(pairs, {"geom": G.intersection_polygonal("r_geom", "p_geom")})
+    pieces = G.with_columns_once(pieces, {"surface_m2": G.area("geom")}).where(F.col("surface_m2") > 0)
     return pieces.withColumn("situation", situation_expr("geom", "zoning_union", zoning_present)).select(
         "insee", "geom", "situation", "comptcom_prop", "nom_prop", "obl_comptcom", "surface_m2", "geo_parcelle"
     )

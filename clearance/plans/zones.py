@@ -55,8 +55,8 @@ def zone_owner_counts(spark: SparkSession, root: str, cell: float = 500.0) -> Da
     p = lay.parcelle_info.select("geo_parcelle", "comptecommunal", "geom")
     z = lay.old200m.select("fid", F.col("geom").alias("z_geom"))
     pairs = spatial_join(p, z, cell=cell, left_geom="geom", right_geom="z_geom", predicate="bbox")
-    pos = pairs.select("fid", "geo_parcelle", "comptecommunal", G.intersection_area("geom", "z_geom").alias("_a"))
-    pos = pos.where(F.col("_a") > 0)
+    pos = G.with_columns_once(pairs, {"_a": G.intersection_area("geom", "z_geom")})
+    pos = pos.select("fid", "geo_parcelle", "comptecommunal", "_a").where(F.col("_a") > 0)
     per_parcel = pos.groupBy("fid", "geo_parcelle").agg(F.max("_a").alias("_a"))
     totals = per_parcel.groupBy("fid").agg(F.count(F.lit(1)).alias("n_parcels"), F.sum("_a").alias("overlap_m2"))
     accounts = pos.where(F.col("comptecommunal").isNotNull()).groupBy("fid").agg(
