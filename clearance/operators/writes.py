@@ -42,8 +42,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def list_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed snapshot numbers under ``root`` (folders ``v=<n>`` holding a ``_SUCCESS`` marker)."""
+def _committed_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(version, folder name) of committed snapshots under ``root``: folders ``v=<n>-<tag>`` with ``_SUCCESS``."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -53,32 +53,37 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
         if st.isDirectory() and name.startswith("v="):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                out.append(int(name[2:]))
+                out.append((int(name[2:].split("-")[0]), name))
     return sorted(out)
 
 
+def list_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed snapshot numbers of a held table."""
+    return sorted({v for v, _ in _committed_snapshots(spark, root)})
+
+
 def read_latest_version(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    versions = list_versions(spark, root)
-    if not versions:
+    snaps = _committed_snapshots(spark, root)
+    if not snaps:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{root.rstrip('/')}/v={versions[-1]}")
+    return reader.parquet(f"{root.rstrip('/')}/{snaps[-1][1]}")
 
 
-def write_next_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next snapshot of a held table; earlier snapshots are left in place.
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write snapshot ``version`` of a held table into a new folder of its own.
 
-    A snapshot only counts once Spark's commit has written its ``_SUCCESS`` marker, so a run stopped mid-write is
-    ignored by readers and simply redone.
+    A snapshot counts only once Spark's commit has written its ``_SUCCESS`` marker; a folder left by a run stopped
+    mid-write is never read and never reused, so nothing is overwritten or deleted.
     """
-    spark = df.sparkSession
-    versions = list_versions(spark, root)
+    import uuid
+
+    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}")
+
+
+def write_next_version(df: DataFrame, root: str) -> int:
+    """Write ``df`` as the next snapshot of a held table; earlier snapshots are left in place."""
+    versions = list_versions(df.sparkSession, root)
     n = versions[-1] + 1 if versions else 0
-    target = f"{root.rstrip('/')}/v={n}"
-    fs, p = _fs(spark, target)
-    while fs.exists(p):
-        n += 1
-        target = f"{root.rstrip('/')}/v={n}"
-        fs, p = _fs(spark, target)
-    df.write.mode("errorifexists").parquet(target)
+    write_version(df, root, n)
     return n

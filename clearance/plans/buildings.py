@@ -38,7 +38,7 @@ def building_pieces(results: DataFrame, parcels: DataFrame, zoning: DataFrame, z
     r = results.where(F.col("geom").isNotNull()).select(
         F.col("id").alias("r_id"), "insee", F.col("comptecommunal").alias("obl_comptcom"),
         F.col("geom").alias("r_geom"),
-        F.substring("insee", 3, 3).alias("r_code"), F.substring("insee", 1, 2).alias("r_dept"),
+        F.expr("right(insee, 3)").alias("r_code"), F.expr("left(insee, 2)").alias("r_dept"),
     )
     if zoning_present:
         zu = zoning_union_per_key(r, "r_id", "r_geom", zoning, ZONING_CELL)

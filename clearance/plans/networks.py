@@ -159,6 +159,22 @@ def latest_road_segments(spark: SparkSession, root: str) -> DataFrame:
     return latest_by_key(roads).select(*roads.columns)
 
 
+def merge_into_held(spark: SparkSession, held_root: str, deliveries: DataFrame,
+                    key: str = "cleabs", stamp: str = "date_modification") -> DataFrame:
+    """Upsert a delivery into a held segment table kept as versioned snapshots under ``held_root``.
+
+    Per ``key`` the newest ``stamp`` of held and delivered rows wins; the result becomes the next snapshot and is
+    returned. Earlier snapshots stay readable, so a failed run leaves the held table as it was.
+    """
+    from clearance.operators.writes import read_latest_version, write_next_version
+
+    held = read_latest_version(spark, held_root, deliveries.schema)
+    merged = latest_by_key(deliveries if held is None else held.unionByName(deliveries), key, stamp)
+    merged = merged.select(*deliveries.columns)
+    write_next_version(merged, held_root)
+    return read_latest_version(spark, held_root, deliveries.schema)
+
+
 def latest_rail_segments(spark: SparkSession, root: str) -> DataFrame:
     rails = Layers(spark, root).troncon_de_voie_ferree
     return latest_by_key(rails).select(*rails.columns)

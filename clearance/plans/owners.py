@@ -79,18 +79,19 @@ def account_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def owner_parcel_portfolio(spark: SparkSession, root: str) -> DataFrame:
     """Per account: distinct parcels, their total area, communes and departments (exact repeats once)."""
-    p = Layers(spark, root).parcelle_info.where(F.col("comptecommunal").isNotNull()).distinct()
+    p = Layers(spark, root).parcelle_info.where(F.col("comptecommunal").isNotNull())
     # one area per (account, parcel id): copies of a parcel with different geometry are an open case, take the max
-    per_parcel = p.groupBy("comptecommunal", "geo_parcelle").agg(
-        F.max(G.area("geom")).alias("_a"),
-        F.first(commune_code()).alias("_insee"),
+    per_parcel = p.groupBy("comptecommunal", "geo_parcelle").agg(F.max(G.area("geom")).alias("_a"))
+    areas = per_parcel.groupBy("comptecommunal").agg(
+        F.count(F.lit(1)).alias("n_parcels"), F.coalesce(F.sum("_a"), F.lit(0.0)).alias("area_m2")
     )
-    return per_parcel.groupBy("comptecommunal").agg(
-        F.count(F.lit(1)).alias("n_parcels"),
-        F.coalesce(F.sum("_a"), F.lit(0.0)).alias("area_m2"),
+    places = p.select("comptecommunal", commune_code().alias("_insee")).groupBy("comptecommunal").agg(
         F.countDistinct("_insee").alias("n_communes"),
         F.countDistinct(F.substring("_insee", 1, 2)).alias("n_departments"),
     )
+    return areas.join(places, "comptecommunal").select(
+        "comptecommunal", "n_parcels", "area_m2", "n_communes", "n_departments"
+    )
 
 
 def approx_distinct_owners_by_commune(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

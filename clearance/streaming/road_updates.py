@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from clearance.operators.latest import upsert_latest
 from clearance.operators.spatial import spatial_join
-from clearance.operators.writes import list_versions, read_latest_version, read_partitioned, write_partitioned
+from clearance.operators.writes import list_versions, read_latest_version, read_partitioned, write_version
 from clearance.plans.networks import NETWORK_CELL
 from clearance.plans.roads import ROAD_COLUMNS, road_obligations_from
 from clearance.sources.layers import LAYER_SCHEMAS, Layers
 
 ROAD_SCHEMA = LAYER_SCHEMAS["troncon_de_route"]
+REFRESH_COLUMNS = [
+    "insee", "cleabs", "geo_parcelle", "comptcom_prop", "nom_prop", "adresse_prop", "surface_m2", "gestionnaire",
+]
 HELD_COLUMNS = [
     "cleabs", "acces_vehicule_leger", "cpx_classement_administratif", "cpx_gestionnaire", "nombre_de_voies",
     "largeur_de_chaussee", "date_modification", "geom",
@@ -31,7 +34,7 @@ def _snapshot_done(spark: SparkSession, held_root: str, batch_id: int) -> bool:
 
 
 def _write_snapshot(df: DataFrame, held_root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{held_root.rstrip('/')}/v={version}")
+    write_version(df, held_root, version)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, held_root: str, batch_id: int) -> DataFrame | None:
@@ -43,7 +46,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, held_root: str, batch_id:
     merged = incoming if held is None else upsert_latest(held, incoming)
     if held is None:
         merged = upsert_latest(incoming.limit(0), incoming)
-    # snapshot numbers follow batch ids, so a replayed batch rewrites the same uncommitted snapshot
+    # snapshot numbers follow batch ids, so a replayed batch finds its committed snapshot and stops above
     _write_snapshot(merged, held_root, batch_id + 1)
     return merged
 
@@ -80,9 +83,42 @@ def run_road_update_stream(spark: SparkSession, source_dir: str, held_root: str,
     return held_roads(spark, held_root)
 
 
+COMMIT_SCHEMA = "batch_id long, dir string, insee string"
+
+
+def _commits_path(obligations_path: str) -> str:
+    return f"{obligations_path.rstrip('/')}/_commits"
+
+
+def read_refreshed_obligations(spark: SparkSession, obligations_path: str) -> DataFrame:
+    """Current road obligation rows: for each commune, the rows of the latest batch that recomputed it.
+
+    Batches only ever add folders (``rows/dir=<batch folder>/insee=<code>``) and commit-log rows, so a commune
+    that a batch leaves without any obligation is current with zero rows, and nothing is ever deleted.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import types as T
+
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(obligations_path))
+    except Exception:
+        return spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in ROAD_COLUMNS]))
+    w = Window.partitionBy("insee").orderBy(F.col("batch_id").desc(), F.col("dir").desc())
+    current = commits.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("dir", "insee")
+    rows = read_partitioned(spark, f"{obligations_path.rstrip('/')}/rows",
+                            [("dir", T.StringType())] + list(ROAD_COLUMNS))
+    return rows.join(current, ["dir", "insee"], "left_semi").drop("dir")
+
+
 def refresh_obligations_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, held_root: str,
                               obligations_path: str) -> None:
-    """Merge a delivery batch, then recompute road obligations for the communes it touches (old and new shapes)."""
+    """Merge a delivery batch, then recompute road obligations for the communes it touches (old and new shapes).
+
+    The recomputed rows go to a new folder of their own; the commit log then names that folder as current for every
+    touched commune (including communes left with no rows); the held-road snapshot written last marks the batch done.
+    """
+    import uuid
+
     if _snapshot_done(spark, held_root, batch_id):
         return
     before = read_latest_version(spark, held_root, ROAD_SCHEMA)
@@ -95,16 +131,18 @@ def refresh_obligations_batch(spark: SparkSession, batch: DataFrame, batch_id: i
     touched = spatial_join(
         communes.select(F.col("geo_commune").alias("insee"), F.col("geom").alias("c_geom")),
         shapes.select(F.col("geom").alias("s_geom")), cell=NETWORK_CELL, left_geom="c_geom", right_geom="s_geom",
-    ).select("insee").distinct()
-    merged = upsert_latest(before if before is not None else incoming.limit(0), incoming)
-    # obligations first: the snapshot marks the batch as done
-    current = merged.cache()
+    ).select("insee").distinct().cache()
+    current = upsert_latest(before if before is not None else incoming.limit(0), incoming).cache()
     chosen = communes.join(touched.withColumnRenamed("insee", "geo_commune"), "geo_commune", "left_semi")
     obligations = road_obligations_from(current, lay.old200m, chosen, lay.parcelle_info)
-    write_partitioned(obligations, obligations_path)
+    folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    rows_path = f"{obligations_path.rstrip('/')}/rows/dir={folder}"
+    obligations.repartition("insee").write.mode("errorifexists").partitionBy("insee").parquet(rows_path)
+    touched.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(folder).alias("dir"), "insee") \
+        .write.mode("append").parquet(_commits_path(obligations_path))
     _write_snapshot(current, held_root, batch_id + 1)
-    current.unpersist()
-    incoming.unpersist()
+    for df in (current, touched, incoming):
+        df.unpersist()
 
 
 def run_stream_obligation_refresh(spark: SparkSession, root: str, source_dir: str, held_root: str,
@@ -121,8 +159,4 @@ def run_stream_obligation_refresh(spark: SparkSession, root: str, source_dir: st
 
     q = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-    cols = [n for n, _ in ROAD_COLUMNS if n != "id_obligation"]
-    try:
-        return read_partitioned(spark, obligations_path, ROAD_COLUMNS).select(*cols)
-    except Exception:
-        return spark.createDataFrame([], "insee string").select("insee")
+    return read_refreshed_obligations(spark, obligations_path).select(*REFRESH_COLUMNS)
