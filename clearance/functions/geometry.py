@@ -130,6 +130,11 @@ def covers_point(g: ColumnLike, x, y) -> Column:
     return F.call_function("geo_covers_point", _c(g), _lit(x).cast("double"), _lit(y).cast("double"))
 
 
+def raster_cells(g: ColumnLike, cell) -> Column:
+    """ARRAY<STRUCT<i, j>> of the ``cell``-metre squares whose centre lies in a polygonal geometry."""
+    return F.call_function("geo_raster_cells", _c(g), _lit(cell).cast("double"))
+
+
 def with_columns_once(df, cols: dict[str, Column]):
     """Add columns evaluated exactly once per row, even when later filters refer to them.
 

@@ -33,7 +33,8 @@ def read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Write a whole table as the next snapshot under ``path`` (see ``write_next_version``); nothing is replaced."""
+    write_next_version(df, path)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -60,6 +60,10 @@ GEO_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_rect": ("Rect", T.BinaryType()),
     "geo_point": ("MakePoint", T.BinaryType()),
     "geo_covers_point": ("CoversPoint", T.BooleanType()),
+    "geo_raster_cells": (
+        "RasterCells",
+        T.ArrayType(T.StructType([T.StructField("i", T.LongType()), T.StructField("j", T.LongType())])),
+    ),
 }
 
 
