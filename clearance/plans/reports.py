@@ -16,6 +16,9 @@ from clearance.plans.linear import linear_obligations_from
 from clearance.plans.roads import road_obligations_from
 from clearance.sources.layers import Layers, commune_code
 
+# grid cell side (m) for pairing per-parcel unions: about the extent of a large parcel
+OVERLAP_CELL = 250.0
+
 
 def _buildings(lay: Layers) -> DataFrame:
     return building_obligations_from(lay.result_final, lay.parcelle_info, lay.zonage_global)
@@ -91,16 +94,19 @@ def off_parcel_obligations(spark: SparkSession, root: str) -> DataFrame:
 def overlapping_obligations(spark: SparkSession, root: str) -> DataFrame:
     """Parcels where the building-clearing zones of two different accounts overlap, with the shared area.
 
-    Per (parcel, account) the pieces are unioned; the unions of a parcel are then paired by a self join on the
-    parcel id restricted to account_a < account_b (pairs within one parcel only, bounded by its few accounts).
+    Per (parcel, account) the pieces are unioned (a group bounded by the parcel). The unions of a parcel are paired
+    by a grid spatial join keyed on the parcel id as well, so only unions whose boxes meet become candidates: a large
+    parcel under many accounts' zones yields its overlapping pairs, not every pair of its accounts.
     """
     b = _buildings(Layers(spark, root)).where(F.col("obl_comptcom").isNotNull())
     u = b.groupBy("geo_parcelle", "obl_comptcom").agg(G.union_all(F.collect_list("geom")).alias("u"))
     a = u.select("geo_parcelle", F.col("obl_comptcom").alias("account_a"), F.col("u").alias("ua"))
     c = u.select(F.col("geo_parcelle").alias("_gp"), F.col("obl_comptcom").alias("account_b"), F.col("u").alias("ub"))
-    j = a.join(c, (F.col("geo_parcelle") == F.col("_gp")) & (F.col("account_a") < F.col("account_b")))
-    j = j.select("geo_parcelle", "account_a", "account_b", G.intersection_area("ua", "ub").alias("overlap_m2"))
-    return j.where(F.col("overlap_m2") > 0)
+    j = spatial_join(a, c, cell=OVERLAP_CELL, left_geom="ua", right_geom="ub", predicate="bbox",
+                     on=[("geo_parcelle", "_gp")])
+    j = j.where(F.col("account_a") < F.col("account_b"))
+    j = G.with_columns_once(j, {"overlap_m2": G.intersection_area("ua", "ub")})
+    return j.select("geo_parcelle", "account_a", "account_b", "overlap_m2").where(F.col("overlap_m2") > 0)
 
 
 def building_obligations_outside_zones(spark: SparkSession, root: str, cell: float = 500.0) -> DataFrame:

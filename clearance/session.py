@@ -133,8 +133,9 @@ def register_geometry(spark: SparkSession) -> SparkSession:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, as the cluster names it in ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there. When the setting is absent (a local run or a test) a fresh folder under
-    the system temp folder is used and recorded in the session.
+    Iterative jobs cut their lineage there. When the setting is absent in a local-mode session (a local run or a
+    test) a fresh folder under the system temp folder is used and recorded in the session. A cluster session must
+    name a shared folder: executors on other machines cannot read a folder local to the driver.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -142,6 +143,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors (HDFS, S3, ...)")
         configured = tempfile.mkdtemp(prefix="clearance-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)

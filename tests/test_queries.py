@@ -151,3 +151,19 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
             rank = math.ceil(qq * n)
             tol = max(1, int(0.01 * n))
             assert any(vals[k - 1] == got for k in range(max(1, rank - tol), min(n, rank + tol) + 1))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_overlapping_obligations_equal_all_pairs(spark, request, which):
+    root = request.getfixturevalue(which)
+    b = buildings.building_obligations(spark, root).where(F.col("obl_comptcom").isNotNull())
+    u = b.groupBy("geo_parcelle", "obl_comptcom").agg(G.union_all(F.collect_list("geom")).alias("u"))
+    # brute force: every pair of accounts on each parcel, no grid
+    a = u.select("geo_parcelle", F.col("obl_comptcom").alias("x"), F.col("u").alias("ux"))
+    c = u.select(F.col("geo_parcelle").alias("p2"), F.col("obl_comptcom").alias("y"), F.col("u").alias("uy"))
+    pairs = a.join(c, (F.col("geo_parcelle") == F.col("p2")) & (F.col("x") < F.col("y")))
+    pairs = pairs.select("geo_parcelle", "x", "y", G.intersection_area("ux", "uy").alias("m")).where("m > 0")
+    want = sorted((r.geo_parcelle, r.x, r.y, round(r.m, 6)) for r in pairs.collect())
+    got = reports.overlapping_obligations(spark, root).collect()
+    assert sorted((r.geo_parcelle, r.account_a, r.account_b, round(r.overlap_m2, 6)) for r in got) == want
+    assert want or which == "odd"
