@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearance.functions import geometry as G
@@ -36,42 +39,68 @@ def flagged_rows(df: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     ).drop("_variants")
 
 
-def layer_counts(name: str, flagged: DataFrame) -> DataFrame:
-    key = LAYER_SCHEMAS[name].fieldNames()[0]
+def layer_counts(name: str, quarantine: DataFrame) -> DataFrame:
+    """Problem counts of one layer from its quarantine rows (every row with at least one reason).
+
+    Clean rows carry no reason and occur once, so the quarantine alone holds everything that is counted.
+    """
+    def has(reason: str) -> Column:
+        return F.array_contains("reasons", reason)
+
     aggs = [
-        F.sum(F.when(F.col(r), F.col("n_copies")).otherwise(0)).alias(r)
+        F.sum(F.when(has(r), F.col("n_copies")).otherwise(0)).alias(r)
         for r in ("null_geometry", "empty_geometry", "wrong_type", "invalid", "null_key")
     ]
     aggs.append(F.sum(F.col("n_copies") - 1).alias("repeated_row"))
     # variants of a key beyond the first: one per extra distinct row sharing the key
-    aggs.append(F.sum(F.when(F.col("repeated_key"), 1).otherwise(0)).alias("_kv"))
-    aggs.append(F.countDistinct(F.when(F.col("repeated_key"), F.col(key))).alias("_kk"))
-    t = flagged.agg(*aggs).withColumn("repeated_key", F.col("_kv") - F.col("_kk")).drop("_kv", "_kk")
+    aggs.append(F.sum(F.when(has("repeated_key"), 1).otherwise(0)).alias("_kv"))
+    aggs.append(F.countDistinct(F.when(has("repeated_key"), F.col("key"))).alias("_kk"))
+    t = quarantine.agg(*aggs).withColumn("repeated_key", F.col("_kv") - F.col("_kk")).drop("_kv", "_kk")
     stack = ", ".join(f"'{r}', cast(`{r}` as bigint)" for r in REASONS)
     out = t.selectExpr(f"stack({len(REASONS)}, {stack}) as (reason, n_rows)")
     return out.select(F.lit(name).alias("layer"), "reason", "n_rows").where(F.col("n_rows") > 0)
 
 
+def _reasons(flagged: DataFrame) -> Column:
+    listed = [F.when(F.col(r), F.lit(r)) for r in REASONS if r != "repeated_row"]
+    listed.append(F.when(F.col("n_copies") > 1, F.lit("repeated_row")))
+    return F.filter(F.array(*listed), lambda x: x.isNotNull())
+
+
 def layer_quality_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Problem counts per (layer, reason). With ``out_root``, also write the quarantine table (distinct bad rows
-    with their reasons and copy count) and each clean layer (distinct good rows with bounding boxes)."""
+    """Problem counts per (layer, reason), after writing the quarantine and the clean layers under ``out_root``.
+
+    Per layer, ``out_root/quarantine/<layer>`` receives the distinct bad rows (text columns as JSON, geometry, first
+    column as ``key``, reasons, copy count) and ``out_root/clean/<layer>`` the distinct good rows with their bounding
+    boxes, each as a new snapshot (see ``write_table``). The counts are read back from the written quarantine. The
+    flagged rows are persisted for the two writes, so each layer is shuffled once. Without ``out_root`` the tables
+    go to a fresh folder under the session's checkpoint folder.
+    """
+    from clearance.operators.writes import read_latest_version
+    from clearance.session import scratch_path
+
+    out_root = (out_root or scratch_path(spark, "layer-quality")).rstrip("/")
     lay = Layers(spark, root)
-    reports = []
-    for name in LAYER_SCHEMAS:
+
+    def check(name: str) -> DataFrame:
+        fields = LAYER_SCHEMAS[name].fieldNames()
         flagged = flagged_rows(lay.read(name), LAYER_KINDS[name])
-        reports.append(layer_counts(name, flagged))
-        if out_root:
-            reasons = F.filter(
-                F.array(*[F.when(F.col(r), F.lit(r)) for r in REASONS if r != "repeated_row"]
-                        + [F.when(F.col("n_copies") > 1, F.lit("repeated_row"))]),
-                lambda x: x.isNotNull(),
+        tagged = flagged.withColumn("reasons", _reasons(flagged)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bad = tagged.where(F.size("reasons") > 0).select(
+                F.lit(name).alias("layer"), F.to_json(F.struct(*[c for c in fields if c != "geom"])).alias("row"),
+                "geom", F.col(fields[0]).cast("string").alias("key"), "reasons", "n_copies",
             )
-            tagged = flagged.withColumn("reasons", reasons)
-            bad = tagged.where(F.size("reasons") > 0)
-            bad.select(F.lit(name).alias("layer"), F.to_json(F.struct(*LAYER_SCHEMAS[name].fieldNames()[:-1])).alias("row"),
-                       "geom", "reasons", "n_copies").write.mode("append").parquet(f"{out_root}/quarantine")
-            clean = tagged.where(F.size("reasons") == 0).select(*LAYER_SCHEMAS[name].fieldNames())
+            write_table(bad, f"{out_root}/quarantine/{name}")
+            clean = tagged.where(F.size("reasons") == 0).select(*fields)
             write_table(with_bbox(clean), f"{out_root}/clean/{name}")
+        finally:
+            tagged.unpersist()
+        return layer_counts(name, read_latest_version(spark, f"{out_root}/quarantine/{name}"))
+
+    # the layers are independent: their jobs are submitted from separate threads and run side by side
+    with ThreadPoolExecutor(max_workers=len(LAYER_SCHEMAS)) as pool:
+        reports = list(pool.map(check, LAYER_SCHEMAS))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
