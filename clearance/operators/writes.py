@@ -88,3 +88,19 @@ def write_next_version(df: DataFrame, root: str) -> int:
     n = versions[-1] + 1 if versions else 0
     write_version(df, root, n)
     return n
+
+
+def publish_partitioned(df: DataFrame, path: str, columns, partition: str = "insee") -> DataFrame:
+    """Write ``df`` partitioned by ``partition`` (only its own partitions replaced) and return the table read back.
+
+    The returned rows are those stored at ``path`` after the write, with the declared (name, type) ``columns`` in
+    order; surrogate keys assigned while writing are the ones later readers see.
+    """
+    write_partitioned(df, path, partition)
+    return read_partitioned(df.sparkSession, path, columns).select(*[n for n, _ in columns])
+
+
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next snapshot of the table at ``path`` and return that snapshot read back."""
+    write_next_version(df, path)
+    return read_latest_version(df.sparkSession, path, df.schema)

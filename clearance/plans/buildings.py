@@ -84,6 +84,14 @@ def building_obligations_from(results: DataFrame, parcels: DataFrame, zoning: Da
     return out.select(*[F.col(n).cast(t).alias(n) for n, t in BUILDING_COLUMNS])
 
 
-def building_obligations(spark: SparkSession, root: str) -> DataFrame:
+def building_obligations(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Compute the building obligation table and write it to ``out_root/building_obligations``, partitioned by
+    ``insee``: the communes computed replace their own partitions, other communes keep theirs. Returns the table as
+    written. Without ``out_root`` it goes to a fresh folder under the session's checkpoint folder."""
+    from clearance.operators.writes import publish_partitioned
+    from clearance.session import scratch_path
+
     lay = Layers(spark, root)
-    return building_obligations_from(lay.result_final, lay.parcelle_info, lay.zonage_global)
+    out = building_obligations_from(lay.result_final, lay.parcelle_info, lay.zonage_global)
+    out_root = (out_root or scratch_path(spark, "building-obligations")).rstrip("/")
+    return publish_partitioned(out, f"{out_root}/building_obligations", BUILDING_COLUMNS)

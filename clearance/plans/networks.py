@@ -62,9 +62,16 @@ def power_lines_from(ore: DataFrame, high: DataFrame, zones: DataFrame) -> DataF
     )
 
 
-def power_lines_unified(spark: SparkSession, root: str) -> DataFrame:
+def power_lines_unified(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the unified power line table (2-D geometry, SRID metadata) as the next snapshot of
+    ``out_root/ligne_electrique`` and return it; without ``out_root`` under the session's checkpoint folder."""
+    from clearance.operators.writes import publish_table
+    from clearance.session import scratch_path
+
     lay = Layers(spark, root)
-    return power_lines_from(lay.reseau_aerien_ore, lay.ligne_electrique, lay.old200m)
+    out_root = (out_root or scratch_path(spark, "power-lines")).rstrip("/")
+    lines = power_lines_from(lay.reseau_aerien_ore, lay.ligne_electrique, lay.old200m)
+    return publish_table(lines, f"{out_root}/ligne_electrique").withMetadata("geom", {"srid": SRID})
 
 
 def railways_from(rails: DataFrame, zones: DataFrame) -> DataFrame:
@@ -111,9 +118,15 @@ def road_managers_from(roads: DataFrame) -> DataFrame:
     return with_serial(out, "id_gest").select("id_gest", "nom_gest", "statut", "adresse")
 
 
-def road_managers(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct road managers (a missing name is one manager) with a surrogate id and a status label."""
-    return road_managers_from(Layers(spark, root).troncon_de_route)
+def road_managers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Distinct road managers (a missing name is one manager) with a surrogate id and a status label, written as the
+    next snapshot of the manager table ``out_root/gestionnaire`` and returned from it (without ``out_root`` under
+    the session's checkpoint folder)."""
+    from clearance.operators.writes import publish_table
+    from clearance.session import scratch_path
+
+    out_root = (out_root or scratch_path(spark, "road-managers")).rstrip("/")
+    return publish_table(road_managers_from(Layers(spark, root).troncon_de_route), f"{out_root}/gestionnaire")
 
 
 def road_network_from(roads: DataFrame, managers: DataFrame, zones: DataFrame) -> DataFrame:
@@ -153,10 +166,16 @@ def open_roads_in_zone(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def latest_road_segments(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per road segment id: newest modification date wins, late and repeated deliveries lose."""
-    roads = Layers(spark, root).troncon_de_route
-    return latest_by_key(roads).select(*roads.columns)
+def latest_road_segments(spark: SparkSession, root: str, held_root: str | None = None) -> DataFrame:
+    """One current row per road segment id: newest modification date wins, late and repeated deliveries lose.
+
+    The road layer is upserted by ``cleabs`` into the held road table at ``held_root`` (a fresh one under the
+    session's checkpoint folder by default); the returned rows are the held table's new snapshot.
+    """
+    from clearance.session import scratch_path
+
+    held_root = held_root or scratch_path(spark, "held-roads")
+    return merge_into_held(spark, held_root, Layers(spark, root).troncon_de_route)
 
 
 def merge_into_held(spark: SparkSession, held_root: str, deliveries: DataFrame,
@@ -175,9 +194,13 @@ def merge_into_held(spark: SparkSession, held_root: str, deliveries: DataFrame,
     return read_latest_version(spark, held_root, deliveries.schema)
 
 
-def latest_rail_segments(spark: SparkSession, root: str) -> DataFrame:
-    rails = Layers(spark, root).troncon_de_voie_ferree
-    return latest_by_key(rails).select(*rails.columns)
+def latest_rail_segments(spark: SparkSession, root: str, held_root: str | None = None) -> DataFrame:
+    """One current row per railway segment id, upserted by ``cleabs`` into the held railway table at ``held_root``
+    (a fresh one under the session's checkpoint folder by default); returns the held table's new snapshot."""
+    from clearance.session import scratch_path
+
+    held_root = held_root or scratch_path(spark, "held-rails")
+    return merge_into_held(spark, held_root, Layers(spark, root).troncon_de_voie_ferree)
 
 
 def _ts(t) -> F.Column:
@@ -221,7 +244,8 @@ def communes_to_refresh(spark: SparkSession, root: str, t=DEFAULT_SINCE) -> Data
 def power_lines_within_zones(spark: SparkSession, root: str) -> DataFrame:
     """Per commune and manager: tagged power lines (lying wholly in a zone) touching the commune, and their length."""
     lay = Layers(spark, root)
-    lines = power_lines_unified(spark, root).where(F.col("id_zonage").isNotNull())
+    lines = power_lines_from(lay.reseau_aerien_ore, lay.ligne_electrique, lay.old200m)
+    lines = lines.where(F.col("id_zonage").isNotNull())
     lines = lines.select("id_ligne_elec", "id_gest", F.col("geom").alias("l_geom"))
     c = lay.geo_commune.select(F.col("geo_commune").alias("insee"), F.col("geom").alias("c_geom"))
     pairs = spatial_join(c, lines, cell=NETWORK_CELL, left_geom="c_geom", right_geom="l_geom")

@@ -191,15 +191,27 @@ def obligee_notice_list_from(lay: Layers) -> DataFrame:
     )
 
 
-def obligee_notice_list(spark: SparkSession, root: str) -> DataFrame:
-    """Mailing list of obliged parties per commune: name, status, postal address, parcels, area and situations."""
-    return obligee_notice_list_from(Layers(spark, root))
+def obligee_notice_list(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Mailing list of obliged parties per commune: name, status, postal address, parcels, area and situations.
+
+    The list is written once as the next snapshot of ``out_root/notices`` (typed), and from that snapshot one CSV
+    file per commune goes to ``out_root/notice_files/v=<n>``; the snapshot is returned. Without ``out_root`` both go
+    to a fresh folder under the session's checkpoint folder.
+    """
+    from clearance.operators.writes import list_versions, publish_table
+    from clearance.session import scratch_path
+
+    out_root = (out_root or scratch_path(spark, "notices")).rstrip("/")
+    notices = publish_table(obligee_notice_list_from(Layers(spark, root)), f"{out_root}/notices")
+    version = list_versions(spark, f"{out_root}/notices")[-1]
+    write_notice_files(notices, f"{out_root}/notice_files/v={version}")
+    return notices
 
 
 def write_notice_files(notices: DataFrame, path: str) -> None:
-    """One CSV file per commune (folder ``insee=<code>``), columns in the standard order."""
+    """One CSV file per commune (folder ``insee=<code>``), columns in the standard order; ``path`` must be new."""
     flat = notices.withColumn("situations", F.concat_ws(";", "situations"))
-    flat.repartition("insee").write.mode("overwrite").option("header", True).partitionBy("insee").csv(path)
+    flat.repartition("insee").write.mode("errorifexists").option("header", True).partitionBy("insee").csv(path)
 
 
 def approx_obligation_area_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

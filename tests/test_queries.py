@@ -167,3 +167,29 @@ def test_overlapping_obligations_equal_all_pairs(spark, request, which):
     got = reports.overlapping_obligations(spark, root).collect()
     assert sorted((r.geo_parcelle, r.account_a, r.account_b, round(r.overlap_m2, 6)) for r in got) == want
     assert want or which == "odd"
+
+
+def test_obligation_table_replaces_only_computed_communes(spark, sf0001, tmp_path):
+    from clearance.operators.writes import write_partitioned
+
+    out = str(tmp_path / "run")
+    first = buildings.building_obligations(spark, sf0001, out)
+    n = first.count()
+    # a commune code that no layer holds, standing for a partition written by an earlier run
+    other = first.limit(1).withColumn("insee", F.lit("99999"))
+    write_partitioned(other, f"{out}/building_obligations")
+    again = buildings.building_obligations(spark, sf0001, out).collect()
+    assert len(again) == n + 1
+    assert sum(r.insee == "99999" for r in again) == 1
+    assert len({r.id_obligation for r in again if r.insee != "99999"}) == n
+
+
+def test_held_road_table_upsert_is_idempotent(spark, sf0001, tmp_path):
+    from clearance.operators.writes import list_versions
+
+    held = str(tmp_path / "held")
+    first = sorted(networks.latest_road_segments(spark, sf0001, held).collect())
+    second = sorted(networks.latest_road_segments(spark, sf0001, held).collect())
+    assert first == second
+    assert len({r.cleabs for r in first}) == len(first)
+    assert list_versions(spark, held) == [0, 1]
