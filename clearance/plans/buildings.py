@@ -95,3 +95,12 @@ def building_obligations(spark: SparkSession, root: str, out_root: str | None =
     out = building_obligations_from(lay.result_final, lay.parcelle_info, lay.zonage_global)
     out_root = (out_root or scratch_path(spark, "building-obligations")).rstrip("/")
     return publish_partitioned(out, f"{out_root}/building_obligations", BUILDING_COLUMNS)
+
+
+def read_building_table(spark: SparkSession, out_root: str) -> DataFrame:
+    """The building obligation table written under ``out_root``, with its declared columns."""
+    from clearance.operators.writes import read_partitioned
+
+    return read_partitioned(spark, f"{out_root.rstrip('/')}/building_obligations", BUILDING_COLUMNS).select(
+        *[n for n, _ in BUILDING_COLUMNS]
+    )

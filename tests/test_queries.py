@@ -193,3 +193,15 @@ def test_held_road_table_upsert_is_idempotent(spark, sf0001, tmp_path):
     assert first == second
     assert len({r.cleabs for r in first}) == len(first)
     assert list_versions(spark, held) == [0, 1]
+
+
+def test_obligation_addresses_fill_building_table(spark, sf0001, tmp_path):
+    out = str(tmp_path / "run")
+    table = buildings.building_obligations(spark, sf0001, out)
+    n = table.count()
+    found = {r.comptecommunal: r.obl_adresse for r in addresses.obligation_addresses(spark, sf0001, out).collect()}
+    after = buildings.read_building_table(spark, out).collect()
+    assert len(after) == n
+    assert any(r.obl_adresse is not None for r in after)
+    for r in after:
+        assert r.obl_adresse == found.get(r.obl_comptcom)
