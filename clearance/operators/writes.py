@@ -9,10 +9,12 @@ def write_partitioned(df: DataFrame, path: str, partition: str = "insee") -> Non
     """Write ``df`` partitioned by ``partition``, replacing only the partitions present in ``df``.
 
     Dynamic partition overwrite: communes absent from ``df`` keep their files, so one commune can be recomputed
-    without touching the others.
+    without touching the others. Rows are shuffled with a ``rebalance`` hint on ``partition``: a commune's rows stay
+    together where they fit one task (few files per commune), while adaptive execution splits a commune holding a
+    large share of the rows over several tasks instead of one writer.
     """
     (
-        df.repartition(partition)
+        df.hint("rebalance", partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)

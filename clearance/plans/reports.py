@@ -211,7 +211,7 @@ def obligee_notice_list(spark: SparkSession, root: str, out_root: str | None = N
 def write_notice_files(notices: DataFrame, path: str) -> None:
     """One CSV file per commune (folder ``insee=<code>``), columns in the standard order; ``path`` must be new."""
     flat = notices.withColumn("situations", F.concat_ws(";", "situations"))
-    flat.repartition("insee").write.mode("errorifexists").option("header", True).partitionBy("insee").csv(path)
+    flat.hint("rebalance", "insee").write.mode("errorifexists").option("header", True).partitionBy("insee").csv(path)
 
 
 def approx_obligation_area_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
