@@ -160,8 +160,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def recommended_conf() -> dict[str, str]:
-    """Settings the jobs are written for: AQE with skew-join splitting, UTC timestamps, no UI."""
+    """Settings the jobs are written for: AQE with skew-join splitting, UTC timestamps, no UI.
+
+    Python call-site capture for error messages is off: it costs several JVM round trips per column expression
+    while the (large) job plans are built.
+    """
     return {
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
