@@ -86,21 +86,28 @@ def with_bbox(df: DataFrame, geom: str = "geom", name: str = "bbox") -> DataFram
 
 
 class Layers:
-    """The input layers of one data root, read lazily with their declared schemas."""
+    """The input layers of one data root, read lazily with their declared schemas.
+
+    Each layer is read once per ``Layers`` object and the same DataFrame is handed out on every access, so a job
+    that uses a layer in several branches lists its files once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         from clearance.session import register_geometry
 
         self.spark = register_geometry(spark)
         self.root = root
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in LAYER_SCHEMAS:
-            return read_layer(self.spark, self.root, name)
+            return self.read(name)
         raise AttributeError(name)
 
     def read(self, name: str) -> DataFrame:
-        return read_layer(self.spark, self.root, name)
+        if name not in self._read:
+            self._read[name] = read_layer(self.spark, self.root, name)
+        return self._read[name]
 
 
 def commune_code(geo_parcelle: str = "geo_parcelle", codecommune: str = "codecommune"):
