@@ -95,7 +95,7 @@ def layer_quality_report(spark: SparkSession, root: str, out_root: str | None =
             clean = tagged.where(F.size("reasons") == 0).select(*fields)
             write_table(with_bbox(clean), f"{out_root}/clean/{name}")
         finally:
-            tagged.unpersist()
+            tagged.unpersist(blocking=True)
         return layer_counts(name, read_latest_version(spark, f"{out_root}/quarantine/{name}"))
 
     # the layers are independent: their jobs are submitted from separate threads and run side by side
