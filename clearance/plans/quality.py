@@ -12,6 +12,9 @@ from clearance.functions import geometry as G
 from clearance.operators.writes import write_table
 from clearance.sources.layers import LAYER_KINDS, LAYER_SCHEMAS, Layers, with_bbox
 
+# layers checked at the same time: each holds its flagged rows persisted while its two tables are written
+CONCURRENT_LAYERS = 4
+
 REASONS = ["null_geometry", "empty_geometry", "wrong_type", "invalid", "repeated_row", "repeated_key", "null_key"]
 
 
@@ -98,8 +101,8 @@ def layer_quality_report(spark: SparkSession, root: str, out_root: str | None =
             tagged.unpersist(blocking=True)
         return layer_counts(name, read_latest_version(spark, f"{out_root}/quarantine/{name}"))
 
-    # the layers are independent: their jobs are submitted from separate threads and run side by side
-    with ThreadPoolExecutor(max_workers=len(LAYER_SCHEMAS)) as pool:
+    # the layers are independent: their jobs are submitted from a few threads and run side by side
+    with ThreadPoolExecutor(max_workers=CONCURRENT_LAYERS) as pool:
         reports = list(pool.map(check, LAYER_SCHEMAS))
     out = reports[0]
     for r in reports[1:]:
