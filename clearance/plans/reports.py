@@ -209,9 +209,13 @@ def obligee_notice_list(spark: SparkSession, root: str, out_root: str | None = N
 
 
 def write_notice_files(notices: DataFrame, path: str) -> None:
-    """One CSV file per commune (folder ``insee=<code>``), columns in the standard order; ``path`` must be new."""
+    """One CSV file per commune (folder ``insee=<code>``), columns in the standard order; ``path`` must be new.
+
+    All rows of a commune go to one writer, which is what makes the file single; the list holds one row per
+    (commune, obliged account), so a commune's share stays small even where its obligation rows are many.
+    """
     flat = notices.withColumn("situations", F.concat_ws(";", "situations"))
-    flat.hint("rebalance", "insee").write.mode("errorifexists").option("header", True).partitionBy("insee").csv(path)
+    flat.repartition("insee").write.mode("errorifexists").option("header", True).partitionBy("insee").csv(path)
 
 
 def approx_obligation_area_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

@@ -205,3 +205,21 @@ def test_obligation_addresses_fill_building_table(spark, sf0001, tmp_path):
     assert any(r.obl_adresse is not None for r in after)
     for r in after:
         assert r.obl_adresse == found.get(r.obl_comptcom)
+
+
+def test_notice_list_writes_one_file_per_commune(spark, sf0001, tmp_path):
+    import glob
+    import os
+
+    out = str(tmp_path / "notices")
+    rows = reports.obligee_notice_list(spark, sf0001, out).collect()
+    communes = {r.insee for r in rows}
+    folders = glob.glob(os.path.join(out, "notice_files", "v=0", "insee=*"))
+    assert {os.path.basename(f)[len("insee="):] for f in folders} == communes
+    for f in folders:
+        files = glob.glob(os.path.join(f, "*.csv"))
+        assert len(files) == 1
+        with open(files[0], encoding="utf-8") as fh:
+            header = fh.readline().strip().split(",")
+        assert header == ["obl_comptcom", "obl_nom", "obl_statut", "obl_adresse", "n_parcels", "surface_m2",
+                          "situations"]
