@@ -26,5 +26,14 @@ def _order(df: DataFrame, key: str) -> Sequence[str]:
 
 
 def upsert_latest(held: DataFrame, incoming: DataFrame, key: str = "cleabs", stamp: str = "date_modification") -> DataFrame:
-    """New held table after merging a batch of deliveries: per key, the newest of held and incoming rows."""
-    return latest_by_key(held.unionByName(incoming.select(*held.columns)), key, stamp).select(*held.columns)
+    """New held table after merging a batch of deliveries: per key, the newest of held and incoming rows.
+
+    ``held`` has one row per key. Only the keys the batch carries are merged: held rows of other keys pass through an
+    anti join (which adaptive execution broadcasts when the batch is small), so the held table is not re-aggregated.
+    """
+    incoming = incoming.select(*held.columns)
+    keys = incoming.select(key).distinct()
+    untouched = held.join(keys, key, "left_anti")
+    touched = held.join(keys, key, "left_semi")
+    merged = latest_by_key(touched.unionByName(incoming), key, stamp).select(*held.columns)
+    return untouched.select(*held.columns).unionByName(merged)

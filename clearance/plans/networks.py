@@ -11,7 +11,7 @@ from clearance.functions import geometry as G
 from clearance.functions import rules
 from clearance.operators.dissolve import union_area
 from clearance.operators.keys import with_serial
-from clearance.operators.latest import latest_by_key
+from clearance.operators.latest import latest_by_key, upsert_latest
 from clearance.operators.spatial import spatial_join
 from clearance.plans.zones import components_with_area
 from clearance.sources.layers import SRID, Layers
@@ -188,8 +188,10 @@ def merge_into_held(spark: SparkSession, held_root: str, deliveries: DataFrame,
     from clearance.operators.writes import read_latest_version, write_next_version
 
     held = read_latest_version(spark, held_root, deliveries.schema)
-    merged = latest_by_key(deliveries if held is None else held.unionByName(deliveries), key, stamp)
-    merged = merged.select(*deliveries.columns)
+    if held is None:
+        merged = latest_by_key(deliveries, key, stamp).select(*deliveries.columns)
+    else:
+        merged = upsert_latest(held, deliveries, key, stamp)
     write_next_version(merged, held_root)
     return read_latest_version(spark, held_root, deliveries.schema)
 

@@ -1,6 +1,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from clearance.operators.components import connected_components
@@ -61,3 +62,16 @@ def test_top_k_per_group(spark):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
         want.update({(g, i + 1): r[1] for i, r in enumerate(ranked)})
     assert {(r.g, r.rank): r.k for r in got} == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_upsert_latest_equals_full_merge(spark, request, which):
+    from clearance.sources.layers import Layers
+
+    roads = Layers(spark, request.getfixturevalue(which)).troncon_de_route
+    half = F.pmod(F.xxhash64(*[F.col(c) for c in roads.columns]), F.lit(2)) == 0
+    held = latest_by_key(roads.where(half))
+    got = upsert_latest(held, roads.where(~half))
+    want = latest_by_key(roads)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
