@@ -169,6 +169,9 @@ def recommended_conf() -> dict[str, str]:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # geometry rows are small in bytes but costly to overlay: let coalescing stop at small partitions so the
+        # overlay stages keep their parallelism (large inputs still coalesce to the advisory size)
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
