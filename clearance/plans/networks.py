@@ -231,14 +231,21 @@ def road_changes_since(spark: SparkSession, root: str, t=DEFAULT_SINCE) -> DataF
 
 
 def communes_to_refresh_from(roads: DataFrame, communes: DataFrame, t=DEFAULT_SINCE) -> DataFrame:
-    changed = roads.where(F.col("date_modification") > _ts(t)).select("cleabs", F.col("geom").alias("r_geom"))
+    """Communes touched by any version of a segment that has a row modified after ``t``.
+
+    A segment changed after ``t`` counts through every delivered version, the ones before ``t`` included: a segment
+    that moved flags the commune it left as well as the one it reached.
+    """
+    changed = roads.where(F.col("date_modification") > _ts(t)).select("cleabs").distinct()
+    versions = roads.join(changed, "cleabs", "left_semi").select("cleabs", F.col("geom").alias("r_geom"))
     c = communes.select(F.col("geo_commune").alias("insee"), F.col("geom").alias("c_geom"))
-    pairs = spatial_join(c, changed, cell=NETWORK_CELL, left_geom="c_geom", right_geom="r_geom")
+    pairs = spatial_join(c, versions, cell=NETWORK_CELL, left_geom="c_geom", right_geom="r_geom")
     return pairs.groupBy("insee").agg(F.countDistinct("cleabs").alias("n_segments"))
 
 
 def communes_to_refresh(spark: SparkSession, root: str, t=DEFAULT_SINCE) -> DataFrame:
-    """Communes touched by a road version (old or new) modified after ``t``, with the number of such segments."""
+    """Communes touched by a road segment changed after ``t`` (any of its versions), with the number of such
+    segments."""
     lay = Layers(spark, root)
     return communes_to_refresh_from(lay.troncon_de_route, lay.geo_commune, t)
 

@@ -223,3 +223,18 @@ def test_notice_list_writes_one_file_per_commune(spark, sf0001, tmp_path):
             header = fh.readline().strip().split(",")
         assert header == ["obl_comptcom", "obl_nom", "obl_statut", "obl_adresse", "n_parcels", "surface_m2",
                           "situations"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_communes_to_refresh_equal_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    lay = Layers(spark, root)
+    roads = lay.troncon_de_route
+    since = "2026-01-01 00:00:00"
+    changed = {r.cleabs for r in roads.where(F.col("date_modification") > F.to_timestamp(F.lit(since))).collect()}
+    # brute force: every commune against every version of every changed segment, no grid
+    versions = roads.where(F.col("cleabs").isin(sorted(changed))).select("cleabs", F.col("geom").alias("r"))
+    pairs = lay.geo_commune.crossJoin(versions).where(G.intersects("geom", "r"))
+    want = {r.geo_commune: r.n for r in pairs.groupBy("geo_commune").agg(F.countDistinct("cleabs").alias("n")).collect()}
+    got = {r.insee: r.n_segments for r in networks.communes_to_refresh(spark, root, since).collect()}
+    assert got == want and want
