@@ -238,3 +238,22 @@ def test_communes_to_refresh_equal_brute_force(spark, request, which):
     want = {r.geo_commune: r.n for r in pairs.groupBy("geo_commune").agg(F.countDistinct("cleabs").alias("n")).collect()}
     got = {r.insee: r.n_segments for r in networks.communes_to_refresh(spark, root, since).collect()}
     assert got == want and want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_distinct_owners_bounds(spark, request, which):
+    root = request.getfixturevalue(which)
+    p = Layers(spark, root).parcelle_info
+    exact = {r.insee: r.n for r in p.groupBy(F.concat(F.substring("geo_parcelle", 1, 2), F.col("codecommune")).alias("insee"))
+             .agg(F.countDistinct("comptecommunal").alias("n")).collect()}
+    got = {r.insee: r.approx_accounts for r in owners.approx_distinct_owners_by_commune(spark, root).collect()}
+    assert got.keys() == exact.keys()
+    for insee, n in exact.items():
+        if n < 100:
+            assert got[insee] == n
+        else:
+            assert abs(got[insee] - n) <= 0.15 * n
+    # small communes are exact even when the sketch threshold is raised above every commune
+    all_exact = {r.insee: r.approx_accounts
+                 for r in owners.approx_distinct_owners_by_commune(spark, root, exact_below=10**9).collect()}
+    assert all_exact == exact
