@@ -1,0 +1,127 @@
+"""Held segment tables (current road or railway rows) stored in spatial tiles, so an upsert rewrites only the tiles
+a delivery touches.
+
+Layout under the table folder::
+
+    data/dir=<version folder>/_tile=<tx>_<ty>/part-*.parquet    rows written by one upsert, per tile
+    _log/part-*.parquet                                          (version, _tile, dir) rows, one per tile written
+
+A tile is a square of ``TILE_M`` metres holding the lower-left corner of a row's bounding box (``none`` for rows
+without geometry). The current table is, for every tile, the folder of the highest version the log names for it.
+An upsert reads the held rows of the tiles it touches -- the tiles of the delivered rows and the tiles where the
+delivered segment ids are currently held, so a segment that moved leaves its old tile -- merges them with the
+delivery (newest stamp per key wins), writes those tiles to a new folder and then appends their log rows. The log
+append is the commit: an upsert stopped before it leaves a folder nobody reads, and running it again writes a new
+one. Nothing is overwritten or deleted, and untouched tiles are neither read in full nor rewritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clearance.functions import geometry as G
+from clearance.operators.latest import latest_by_key, upsert_latest
+
+# side of a tile in metres: a department spans a handful of tiles, so a per-department delivery touches only those
+TILE_M = 50_000.0
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()), T.StructField("_tile", T.StringType()), T.StructField("dir", T.StringType()),
+])
+
+
+def tile_of(geom: str = "geom", side: float = TILE_M) -> Column:
+    """Tile name of a geometry: the square holding the lower-left corner of its bounding box; ``none`` without one."""
+    b = G.bbox(geom)
+    name = F.concat_ws("_", F.floor(b.xmin / F.lit(side)).cast("long"), F.floor(b.ymin / F.lit(side)).cast("long"))
+    return F.when(b.isNull(), F.lit("none")).otherwise(name)
+
+
+def _read_log(spark: SparkSession, root: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_log")
+    except AnalysisException:
+        return None
+
+
+def held_has_version(spark: SparkSession, root: str, version: int) -> bool:
+    """Whether an upsert numbered ``version`` has committed."""
+    log = _read_log(spark, root)
+    return log is not None and not log.where(F.col("version") == F.lit(int(version))).isEmpty()
+
+
+def held_last_version(spark: SparkSession, root: str) -> int | None:
+    """Number of the last committed upsert (None before the first)."""
+    log = _read_log(spark, root)
+    return None if log is None else log.agg(F.max("version")).first()[0]
+
+
+def held_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed upsert numbers (one per upsert that wrote at least one tile)."""
+    log = _read_log(spark, root)
+    if log is None:
+        return []
+    return sorted(r.version for r in log.select("version").distinct().collect())
+
+
+def read_held_tiled(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The current held rows with their ``_tile`` column (None before the first upsert)."""
+    log = _read_log(spark, root)
+    if log is None or log.isEmpty():
+        return None
+    current = log.groupBy("_tile").agg(F.max(F.struct("version", "dir")).alias("_m"))
+    current = current.select("_tile", F.col("_m.dir").alias("dir"))
+    fields = list(schema.fields) + [T.StructField("dir", T.StringType()), T.StructField("_tile", T.StringType())]
+    data = spark.read.schema(T.StructType(fields)).parquet(f"{root.rstrip('/')}/data")
+    return data.join(current, ["dir", "_tile"], "left_semi").select(*schema.fieldNames(), "_tile")
+
+
+def read_held(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The current held rows (None before the first upsert)."""
+    held = read_held_tiled(spark, root, schema)
+    return None if held is None else held.drop("_tile")
+
+
+def plan_upsert(spark: SparkSession, root: str, incoming: DataFrame, schema: T.StructType, key: str = "cleabs",
+                stamp: str = "date_modification") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows of the touched tiles after the merge, touched tiles, whole current table after the merge), all lazy."""
+    inc = incoming.select(*schema.fieldNames())
+    held = read_held_tiled(spark, root, schema)
+    if held is None:
+        new = latest_by_key(inc, key, stamp).select(*schema.fieldNames()).withColumn("_tile", tile_of())
+        return new, new.select("_tile").distinct(), new.drop("_tile")
+    keys = inc.select(key).distinct()
+    touched = (
+        inc.select(tile_of().alias("_tile"))
+        .unionByName(held.join(keys, key, "left_semi").select("_tile"))
+        .distinct()
+    )
+    in_touched = held.join(touched, "_tile", "left_semi").drop("_tile")
+    new = upsert_latest(in_touched, inc, key, stamp).withColumn("_tile", tile_of())
+    current = held.join(touched, "_tile", "left_anti").unionByName(new).drop("_tile")
+    return new, touched, current
+
+
+def commit_upsert(new: DataFrame, touched: DataFrame, root: str, version: int) -> None:
+    """Write the touched tiles' rows to a new folder, then append their log rows (the commit)."""
+    folder = f"v{int(version)}-{uuid.uuid4().hex[:8]}"
+    root = root.rstrip("/")
+    new.hint("rebalance", "_tile").write.mode("errorifexists").partitionBy("_tile").parquet(f"{root}/data/dir={folder}")
+    touched.select(F.lit(int(version)).cast("long").alias("version"), "_tile", F.lit(folder).alias("dir")) \
+        .write.mode("append").parquet(f"{root}/_log")
+
+
+def upsert_held(spark: SparkSession, root: str, incoming: DataFrame, schema: T.StructType, version: int,
+                key: str = "cleabs", stamp: str = "date_modification") -> None:
+    """Merge ``incoming`` into the held table at ``root`` as upsert number ``version``."""
+    new, touched, _ = plan_upsert(spark, root, incoming, schema, key, stamp)
+    new = new.persist()
+    try:
+        commit_upsert(new, touched, root, version)
+    finally:
+        new.unpersist()

@@ -11,7 +11,7 @@ from clearance.functions import geometry as G
 from clearance.functions import rules
 from clearance.operators.dissolve import union_area
 from clearance.operators.keys import with_serial
-from clearance.operators.latest import latest_by_key, upsert_latest
+from clearance.operators.latest import latest_by_key
 from clearance.operators.spatial import spatial_join
 from clearance.plans.zones import components_with_area
 from clearance.sources.layers import SRID, Layers
@@ -180,20 +180,17 @@ def latest_road_segments(spark: SparkSession, root: str, held_root: str | None =
 
 def merge_into_held(spark: SparkSession, held_root: str, deliveries: DataFrame,
                     key: str = "cleabs", stamp: str = "date_modification") -> DataFrame:
-    """Upsert a delivery into a held segment table kept as versioned snapshots under ``held_root``.
+    """Upsert a delivery into the held segment table at ``held_root`` and return the table's new content.
 
-    Per ``key`` the newest ``stamp`` of held and delivered rows wins; the result becomes the next snapshot and is
-    returned. Earlier snapshots stay readable, so a failed run leaves the held table as it was.
+    Per ``key`` the newest ``stamp`` of held and delivered rows wins. The table is stored in spatial tiles (see
+    ``operators/held.py``): only the tiles the delivery touches are read in full and rewritten, and a failed run
+    leaves the held table as it was.
     """
-    from clearance.operators.writes import read_latest_version, write_next_version
-
-    held = read_latest_version(spark, held_root, deliveries.schema)
-    if held is None:
-        merged = latest_by_key(deliveries, key, stamp).select(*deliveries.columns)
-    else:
-        merged = upsert_latest(held, deliveries, key, stamp)
-    write_next_version(merged, held_root)
-    return read_latest_version(spark, held_root, deliveries.schema)
+    from clearance.operators.held import held_last_version, read_held, upsert_held
+
+    last = held_last_version(spark, held_root)
+    upsert_held(spark, held_root, deliveries, deliveries.schema, 0 if last is None else last + 1, key, stamp)
+    return read_held(spark, held_root, deliveries.schema)
 
 
 def latest_rail_segments(spark: SparkSession, root: str, held_root: str | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """Road deliveries read as a stream.
 
 Deliveries arrive as Parquet files in a folder, in any order and batch split, with repeats and late (older) rows.
-Each micro-batch is merged into the held road table (newest ``date_modification`` per ``cleabs`` wins) and written
-as a new snapshot named after the batch id. A replayed batch finds its snapshot already committed and does nothing,
-so a restart from the checkpoint neither loses nor double-counts a delivery, and no late row is dropped for being
-late: lateness only decides which version wins.
+Each micro-batch is merged into the held road table (newest ``date_modification`` per ``cleabs`` wins) as the upsert
+numbered after the batch id; the held table is kept in spatial tiles, so a batch rewrites only the tiles it touches
+(``operators/held.py``). A replayed batch finds its upsert already committed and does nothing, so a restart from the
+checkpoint neither loses nor double-counts a delivery, and no late row is dropped for being late: lateness only
+decides which version wins.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearance.operators.latest import upsert_latest
+from clearance.operators.held import commit_upsert, held_has_version, plan_upsert, read_held, upsert_held
 from clearance.operators.spatial import spatial_join
-from clearance.operators.writes import list_versions, read_latest_version, read_partitioned, write_version
+from clearance.operators.writes import read_partitioned
 from clearance.plans.networks import NETWORK_CELL
 from clearance.plans.roads import ROAD_COLUMNS, road_obligations_from
 from clearance.sources.layers import LAYER_SCHEMAS, Layers
@@ -29,26 +30,19 @@ HELD_COLUMNS = [
 ]
 
 
-def _snapshot_done(spark: SparkSession, held_root: str, batch_id: int) -> bool:
-    return (batch_id + 1) in list_versions(spark, held_root)
+def _batch_done(spark: SparkSession, held_root: str, batch_id: int) -> bool:
+    return held_has_version(spark, held_root, batch_id + 1)
 
 
-def _write_snapshot(df: DataFrame, held_root: str, version: int) -> None:
-    write_version(df, held_root, version)
+def merge_batch(spark: SparkSession, batch: DataFrame, held_root: str, batch_id: int) -> None:
+    """Merge one micro-batch into the held table (nothing when the batch has already committed).
 
-
-def merge_batch(spark: SparkSession, batch: DataFrame, held_root: str, batch_id: int) -> DataFrame | None:
-    """Merge one micro-batch into the held table; returns the new snapshot (None when already committed)."""
-    if _snapshot_done(spark, held_root, batch_id):
-        return None
-    held = read_latest_version(spark, held_root, ROAD_SCHEMA)
-    incoming = batch.select(*ROAD_SCHEMA.fieldNames())
-    merged = incoming if held is None else upsert_latest(held, incoming)
-    if held is None:
-        merged = upsert_latest(incoming.limit(0), incoming)
-    # snapshot numbers follow batch ids, so a replayed batch finds its committed snapshot and stops above
-    _write_snapshot(merged, held_root, batch_id + 1)
-    return merged
+    Upsert numbers follow batch ids, so a replayed batch finds its committed upsert and stops; only the tiles the
+    batch touches are rewritten (``operators/held.py``).
+    """
+    if _batch_done(spark, held_root, batch_id):
+        return
+    upsert_held(spark, held_root, batch, ROAD_SCHEMA, batch_id + 1)
 
 
 def start_road_update_stream(spark: SparkSession, source_dir: str, held_root: str, checkpoint: str,
@@ -69,7 +63,7 @@ def start_road_update_stream(spark: SparkSession, source_dir: str, held_root: st
 
 def held_roads(spark: SparkSession, held_root: str) -> DataFrame:
     """Current held road table (standard columns)."""
-    df = read_latest_version(spark, held_root, ROAD_SCHEMA)
+    df = read_held(spark, held_root, ROAD_SCHEMA)
     if df is None:
         return spark.createDataFrame([], ROAD_SCHEMA).select(*HELD_COLUMNS)
     return df.select(*HELD_COLUMNS)
@@ -119,9 +113,9 @@ def refresh_obligations_batch(spark: SparkSession, batch: DataFrame, batch_id: i
     """
     import uuid
 
-    if _snapshot_done(spark, held_root, batch_id):
+    if _batch_done(spark, held_root, batch_id):
         return
-    before = read_latest_version(spark, held_root, ROAD_SCHEMA)
+    before = read_held(spark, held_root, ROAD_SCHEMA)
     incoming = batch.select(*ROAD_SCHEMA.fieldNames()).cache()
     shapes = incoming.select("geom")
     if before is not None:
@@ -132,16 +126,17 @@ def refresh_obligations_batch(spark: SparkSession, batch: DataFrame, batch_id: i
         communes.select(F.col("geo_commune").alias("insee"), F.col("geom").alias("c_geom")),
         shapes.select(F.col("geom").alias("s_geom")), cell=NETWORK_CELL, left_geom="c_geom", right_geom="s_geom",
     ).select("insee").distinct().cache()
-    current = upsert_latest(before if before is not None else incoming.limit(0), incoming).cache()
+    new_tiles, touched_tiles, current = plan_upsert(spark, held_root, incoming, ROAD_SCHEMA)
+    new_tiles = new_tiles.persist()
     chosen = communes.join(touched.withColumnRenamed("insee", "geo_commune"), "geo_commune", "left_semi")
     obligations = road_obligations_from(current, lay.old200m, chosen, lay.parcelle_info)
     folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     rows_path = f"{obligations_path.rstrip('/')}/rows/dir={folder}"
-    obligations.repartition("insee").write.mode("errorifexists").partitionBy("insee").parquet(rows_path)
+    obligations.hint("rebalance", "insee").write.mode("errorifexists").partitionBy("insee").parquet(rows_path)
     touched.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(folder).alias("dir"), "insee") \
         .write.mode("append").parquet(_commits_path(obligations_path))
-    _write_snapshot(current, held_root, batch_id + 1)
-    for df in (current, touched, incoming):
+    commit_upsert(new_tiles, touched_tiles, held_root, batch_id + 1)
+    for df in (new_tiles, touched, incoming):
         df.unpersist()
 
 

@@ -1,5 +1,6 @@
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from clearance.operators.latest import latest_by_key
@@ -31,11 +32,13 @@ def test_road_stream_equals_latest_and_resumes(spark, odd):
     assert _key(again.collect(), cols) == _key(want, cols)
 
 
-def test_stream_refresh_equals_batch_over_latest(spark, sf0001):
-    roads, base = _deliveries(spark, sf0001)
-    got = run_stream_obligation_refresh(spark, sf0001, base + "/d", base + "/held", base + "/obl", base + "/ckpt",
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_stream_refresh_equals_batch_over_latest(spark, request, which):
+    root = request.getfixturevalue(which)
+    roads, base = _deliveries(spark, root)
+    got = run_stream_obligation_refresh(spark, root, base + "/d", base + "/held", base + "/obl", base + "/ckpt",
                                         max_files_per_trigger=1)
-    lay = Layers(spark, sf0001)
+    lay = Layers(spark, root)
     want = road_obligations_from(latest_by_key(roads), lay.old200m, lay.geo_commune, lay.parcelle_info)
     cols = ["insee", "cleabs", "geo_parcelle"]
     assert _key(got.collect(), cols) == _key(want.collect(), cols)
