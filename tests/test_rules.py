@@ -72,3 +72,16 @@ def test_rail_and_power_rules(spark):
     assert [(r.w, r.m) for r in got] == [(1, 15), (1, 18), (None, None), (None, None)]
     v = spark.createDataFrame([("400 kV",), ("400 KV",), (None,), ("225 kV",)], "v string")
     assert [r.d for r in v.select(rules.transmission_depth(F.col("v")).alias("d")).collect()] == [40, 20, 20, 20]
+
+
+def test_custom_rules_literal_underscore_priority_and_ties(spark):
+    from clearance.functions.rules import classify
+
+    # owner names made up for the test
+    names = ["A_B", "AXB", "CZ", "C", "Q", "back\\slash", None]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    table = [(1, "%A_B%", "under"), (1, "%C%", "c"), (0, "%Z%", "z"), (2, "%Q%", "first"), (2, "%Q%", "second"),
+             (3, "%k\\s%", "slash")]
+    got = dict(df.select("name", classify(F.col("name"), table, "none").alias("s")).collect())
+    assert got == {"A_B": "under", "AXB": "none", "CZ": "z", "C": "c", "Q": "first", "back\\slash": "slash",
+                   None: "none"}
