@@ -280,3 +280,22 @@ def test_approx_distinct_owners_bounds(spark, request, which):
     all_exact = {r.insee: r.approx_accounts
                  for r in owners.approx_distinct_owners_by_commune(spark, root, exact_below=10**9).collect()}
     assert all_exact == exact
+
+
+def test_department_batch_ids_refer_to_written_tables(spark, sf0001, tmp_path):
+    from clearance.operators.writes import read_latest_version, read_partitioned
+    from clearance.plans import batch
+    from clearance.plans.linear import LINEAR_COLUMNS
+
+    out = str(tmp_path / "dept")
+    batch.run_department_batch(spark, sf0001, out)
+    linear_rows = read_partitioned(spark, f"{out}/linear_obligations", LINEAR_COLUMNS)
+    power = {r.id_ligne_elec for r in read_latest_version(spark, f"{out}/ligne_electrique").collect()}
+    rails = {r.id_vf for r in read_latest_version(spark, f"{out}/voies_ferrees").collect()}
+    rows = linear_rows.collect()
+    assert rows
+    assert {r.id_ligne_elec for r in rows if r.id_ligne_elec is not None} <= power
+    assert {r.id_vf for r in rows if r.id_vf is not None} <= rails
+    managers = {int(r.id_gest) for r in read_latest_version(spark, f"{out}/gestionnaire").collect()}
+    routes = read_latest_version(spark, f"{out}/routes").collect()
+    assert {int(r.id_gest) for r in routes if r.id_gest is not None} <= managers
