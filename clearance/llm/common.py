@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearance.session import scratch_path
 
 HELD_OUT_EVERY = 5
+BATCH_SETTING, BATCH_DEFAULT, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "500"
+
+
+def small_transfers(spark: SparkSession) -> None:
+    """Let Spark hand rows to Python in small batches: ten thousand texts at once take much memory on both sides.
+
+    A session that sets its own batch size keeps it.
+    """
+    if spark.conf.get(BATCH_SETTING, BATCH_DEFAULT) == BATCH_DEFAULT:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
+def texts_of(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The columns ``id`` and ``text`` of a table, to be handed to Python."""
+    small_transfers(df.sparkSession)
+    return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
 
 def held_out(key: Column) -> Column:
@@ -19,6 +38,13 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % HELD_OUT_EVERY == 0, F.lit(True))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts at a time become Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def tree_sum(partials: DataFrame, size: int, dtype=np.int64) -> np.ndarray:
     """Add up arrays of ``size`` numbers, one per row in a single binary column, on the executors in a tree.
 

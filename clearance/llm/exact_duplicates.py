@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clearance.llm.common import stored
+from clearance.llm.common import small_transfers, stored
 
 HEAD_BYTES = 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -85,6 +85,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns ``id, keep_id, group_size, kept, digest`` (SHA-256 of the normalised text).
     """
+    small_transfers(docs.sparkSession)
     id_type = docs.schema[id_col].dataType
     body = F.coalesce(F.col(text_col), F.lit("")).alias("body")
     keyed = T.StructType([T.StructField("id", id_type), T.StructField("digest", T.BinaryType()), T.StructField("body", T.BinaryType())])

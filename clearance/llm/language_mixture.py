@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clearance.llm.common import held_out, tree_sum
+from clearance.llm.common import held_out, small_batches, small_transfers, texts_of, tree_sum
 
 TRIGRAM_BITS = 16
 BLOCK_CHARS = 500_000
@@ -85,6 +85,7 @@ def learn_languages(
 
     The model has one column of 65,536 numbers per language, so its size depends on the number of languages alone.
     """
+    small_transfers(docs.sparkSession)
     known = docs.where(~held_out(F.col(id_col)) & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     languages = sorted(r[0] for r in known.select(lang_col).distinct().collect())
     number = {name: i for i, name in enumerate(languages)}
@@ -92,7 +93,7 @@ def learn_languages(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(number), buckets), np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             names = np.array([number[x] for x in batch.column(0).to_pylist()])
             texts = batch.column(1).to_pylist()
             for start, block in _blocks(texts):
@@ -170,7 +171,7 @@ def identify_languages(
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [x or "" for x in batch.column("text").to_pylist()]
             shares = np.zeros((len(texts), n_langs + 1))
             likeliest = np.full(len(texts), n_langs)
@@ -211,4 +212,4 @@ def identify_languages(
             T.StructField("unknown_share", T.DoubleType()),
         ]
     )
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(identify, schema)
+    return texts_of(docs, id_col, text_col).mapInArrow(identify, schema)

@@ -12,7 +12,7 @@ groups. The join never compares all pairs:
 
 Only what separates groups is compared. First every text is held against one central text per shared shingle, which
 merges a large group of copies with a number of pairs in proportion to its size. Then the remaining pairs across the
-groups found so far are completed, each at its first shared shingle. Texts with equal word sequences are one node
+groups found so far are completed. Texts with equal word sequences are one node
 throughout.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clearance.llm.common import stored, tree_sum
+from clearance.llm.common import small_batches, stored, texts_of, tree_sum
 from clearance.operators.components import connected_components
 
 SHINGLE = 5
@@ -35,7 +35,7 @@ SHINGLE = 5
 NUMERATOR, DENOMINATOR = 4, 5
 SKETCH_BITS = 20
 CELLS = 64
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 BROADCAST_TEXTS = 2_000_000
 
 _MULTIPLIERS = np.array(
@@ -75,7 +75,7 @@ def frequency_sketch(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, held, size = np.zeros(cells, np.int64), [], 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in _texts(batch):
                 held.append((shingles(text)[0] >> np.uint64(64 - SKETCH_BITS)).astype(np.int32))
                 size += len(held[-1])
@@ -103,7 +103,7 @@ def _profiles(texts: DataFrame, id_type: T.DataType) -> DataFrame:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency, seen = np.clip(sketch.value, 0, (1 << 23) - 1).astype(np.uint64), set()
-        for batch in batches:
+        for batch in small_batches(batches):
             nodes, sizes, spreads, prefixes = [], [], [], []
             for text in _texts(batch):
                 hashes, node = shingles(text)
@@ -145,7 +145,7 @@ def _after_suffix_filter(pairs: DataFrame, spreads: DataFrame) -> DataFrame:
     b = spreads.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("spread").alias("spread_b"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             one, two = (
                 np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, CELLS).astype(np.int32)
                 for c in ("spread_a", "spread_b")
@@ -166,7 +166,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFra
         ids = F.broadcast(ids)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [shingles(text) for text in _texts(batch)]
             nodes = [node - (1 << 64) if node >> 63 else node for _, node in found]
             held = pa.array([hashes.tobytes() for hashes, _ in found], pa.binary())
@@ -177,7 +177,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFra
     held = stored(held.groupBy("node").agg(F.first("held").alias("held")), "shingle-sets")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             linked = []
             for one, two in zip(batch.column("held_a"), batch.column("held_b"), strict=True):
                 x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
@@ -199,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are copies of each other. A null id takes part but is never the smallest unless alone. Other columns are ignored.
     Texts are told apart by 64-bit hashes.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = texts_of(docs, id_col, text_col)
     profiles = stored(_profiles(texts, docs.schema[id_col].dataType), "shingle-profiles")
     members = profiles.select("id", "node", "n")
 
@@ -227,12 +227,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs = rows.alias("x").join(hubs, "token").where((F.col("x.group") != F.col("y.group")) & _possible("x", "y"))
         else:
             rows = stored(rows.join(apart.select("token"), "token", "left_semi"), "open-tokens")
-            lists = rows.groupBy("node").agg(F.collect_set("token").alias("tokens"))
-            rows = rows.join(lists, "node")
-            x, y = rows.alias("x"), rows.alias("y")
-            first = F.array_min(F.array_intersect("x.tokens", "y.tokens")) == F.col("x.token")
             across = (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
-            pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & across & _possible("x", "y") & first)
+            pairs = rows.alias("x").join(rows.alias("y"), (F.col("x.token") == F.col("y.token")) & across & _possible("x", "y"))
         pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clearance.llm.common import small_batches, small_transfers
+
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S
 )
@@ -153,10 +155,11 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     Null html counts as empty; a page without text gives an empty string. Repeated rows give repeated results. A
     ``url`` column is passed on where the table has one.
     """
+    small_transfers(pages.sparkSession)
     url = F.col("url") if "url" in pages.columns else F.lit(None).cast("string")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             text = pa.array([main_text(x or "") for x in batch.column("html").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), text], ["id", "url", "text"])
 

@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from clearance.llm.common import small_batches, texts_of
 from clearance.llm.word_pieces import Memory, plain_pieces
 
 #: A sequence id holds, from its highest bits: the bucket, the partition and the position there.
@@ -94,27 +94,25 @@ def pack_by_powers(
         encode = _encoder(vocabulary.value).encode
         used: Counter[int] = Counter()
         partition = TaskContext.get().partitionId() << POSITION_BITS
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                row, start, length, ids, total, sequence = [], [], [], [], [], []
-                for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                    data = encode(text or b"") + end
-                    size, done = len(data) // 4, 0
-                    for n in binary_lengths(size, longest):
-                        bucket = n.bit_length()
-                        row.append(i)
-                        start.append(done)
-                        length.append(n)
-                        ids.append(data[4 * done : 4 * (done + n)])
-                        total.append(size)
-                        sequence.append(bucket << PARTITION_BITS + POSITION_BITS | partition | used[bucket])
-                        used[bucket] += 1
-                        done += n
-                columns = [batch.column("id").take(pa.array(row, pa.int64())), *(pa.array(x, pa.int64()) for x in (start, length))]
-                columns += [pa.array(ids, pa.binary()), *(pa.array(x, pa.int64()) for x in (total, sequence))]
-                yield pa.RecordBatch.from_arrays(columns, names)
+        for batch in small_batches(batches):
+            row, start, length, ids, total, sequence = [], [], [], [], [], []
+            for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+                data = encode(text or b"") + end
+                size, done = len(data) // 4, 0
+                for n in binary_lengths(size, longest):
+                    bucket = n.bit_length()
+                    row.append(i)
+                    start.append(done)
+                    length.append(n)
+                    ids.append(data[4 * done : 4 * (done + n)])
+                    total.append(size)
+                    sequence.append(bucket << PARTITION_BITS + POSITION_BITS | partition | used[bucket])
+                    used[bucket] += 1
+                    done += n
+            columns = [batch.column("id").take(pa.array(row, pa.int64())), *(pa.array(x, pa.int64()) for x in (start, length))]
+            columns += [pa.array(ids, pa.binary()), *(pa.array(x, pa.int64()) for x in (total, sequence))]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     kinds = [docs.schema[id_col].dataType, T.LongType(), T.LongType(), T.BinaryType(), T.LongType(), T.LongType()]
     schema = T.StructType([T.StructField(n, k) for n, k in zip(names, kinds, strict=True)])
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(pack, schema)
+    return texts_of(docs, id_col, text_col).mapInArrow(pack, schema)

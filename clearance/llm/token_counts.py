@@ -15,10 +15,10 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from clearance.llm.common import small_batches, texts_of
 from clearance.llm.word_pieces import Memory, plain_pieces
 
 
@@ -110,7 +110,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = _merger(vocabulary.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [x or b"" for x in batch.column("text").cast(pa.binary()).to_pylist()]
             sizes = pa.array(map(len, texts), pa.int64())
             tokens = pa.array(map(merger.count, texts), pa.int64())
@@ -123,4 +123,4 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
             T.StructField("n_tokens", T.LongType()),
         ]
     )
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(count, schema)
+    return texts_of(docs, id_col, text_col).mapInArrow(count, schema)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clearance.llm.common import held_out, tree_sum
+from clearance.llm.common import held_out, small_batches, small_transfers, texts_of, tree_sum
 from clearance.llm.word_pieces import Memory
 
 TERM_BITS = 20
@@ -102,7 +102,7 @@ def candidate_terms(sample: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, terms = np.zeros((2, buckets + 1), np.int32), Memory(lambda words: map(word_terms, words))
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = _words(text)
                 found = np.fromiter(chain.from_iterable(terms.of(words)), np.int64)
@@ -208,6 +208,7 @@ def learn_toxicity(
     the voters' rates and correlations come from all learning documents, labelled or not. Without any toxic label the
     model has no terms and scores every text near 0.
     """
+    small_transfers(docs.sparkSession)
     sample = labelled_sample(docs, labels, sample_rows, id_col, text_col, label_col)
     candidates = candidate_terms(sample)
     place = {int(t): i for i, t in enumerate(candidates)}
@@ -216,7 +217,7 @@ def learn_toxicity(
     def terms_of(model: ToxicityModel):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             memory = Memory(lambda words: map(model.find, words))
-            for batch in batches:
+            for batch in small_batches(batches):
                 found = [_fired(model, memory, text) for text in batch.column(0).to_pylist()]
                 columns = [pa.array([f[0] for f in found], pa.list_(pa.int32())), pa.array([f[1] for f in found], pa.int64())]
                 yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["terms", "votes", "toxic"])
@@ -240,7 +241,7 @@ def learn_toxicity(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, memory = np.zeros(1 << VOTERS, np.int64), Memory(lambda words: map(model.find, words))
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column(0).to_pylist():
                 total[_fired(model, memory, text or "")[1]] += 1
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
@@ -257,11 +258,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = Memory(lambda words: map(model.find, words))
-        for batch in batches:
+        for batch in small_batches(batches):
             found = (model.present(memory, _words(text or "")) for text in batch.column("text").to_pylist())
             logits = np.array([model.constant + model.weights[f].sum() if f else model.constant for f in found])
             scores = pa.array(1 / (1 + np.exp(-np.clip(logits, -50, 50))), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("id"), scores], ["id", "score"])
 
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("score", T.DoubleType())])
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(score, schema)
+    return texts_of(docs, id_col, text_col).mapInArrow(score, schema)

@@ -14,7 +14,7 @@ from collections.abc import Collection
 PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿ]+|[0-9]|[^a-zà-öø-ÿ0-9]+")
 PLAIN = re.compile(r"[!-^`-~À-ÖØ-Þà-öø-ÿ]+")
 #: Entries kept by one memory; it is emptied when full.
-MEMORY = 600_000
+MEMORY = 250_000
 
 
 def plain_pieces(chunk: str) -> list[str] | None:
