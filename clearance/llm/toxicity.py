@@ -43,6 +43,7 @@ VOTERS = TERM_GROUPS + 3
 
 #: A term is dense when at least DENSE_WORDS different words share it, and DENSE_SHARE of the text's words.
 DENSE_WORDS, DENSE_SHARE, DENSE_MARGIN = 2, 0.005, 40
+OPENING = "\"'([{*_-<«“„‘¡¿"
 EDGES = "".join(chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum()) + "«»“”„‘’…–—¡¿"
 
 
@@ -64,12 +65,14 @@ class ToxicityModel:
     """Terms with the voter group and weight of each, and the classifier's constant.
 
     A term is the bucket of a word or beginning when it is to be present, and that plus 2 ** TERM_BITS when dense.
+    ``heads`` has the first letters of all words that hold a term; other words need no look. None: look at all.
     """
 
     terms: dict[int, int]
     groups: np.ndarray
     weights: np.ndarray
     constant: float
+    heads: frozenset[str] | None = None
 
     def __post_init__(self):
         self.buckets = {t & (1 << TERM_BITS) - 1 for t in self.terms}
@@ -80,7 +83,8 @@ class ToxicityModel:
 
     def present(self, memory: Memory, words: set[str]) -> list[int]:
         """Positions of the terms that a text with these words has."""
-        counts = Counter(chain.from_iterable(filter(None, memory.of(words))))
+        looked = words if self.heads is None else [w for w in words if w[: PREFIXES[0]] in self.heads]
+        counts = Counter(chain.from_iterable(filter(None, memory.of(looked))))
         least = max(DENSE_WORDS, DENSE_SHARE * (len(words) + DENSE_MARGIN))
         found = [*counts, *(t + (1 << TERM_BITS) for t, n in counts.items() if n >= least)]
         return sorted(self.terms[t] for t in found if t in self.terms)
@@ -225,11 +229,23 @@ def learn_toxicity(
         return find
 
     kinds = "terms array<int>, votes long, toxic int"
-    toxic_rows = sample.where("toxic = 1").mapInArrow(terms_of(everything), kinds).select("terms").toArrow()
-    held = [np.array(x, np.int64) for x in toxic_rows.column(0).to_pylist()]
+    def terms_and_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = Memory(lambda words: map(everything.find, words))
+        for batch in small_batches(batches):
+            terms, heads = [], []
+            for words in map(_words, batch.column(0).to_pylist()):
+                terms.append(everything.present(memory, words))
+                heads.append(list({w.strip(EDGES)[: PREFIXES[0]] for w in words if memory[w]}))
+            columns = [pa.array(terms, pa.list_(pa.int32())), pa.array(heads, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["terms", "heads"])
+
+    toxic_rows = sample.where("toxic = 1").mapInArrow(terms_and_heads, "terms array<int>, heads array<string>").toArrow()
+    held = [np.array(x, np.int64) for x in toxic_rows.column("terms").to_pylist()]
+    heads = {h for hs in toxic_rows.column("heads").to_pylist() for h in hs}
+    heads |= {mark + h[:-1] for mark in OPENING for h in heads}
     chosen = cover(held, len(candidates))
     terms = {int(candidates[c]): i for i, c in enumerate(chosen)}
-    model = ToxicityModel(terms, np.arange(len(terms)) % TERM_GROUPS, np.zeros(len(terms)), -5.0)
+    model = ToxicityModel(terms, np.arange(len(terms)) % TERM_GROUPS, np.zeros(len(terms)), -5.0, frozenset(heads))
     if not terms:
         return model
 
