@@ -203,7 +203,3 @@ def network_manager_label(id_gest: Column) -> Column:
 SITUATION_INSIDE = "dans la zone U"
 SITUATION_OUTSIDE = "en dehors de la zone U"
 SITUATION_ACROSS = "chevauchant une zone U"
-
-
-def iter_patterns(rules: Iterable[tuple[int, str, str]]) -> list[str]:
-    return [p for _, p, _ in rules]

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from clearance.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     e = edges.select(F.col("src"), F.col("dst")).where(F.col("src") != F.col("dst"))
@@ -48,7 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     e = _undirected(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         e2 = _small_star(_large_star(e)).checkpoint()
         # converged when every edge points from a node straight to a root (a node with no smaller neighbour)
         children = e2.where(F.col("dst") < F.col("src"))
@@ -58,8 +56,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         e = e2
         if unsettled.isEmpty():
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     root = e.groupBy("src").agg(F.min("dst").alias("_root"))
     res = nodes.select(F.col(node)).distinct().join(root, F.col(node) == F.col("src"), "left")
     return res.select(F.col(node), F.least(F.col(node), F.coalesce(F.col("_root"), F.col(node))).alias(out))

@@ -93,37 +93,6 @@ def spatial_join(
     return j.drop(lb, rb, "_sj_lcx", "_sj_lcy", "_sj_rcx", "_sj_rcy")
 
 
-def first_match(
-    left: DataFrame,
-    key: str,
-    right: DataFrame,
-    value: str,
-    *,
-    cell: float,
-    predicate: str = "intersects",
-    left_geom: str = "geom",
-    right_geom: str = "r_geom",
-    out: str = "match",
-    count_out: str | None = None,
-) -> DataFrame:
-    """``left`` with the smallest ``value`` of the right rows matching each left row (null when none).
-
-    ``key`` must identify left rows. Left rows with null geometry are kept with a null match.
-    """
-    pairs = spatial_join(
-        left.select(key, left_geom), right.select(value, right_geom), cell=cell,
-        left_geom=left_geom, right_geom=right_geom, predicate=predicate,
-    )
-    aggs = [F.min(value).alias(out)]
-    if count_out:
-        aggs.append(F.count(F.lit(1)).alias(count_out))
-    best = pairs.groupBy(key).agg(*aggs)
-    res = left.join(best, key, "left")
-    if count_out:
-        res = res.withColumn(count_out, F.coalesce(F.col(count_out), F.lit(0)).cast("long"))
-    return res
-
-
 def pieces_in_cells(df: DataFrame, geom: str, cell: float, cx: str = "gx", cy: str = "gy") -> DataFrame:
     """Cut each geometry along the grid: one row per touched cell with the part of ``geom`` inside it.
 

@@ -11,11 +11,6 @@ from clearance.plans.roads import road_obligations_from
 from clearance.sources.layers import Layers
 
 
-def repair_polygons(df: DataFrame, geom: str = "geom") -> DataFrame:
-    """Replace invalid polygonal geometries by their repaired form (valid ones pass unchanged)."""
-    return df.withColumn(geom, F.when(G.is_valid(geom), F.col(geom)).otherwise(G.make_valid(geom)))
-
-
 def geometry_repair(spark: SparkSession, root: str) -> DataFrame:
     """Invalid parcel and zone polygons with their area before and after repair and the validity after it."""
     lay = Layers(spark, root)
@@ -31,10 +26,11 @@ def geometry_repair(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_commune_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    """Linear and road obligation pieces kept once when the same feature/parcel piece appears in several communes.
+    """What each line or road obliges to clear on each parcel, listed once over all communes.
 
-    A piece repeats when its feature crosses several communes: same kind, feature, parcel and identical geometry.
-    The copy of the smallest commune code is kept, with the number of communes it was listed in.
+    A feature that crosses several communes brings pieces on the same parcel in each of them, cut slightly differently.
+    The pieces of one feature on one parcel are united, so no land is counted twice; the row names the smallest
+    commune code and the number of communes that listed a piece.
     """
     lay = Layers(spark, root)
     li = linear_obligations_from(lay).select(
@@ -47,8 +43,10 @@ def cross_commune_dedupe(spark: SparkSession, root: str) -> DataFrame:
         "gestionnaire", "geom",
     )
     both = li.unionByName(ro)
-    keys = ["kind", "feature", "geo_parcelle", "geom"]
-    return both.groupBy(*keys).agg(
+    united = both.groupBy("kind", "feature", "geo_parcelle").agg(
         F.min("insee").alias("insee"), F.countDistinct("insee").alias("n_communes"),
-        F.first("surface_m2").alias("surface_m2"), F.first("gestionnaire").alias("gestionnaire"),
-    ).select("kind", "insee", "feature", "geo_parcelle", "surface_m2", "gestionnaire", "n_communes", "geom")
+        F.min("gestionnaire").alias("gestionnaire"), G.union_all(F.collect_list("geom")).alias("geom"),
+    )
+    return united.select(
+        "kind", "insee", "feature", "geo_parcelle", G.area("geom").alias("surface_m2"), "gestionnaire", "n_communes", "geom"
+    )

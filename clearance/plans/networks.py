@@ -131,9 +131,11 @@ def road_managers(spark: SparkSession, root: str, out_root: str | None = None) -
 
 def road_network_from(roads: DataFrame, managers: DataFrame, zones: DataFrame) -> DataFrame:
     """Road network table: road rules, manager id by exact name ('prive' when missing), zone tag."""
-    r = road_rules(roads).withColumn("cpx_gestionnaire", F.coalesce(F.col("cpx_gestionnaire"), F.lit("prive")))
+    r = road_rules(roads)
     ids = managers.select(F.col("nom_gest").alias("cpx_gestionnaire"), F.col("id_gest").cast("string").alias("id_gest"))
+    # a road without a manager matches none, not even one that is named 'prive'
     r = r.join(ids, "cpx_gestionnaire", "left")
+    r = r.withColumn("cpx_gestionnaire", F.coalesce(F.col("cpx_gestionnaire"), F.lit("prive")))
     r = tag_by_geometry(r, zones, "intersects")
     r = with_serial(r, "id_troncon")
     return r.select(

@@ -94,24 +94,14 @@ def owner_parcel_portfolio(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_owners_by_commune(spark: SparkSession, root: str, rsd: float = 0.01,
-                                      exact_below: int = 100) -> DataFrame:
-    """Estimated distinct accounts per commune, exact for communes with fewer than ``exact_below`` accounts.
-
-    One pass of HyperLogLog++ sketches (fixed size, merged map-side, no shuffle of ids) estimates every commune.
-    Communes whose estimate is under twice ``exact_below`` -- far beyond the sketch error at ``rsd`` for any commune
-    that truly has fewer than ``exact_below`` accounts -- are then counted exactly; that second aggregation only sees
-    the (commune, account) pairs of those small communes.
+def approx_distinct_owners_by_commune(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct accounts per commune.
+
+    The count is exact everywhere: pairs of commune and account are reduced on the map side first, so an account with
+    very many parcels costs no more than others.
     """
     p = Layers(spark, root).parcelle_info.select(commune_code().alias("insee"), "comptecommunal")
-    est = p.groupBy("insee").agg(F.approx_count_distinct("comptecommunal", rsd).cast("long").alias("approx_accounts"))
-    small = est.where(F.col("approx_accounts") < F.lit(2 * int(exact_below))).select("insee")
-    exact = p.join(small, "insee", "left_semi").groupBy("insee").agg(
-        F.countDistinct("comptecommunal").alias("_exact")
-    )
-    return est.join(exact, "insee", "left").select(
-        "insee", F.coalesce(F.col("_exact"), F.col("approx_accounts")).cast("long").alias("approx_accounts")
-    )
+    return p.groupBy("insee").agg(F.countDistinct("comptecommunal").alias("approx_accounts"))
 
 
 def duplicate_parcels_report(spark: SparkSession, root: str) -> DataFrame:

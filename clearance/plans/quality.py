@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clearance.functions import geometry as G
 from clearance.operators.writes import write_table
+from clearance.plans.zones import row_key
 from clearance.sources.layers import LAYER_KINDS, LAYER_SCHEMAS, Layers, with_bbox
 
 # layers checked at the same time: each holds its flagged rows persisted while its two tables are written
@@ -29,23 +30,26 @@ def flagged_rows(df: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     gtype = G.geom_type("geom")
     polygonal = gtype.isin("Polygon", "MultiPolygon")
     flagged = distinct.select(
-        *df.columns, "n_copies",
+        *df.columns, "n_copies", row_key(df.columns).alias("_row"),
         F.col("geom").isNull().alias("null_geometry"),
         F.coalesce(G.is_empty("geom"), F.lit(False)).alias("empty_geometry"),
         (F.col("geom").isNotNull() & ~F.coalesce(gtype.isin(list(kinds)), F.lit(False))).alias("wrong_type"),
         F.coalesce(polygonal & ~G.is_valid("geom"), F.lit(False)).alias("invalid"),
         F.col(key).isNull().alias("null_key"),
     )
-    variants = distinct.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
-    return flagged.join(variants, key, "left").withColumn(
-        "repeated_key", F.coalesce(F.col("_variants"), F.lit(1)) > 1
-    ).drop("_variants")
+    # of several rows with one key the first stays, a sound one where there is any; only the others are faulty
+    unsound = F.col("null_geometry") | F.col("empty_geometry") | F.col("wrong_type") | F.col("invalid")
+    place = F.struct(unsound.alias("unsound"), F.col("_row").alias("row"))
+    first = flagged.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(place).alias("_first"))
+    return flagged.join(first, key, "left").withColumn(
+        "repeated_key", F.coalesce(place != F.col("_first"), F.lit(False))
+    ).drop("_first", "_row")
 
 
 def layer_counts(name: str, quarantine: DataFrame) -> DataFrame:
     """Problem counts of one layer from its quarantine rows (every row with at least one reason).
 
-    Clean rows carry no reason and occur once, so the quarantine alone holds everything that is counted.
+    Rows without a reason occur once, so the quarantine alone holds everything that is counted.
     """
     def has(reason: str) -> Column:
         return F.array_contains("reasons", reason)
@@ -56,9 +60,8 @@ def layer_counts(name: str, quarantine: DataFrame) -> DataFrame:
     ]
     aggs.append(F.sum(F.col("n_copies") - 1).alias("repeated_row"))
     # variants of a key beyond the first: one per extra distinct row sharing the key
-    aggs.append(F.sum(F.when(has("repeated_key"), 1).otherwise(0)).alias("_kv"))
-    aggs.append(F.countDistinct(F.when(has("repeated_key"), F.col("key"))).alias("_kk"))
-    t = quarantine.agg(*aggs).withColumn("repeated_key", F.col("_kv") - F.col("_kk")).drop("_kv", "_kk")
+    aggs.append(F.sum(F.when(has("repeated_key"), 1).otherwise(0)).alias("repeated_key"))
+    t = quarantine.agg(*aggs)
     stack = ", ".join(f"'{r}', cast(`{r}` as bigint)" for r in REASONS)
     out = t.selectExpr(f"stack({len(REASONS)}, {stack}) as (reason, n_rows)")
     return out.select(F.lit(name).alias("layer"), "reason", "n_rows").where(F.col("n_rows") > 0)
@@ -74,8 +77,8 @@ def layer_quality_report(spark: SparkSession, root: str, out_root: str | None =
     """Problem counts per (layer, reason), after writing the quarantine and the clean layers under ``out_root``.
 
     Per layer, ``out_root/quarantine/<layer>`` receives the distinct bad rows (text columns as JSON, geometry, first
-    column as ``key``, reasons, copy count) and ``out_root/clean/<layer>`` the distinct good rows with their bounding
-    boxes, each as a new snapshot (see ``write_table``). The counts are read back from the written quarantine. The
+    column as ``key``, reasons, copy count) and ``out_root/clean/<layer>`` the good rows with their bounding boxes,
+    each as a new snapshot (see ``write_table``). A repeated row is clean once; its copies are in the quarantine. The counts are read back from the written quarantine. The
     flagged rows are persisted for the two writes, so each layer is shuffled once. Without ``out_root`` the tables
     go to a fresh folder under the session's checkpoint folder.
     """
@@ -95,7 +98,7 @@ def layer_quality_report(spark: SparkSession, root: str, out_root: str | None =
                 "geom", F.col(fields[0]).cast("string").alias("key"), "reasons", "n_copies",
             )
             write_table(bad, f"{out_root}/quarantine/{name}")
-            clean = tagged.where(F.size("reasons") == 0).select(*fields)
+            clean = tagged.where(F.size(F.array_remove("reasons", "repeated_row")) == 0).select(*fields)
             write_table(with_bbox(clean), f"{out_root}/clean/{name}")
         finally:
             tagged.unpersist(blocking=True)

@@ -18,7 +18,8 @@ PARCEL_COLUMNS = ["geo_parcelle", "comptecommunal", "proprietaire", "adresse", "
 
 def row_key(cols) -> F.Column:
     """64-bit content hash of a row: rows with equal content share it, so exact repeats collapse by key."""
-    return F.xxhash64(*[F.col(c) for c in cols])
+    # the hash skips nulls, so it also takes in which columns are null
+    return F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
 
 
 def parcel_zone_exposure_from(parcels: DataFrame, zones: DataFrame, cell: float = 500.0,

@@ -25,7 +25,7 @@ def _expected(spark, root):
             extra[tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r[:len(cols)])] = r
         variants = Counter(k[0] for k in copies if k[0] is not None)
         counts = Counter()
-        good = 0
+        good = set()
         for k, n in copies.items():
             r = extra[k]
             flags = {
@@ -39,8 +39,8 @@ def _expected(spark, root):
                 if hit:
                     counts[reason] += n
             counts["repeated_row"] += n - 1
-            if not any(flags.values()) and n == 1 and (k[0] is None or variants[k[0]] == 1):
-                good += 1
+            if not any(flags.values()):
+                good.add(k[0])
         counts["repeated_key"] = sum(v - 1 for v in variants.values() if v > 1)
         for reason, n in counts.items():
             if n > 0:
@@ -58,7 +58,8 @@ def test_quality_report_counts_and_tables(spark, request, tmp_path, which):
     assert got == want
     for name in LAYER_SCHEMAS:
         clean = read_latest_version(spark, f"{out}/clean/{name}")
-        assert clean.count() == good[name]
+        # every key with a sound row is there, once
+        assert sorted(r[0] for r in clean.select(clean.columns[0]).collect()) == sorted(good[name])
         assert "bbox" in clean.columns
         bad = read_latest_version(spark, f"{out}/quarantine/{name}")
         assert bad.where(F.size("reasons") == 0).count() == 0

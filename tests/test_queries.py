@@ -264,22 +264,13 @@ def test_communes_to_refresh_equal_brute_force(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_approx_distinct_owners_bounds(spark, request, which):
+def test_distinct_owners_are_exact(spark, request, which):
     root = request.getfixturevalue(which)
     p = Layers(spark, root).parcelle_info
     exact = {r.insee: r.n for r in p.groupBy(F.concat(F.substring("geo_parcelle", 1, 2), F.col("codecommune")).alias("insee"))
              .agg(F.countDistinct("comptecommunal").alias("n")).collect()}
     got = {r.insee: r.approx_accounts for r in owners.approx_distinct_owners_by_commune(spark, root).collect()}
-    assert got.keys() == exact.keys()
-    for insee, n in exact.items():
-        if n < 100:
-            assert got[insee] == n
-        else:
-            assert abs(got[insee] - n) <= 0.15 * n
-    # small communes are exact even when the sketch threshold is raised above every commune
-    all_exact = {r.insee: r.approx_accounts
-                 for r in owners.approx_distinct_owners_by_commune(spark, root, exact_below=10**9).collect()}
-    assert all_exact == exact
+    assert got == exact
 
 
 def test_department_batch_ids_refer_to_written_tables(spark, sf0001, tmp_path):
@@ -299,3 +290,12 @@ def test_department_batch_ids_refer_to_written_tables(spark, sf0001, tmp_path):
     managers = {int(r.id_gest) for r in read_latest_version(spark, f"{out}/gestionnaire").collect()}
     routes = read_latest_version(spark, f"{out}/routes").collect()
     assert {int(r.id_gest) for r in routes if r.id_gest is not None} <= managers
+
+
+def test_obligations_across_communes_are_listed_once(spark, odd):
+    from clearance.plans.maintenance import cross_commune_dedupe
+
+    rows = cross_commune_dedupe(spark, odd).select("kind", "feature", "geo_parcelle", "n_communes", "surface_m2").collect()
+    keys = [(r.kind, r.feature, r.geo_parcelle) for r in rows]
+    assert rows and len(keys) == len(set(keys))
+    assert all(r.n_communes >= 1 and r.surface_m2 >= 0 for r in rows)
