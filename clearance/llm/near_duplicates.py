@@ -35,7 +35,7 @@ SHINGLE = 5
 NUMERATOR, DENOMINATOR = 4, 5
 SKETCH_BITS = 20
 CELLS = 64
-STAR_ROUNDS = 2
+STAR_ROUNDS = 1
 BROADCAST_TEXTS = 2_000_000
 
 _MULTIPLIERS = np.array(
