@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clearance.functions import geometry as G
 from clearance.functions import rules
-from clearance.operators.dissolve import union_area
+from clearance.operators.dissolve import cut_by_union
 from clearance.operators.keys import with_serial
 from clearance.operators.latest import latest_by_key
 from clearance.operators.spatial import spatial_join
@@ -262,40 +262,37 @@ def power_lines_within_zones(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _length_in_zones_by_commune(lines: DataFrame, communes: DataFrame, zones: DataFrame, key: str,
-                                group: str) -> DataFrame:
-    """(insee, group, length_m, n_lines): length of each line inside the zone union and the commune, grouped."""
+def length_in_zones_by_commune(lines: DataFrame, communes: DataFrame, zones: DataFrame, group: str) -> DataFrame:
+    """(insee, group, length_m, n_lines): length of the lines ``l_geom`` inside a commune and the union of the zones.
+
+    ``line_id`` tells the lines apart; those without length there are left out.
+    """
     c = communes.select(F.col("geo_commune").alias("insee"), F.col("geom").alias("c_geom"))
     lc = spatial_join(c, lines, cell=NETWORK_CELL, left_geom="c_geom", right_geom="l_geom")
-    lc = lc.select("insee", key, group, G.intersection("l_geom", "c_geom").alias("lc_geom"))
-    z = zones.where(F.col("geom").isNotNull()).select(F.col("geom").alias("z_geom"))
-    lz = spatial_join(lc, z, cell=NETWORK_CELL, left_geom="lc_geom", right_geom="z_geom", predicate="bbox")
-    pieces = lz.select("insee", key, group, G.intersection("lc_geom", "z_geom").alias("piece"))
-    per_line = union_area(pieces, ["insee", key, group], "piece", cell=NETWORK_CELL * 4, out="_len", measure="length")
-    per_line = per_line.where(F.col("_len") > 0)
-    return per_line.groupBy("insee", group).agg(F.sum("_len").alias("length_m"), F.count(F.lit(1)).alias("n_lines"))
+    lc = G.with_columns_once(lc, {"lc_geom": G.intersection("l_geom", "c_geom")}).drop("l_geom", "c_geom")
+    z = zones.select(F.col("geom").alias("z_geom"))
+    cut = cut_by_union(lc, z, ["insee", "line_id", group], "lc_geom", "z_geom", NETWORK_CELL)
+    cut = G.with_columns_once(cut, {"_len": G.length("clipped")}).where(F.col("_len") > 0)
+    return cut.groupBy("insee", group).agg(F.sum("_len").alias("length_m"), F.count(F.lit(1)).alias("n_lines"))
 
 
 def power_line_length_by_voltage(spark: SparkSession, root: str) -> DataFrame:
     """Length of power lines inside obligation zones per commune and voltage class (tension for BT/HTA lines)."""
     lay = Layers(spark, root)
-    ore = lay.reseau_aerien_ore.select(F.concat(F.lit("ore:"), F.col("id")).alias("_k"),
-                                       F.col("tension").alias("voltage"), F.col("geom").alias("l_geom"))
-    high = lay.ligne_electrique.select(F.concat(F.lit("ht:"), F.col("cleabs")).alias("_k"), "voltage",
-                                       F.col("geom").alias("l_geom"))
-    lines = ore.unionByName(high)
-    out = _length_in_zones_by_commune(lines, lay.geo_commune, lay.old200m, "_k", "voltage")
-    return out.select("insee", "voltage", "length_m", "n_lines")
+    low = lay.reseau_aerien_ore.select(F.col("tension").alias("voltage"), F.col("geom").alias("l_geom"))
+    lines = low.unionByName(lay.ligne_electrique.select("voltage", F.col("geom").alias("l_geom")))
+    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    return length_in_zones_by_commune(lines, lay.geo_commune, lay.old200m, "voltage")
 
 
 def road_length_in_zone_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Length of the current road network inside obligation zones per commune and administrative class."""
     lay = Layers(spark, root)
     roads = latest_by_key(lay.troncon_de_route).select(
-        "cleabs", "cpx_classement_administratif", F.col("geom").alias("l_geom")
+        F.col("cleabs").alias("line_id"), "cpx_classement_administratif", F.col("geom").alias("l_geom")
     )
-    out = _length_in_zones_by_commune(roads, lay.geo_commune, lay.old200m, "cleabs", "cpx_classement_administratif")
-    return out.select("insee", "cpx_classement_administratif", "length_m", F.col("n_lines").alias("n_segments"))
+    out = length_in_zones_by_commune(roads, lay.geo_commune, lay.old200m, "cpx_classement_administratif")
+    return out.withColumnRenamed("n_lines", "n_segments")
 
 
 def road_network_components(spark: SparkSession, root: str) -> DataFrame:
