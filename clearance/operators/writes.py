@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_partitioned(df: DataFrame, path: str, partition: str = "insee") -> None:
@@ -22,14 +26,23 @@ def write_partitioned(df: DataFrame, path: str, partition: str = "insee") -> Non
     )
 
 
+def empty_partitions(spark: SparkSession, path: str, values: Sequence[str], columns, partition: str = "insee") -> None:
+    """Replace the partitions ``values`` of the table at ``path`` by empty ones, where they hold rows.
+
+    For partitions computed anew that came out without rows, which ``write_partitioned`` cannot replace.
+    """
+    held = read_partitioned(spark, path, columns).where(F.col(partition).isin(list(values)))
+    none = spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in columns if n != partition]))
+    for row in held.select(partition).distinct().collect():
+        none.write.mode("overwrite").parquet(f"{path}/{partition}={row[0]}")
+
+
 def read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
     """Read a partitioned table with its declared (name, type) columns.
 
     The declared schema keeps partition values as written: a commune code such as '04001' stays a string instead of
     being inferred as the number 4001.
     """
-    from pyspark.sql import types as T
-
     schema = T.StructType([T.StructField(n, t, True) for n, t in columns])
     return spark.read.schema(schema).parquet(path)
 

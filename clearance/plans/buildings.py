@@ -33,8 +33,11 @@ ZONING_CELL = 500.0
 
 
 def building_pieces(results: DataFrame, parcels: DataFrame, zoning: DataFrame, zoning_present: bool,
-                    cell: float = PARCEL_CELL) -> DataFrame:
-    """Positive-area pieces zone∩parcel with situation, before owner lookup (no surrogate key yet)."""
+                    cell: float = PARCEL_CELL, keep_failed: bool = False) -> DataFrame:
+    """Positive-area pieces zone∩parcel with situation, before owner lookup (no surrogate key yet).
+
+    A pair whose overlay fails has no piece; with ``keep_failed`` it stays, with a null geometry.
+    """
     r = results.where(F.col("geom").isNotNull()).select(
         F.col("id").alias("r_id"), "insee", F.col("comptecommunal").alias("obl_comptcom"),
         F.col("geom").alias("r_geom"),
@@ -53,7 +56,8 @@ def building_pieces(results: DataFrame, parcels: DataFrame, zoning: DataFrame, z
     pairs = spatial_join(r, p, cell=cell, left_geom="r_geom", right_geom="p_geom", predicate="bbox",
                          on=[("r_code", "p_code"), ("r_dept", "p_dept")])
     pieces = G.with_columns_once(pairs, {"geom": G.intersection_polygonal("r_geom", "p_geom")})
-    pieces = G.with_columns_once(pieces, {"surface_m2": G.area("geom")}).where(F.col("surface_m2") > 0)
+    pieces = G.with_columns_once(pieces, {"surface_m2": G.area("geom")})
+    pieces = pieces.where((F.col("surface_m2") > 0) | (F.lit(keep_failed) & F.col("geom").isNull()))
     return pieces.withColumn("situation", situation_expr("geom", "zoning_union", zoning_present)).select(
         "insee", "geom", "situation", "comptcom_prop", "nom_prop", "obl_comptcom", "surface_m2", "geo_parcelle"
     )
@@ -61,21 +65,22 @@ def building_pieces(results: DataFrame, parcels: DataFrame, zoning: DataFrame, z
 
 def building_obligations_from(results: DataFrame, parcels: DataFrame, zoning: DataFrame,
                               zoning_present: bool | None = None, owners: DataFrame | None = None,
-                              addresses: DataFrame | None = None) -> DataFrame:
+                              addresses: DataFrame | None = None, keep_failed: bool = False) -> DataFrame:
     """The building obligation table (standard columns). ``addresses`` (comptecommunal, obl_adresse) fills the
-    obliged party's postal address when given; otherwise it stays null."""
+    obliged party's postal address when given; otherwise it stays null. ``keep_failed``: see ``building_pieces``."""
     if zoning_present is None:
         zoning_present = has_geometry(zoning)
-    pieces = building_pieces(results, parcels, zoning, zoning_present)
+    pieces = building_pieces(results, parcels, zoning, zoning_present, keep_failed=keep_failed)
     if owners is None:
         owners = owner_lookup_from(parcels.select("comptecommunal", "geo_parcelle", "proprietaire"))
     names = owners.select(F.col("comptecommunal").alias("obl_comptcom"), F.col("proprietaire").alias("obl_nom"))
-    out = pieces.join(names, "obl_comptcom", "left")
     if addresses is not None:
         adr = addresses.select(F.col("comptecommunal").alias("obl_comptcom"), "obl_adresse")
-        out = out.join(adr, "obl_comptcom", "left")
+        obliged = names.join(adr, "obl_comptcom", "full")
     else:
-        out = out.withColumn("obl_adresse", F.lit(None).cast("string"))
+        obliged = names.withColumn("obl_adresse", F.lit(None).cast("string"))
+    # one join on the account, which adaptive execution can split where an account holds many zones
+    out = pieces.join(obliged, "obl_comptcom", "left")
     out = out.withColumn("obl_statut", rules.owner_status(F.col("obl_nom")))
     out = out.withColumn("adresse_prop", F.lit(None).cast("string"))
     out = out.withColumn("obl_id_adresse", F.lit(None).cast("string"))
