@@ -57,8 +57,13 @@ class ChunkEncoder:
                 out.append(b"".join([next(known) for _ in pieces]))
         return out
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(self.chunks.of(text.split()))
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Ids of several texts, whose new chunks are encoded together; only one text at a time is held in chunks."""
+        new: set[bytes] = set()
+        for text in texts:
+            new.update(text.split())
+        self.chunks.learn(new)
+        return (b"".join(map(self.chunks.__getitem__, text.split())) for text in texts)
 
 
 @lru_cache(maxsize=2)
@@ -96,8 +101,9 @@ def pack_by_powers(
         partition = TaskContext.get().partitionId() << POSITION_BITS
         for batch in small_batches(batches):
             row, start, length, ids, total, sequence = [], [], [], [], [], []
-            for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                data = encode(text or b"") + end
+            texts = [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
+            for i, data in enumerate(encode(texts)):
+                data += end
                 size, done = len(data) // 4, 0
                 for n in binary_lengths(size, longest):
                     bucket = n.bit_length()

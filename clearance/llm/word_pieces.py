@@ -25,23 +25,25 @@ def plain_pieces(chunk: str) -> list[str] | None:
 
 
 class Memory(dict):
-    """A dict that computes missing values by ``make``, for many keys at once, and is emptied at MEMORY entries.
-
-    ``make`` never gives None.
-    """
+    """A dict that computes missing values by ``make``, for many keys at once, and is emptied at MEMORY entries."""
 
     def __init__(self, make):
         super().__init__()
         self.make = make
 
+    def learn(self, keys: Collection) -> None:
+        """Hold the values of all keys, whatever else is forgotten for them."""
+        keys = set(keys)
+        missing = [k for k in keys if k not in self]
+        if len(self) + len(missing) > MEMORY:
+            self.clear()
+            missing = list(keys)
+        self.update(zip(missing, self.make(missing) if missing else [], strict=True))
+
     def of(self, keys: Collection) -> list:
         """The values of all keys."""
-        found = list(map(self.get, keys))
-        if None in found:
-            missing = list({k for k, value in zip(keys, found, strict=True) if value is None})
-            if len(self) + len(missing) > MEMORY:
-                self.clear()
-                missing = list(set(keys))
-            self.update(zip(missing, self.make(missing), strict=True))
-            found = list(map(self.get, keys))
-        return found
+        try:
+            return list(map(self.__getitem__, keys))
+        except KeyError:
+            self.learn(keys)
+            return list(map(self.__getitem__, keys))
