@@ -10,19 +10,22 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from clearance.llm.common import small_batches, texts_of
-from clearance.llm.word_pieces import Memory, plain_pieces
+from clearance.llm.word_pieces import Memory, is_plain, line_pieces
 
 #: A sequence id holds, from its highest bits: the bucket, the partition and the position there.
 PARTITION_BITS, POSITION_BITS = 24, 33
+#: Stands between the ids of two chunks. Ids are below 2 ** 24, so no bytes of theirs look like it.
+BORDER = b"\xff" * 4
 
 
 class ChunkEncoder:
@@ -36,26 +39,31 @@ class ChunkEncoder:
         tokens = self.library.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self.ends_word[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
+        # pieces come lower-cased and apart, so that only the merging is left to do
+        self.merger = Tokenizer.from_str(vocabulary)
+        self.merger.normalizer = normalizers.Sequence([])
+        split = [pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence(split)
         self.pieces = Memory(self._encode_pieces)
         self.chunks = Memory(self._encode_chunks)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        ids = np.array(self.library.encode(" ".join(pieces), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.merger.encode(" ".join(pieces), add_special_tokens=False).ids, "<u4")
         ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
         data, starts = ids.tobytes(), [0, *ends.tolist()]
         return [data[a:b] for a, b in zip(starts, starts[1:], strict=False)]
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        split = [plain_pieces(chunk.decode()) for chunk in chunks]
-        known = iter(self.pieces.of([p for pieces in split if pieces for p in pieces]))
-        out = []
-        for chunk, pieces in zip(chunks, split, strict=True):
-            if pieces is None:
-                ids = self.library.encode(chunk.decode(), add_special_tokens=False).ids
-                out.append(np.array(ids, "<u4").tobytes())
-            else:
-                out.append(b"".join([next(known) for _ in pieces]))
-        return out
+        words = b"\n".join(chunks).decode().split("\n")
+        plain = [is_plain(word) for word in words]
+        pieces = line_pieces("\n".join(compress(words, plain)))
+        self.pieces.learn(set(pieces) - {"\n"})
+        self.pieces["\n"] = BORDER
+        known = iter(b"".join(map(self.pieces.__getitem__, pieces)).split(BORDER))
+        return [next(known) if simple else self._encode_whole(word) for word, simple in zip(words, plain, strict=True)]
+
+    def _encode_whole(self, chunk: str) -> bytes:
+        return np.array(self.library.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of several texts, whose new chunks are encoded together; only one text at a time is held in chunks."""

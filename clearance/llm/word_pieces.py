@@ -12,16 +12,25 @@ import re
 from collections.abc import Collection
 
 PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿ]+|[0-9]|[^a-zà-öø-ÿ0-9]+")
+LINE_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿ]+|[0-9]|\n|[^a-zà-öø-ÿ0-9\n]+")
 PLAIN = re.compile(r"[!-^`-~À-ÖØ-Þà-öø-ÿ]+")
 #: Entries kept by one memory; it is emptied when full.
-MEMORY = 250_000
+MEMORY = 500_000
+
+
+def is_plain(chunk: str) -> bool:
+    """Whether the pattern can tell the pieces of a chunk without white space; else only the tokenizer library can."""
+    return PLAIN.fullmatch(chunk) is not None and "<|" not in chunk
 
 
 def plain_pieces(chunk: str) -> list[str] | None:
     """The pieces of a chunk without white space, or None if only the tokenizer library can tell."""
-    if "<|" in chunk or not PLAIN.fullmatch(chunk):
-        return None
-    return PIECE.findall(chunk.lower())
+    return PIECE.findall(chunk.lower()) if is_plain(chunk) else None
+
+
+def line_pieces(chunks: str) -> list[str]:
+    """The pieces of plain chunks that stand on lines of their own, with the line breaks between them."""
+    return LINE_PIECE.findall(chunks.lower())
 
 
 class Memory(dict):
