@@ -10,16 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearance.functions import geometry as G
 from clearance.operators.spatial import pieces_in_cells, spatial_join, with_bbox
 
-#: Metres around a line's box within which areas are kept whole, so that no cut runs along the line.
+#: Metres around a shape's box within which areas are kept whole, so that no cut runs along the shape.
 BOX_MARGIN_M = 1.0
 
 
+def part_around(area: str, box: Column) -> Column:
+    """The part of an area in and just around a bounding box; the whole area where the cut fails."""
+    m = BOX_MARGIN_M
+    return F.coalesce(G.clip_rect(area, box.xmin - m, box.ymin - m, box.xmax + m, box.ymax + m), F.col(area))
+
+
 def union_area(df: DataFrame, keys: Sequence[str], geom: str = "geom", cell: float = 1000.0,
                out: str = "area_m2") -> DataFrame:
     """Area of the union of ``geom`` per key, overlaps counted once.
@@ -45,9 +51,7 @@ def cut_by_union(lines: DataFrame, areas: DataFrame, keys: Sequence[str], line:
     the areas gives the points where it does.
     """
     pairs = spatial_join(lines, areas, cell=cell, left_geom=line, right_geom=area, on=on)
-    box, m = F.col("_box"), BOX_MARGIN_M
-    near = G.clip_rect(area, box.xmin - m, box.ymin - m, box.xmax + m, box.ymax + m)
-    pairs = with_bbox(pairs, line, "_box").select(*keys, line, F.coalesce(near, F.col(area)).alias("_near"))
+    pairs = with_bbox(pairs, line, "_box").select(*keys, line, part_around(area, F.col("_box")).alias("_near"))
     per_line = pairs.groupBy(*keys).agg(F.first(line).alias("_line"), F.collect_list("_near").alias("_areas"))
     return per_line.select(*keys, G.intersection("_line", G.union_all("_areas")).alias(out))
 

@@ -10,6 +10,10 @@ geometric test runs last, on the few candidates left.
 This is a hash join, so it shuffles like any other join and benefits from adaptive execution: skewed cells (a dense
 town centre) are split by the skew-join rule, and a side that turns out small is broadcast by Spark's own size check.
 The cell side is a parameter: about the typical extent of the larger features keeps the replication low.
+
+A shape of many cells, such as a commune or a zone, would be copied whole into each of them. Sides named as ``large``
+therefore enter the cells with their boxes and a digest of the shape alone; the shapes come back to the pairs whose
+boxes meet.
 """
 
 from __future__ import annotations
@@ -45,6 +49,13 @@ def explode_cells(df: DataFrame, bbox_col: str, cell: float, cx: str, cy: str, p
     ).withColumn(cy, F.explode(F.sequence(_cell_index(b.ymin - pad, cell), _cell_index(b.ymax + pad, cell))))
 
 
+def _without_shape(side: DataFrame, geom: str) -> tuple[DataFrame, DataFrame]:
+    """``side`` with a digest in place of its shapes, and the distinct shapes by digest."""
+    key = f"_sj_key_{geom}"
+    keyed = side.withColumn(key, F.unhex(F.md5(geom)))
+    return keyed.drop(geom), keyed.groupBy(key).agg(F.first(geom).alias(geom))
+
+
 def spatial_join(
     left: DataFrame,
     right: DataFrame,
@@ -55,13 +66,15 @@ def spatial_join(
     predicate: str = "intersects",
     on: Sequence[tuple[str, str]] = (),
     within_distance: float = 0.0,
+    large: Sequence[str] = (),
 ) -> DataFrame:
     """Pairs of rows whose geometries satisfy ``predicate`` (left ``predicate`` right).
 
     ``left`` and ``right`` must have disjoint column names. ``predicate`` is ``intersects`` (touching counts),
     ``within`` (left lies within right), ``contains`` (right lies within left) or ``bbox`` (bounding boxes within
     ``within_distance`` of each other; the caller applies its own exact test). ``on`` lists extra equality keys as
-    (left column, right column). Rows with null or empty geometry never pair.
+    (left column, right column). Rows with null or empty geometry never pair. ``large`` names the geometry columns whose
+    shapes cover many cells; they must give the same bytes when computed twice, as columns of a stored table do.
     """
     if predicate not in PREDICATES:
         raise ValueError(f"unknown predicate {predicate!r}")
@@ -69,6 +82,13 @@ def spatial_join(
     lb, rb = "_sj_lbb", "_sj_rbb"
     lt = with_bbox(left, left_geom, lb)
     rt = with_bbox(right, right_geom, rb)
+    shapes = []
+    if left_geom in large:
+        lt, found = _without_shape(lt, left_geom)
+        shapes.append(found)
+    if right_geom in large:
+        rt, found = _without_shape(rt, right_geom)
+        shapes.append(found)
     # only the left box is padded: a pair within distance d has boxes within d of each other
     lt = explode_cells(lt, lb, cell, "_sj_lcx", "_sj_lcy", pad)
     rt = explode_cells(rt, rb, cell, "_sj_rcx", "_sj_rcy")
@@ -81,6 +101,10 @@ def spatial_join(
     # reference cell: lower-left corner of the overlap of the (padded) boxes
     keep = keep & (F.col("_sj_lcx") == F.greatest(_cell_index(L.xmin - pad, cell), _cell_index(R.xmin, cell)))
     keep = keep & (F.col("_sj_lcy") == F.greatest(_cell_index(L.ymin - pad, cell), _cell_index(R.ymin, cell)))
+    if shapes:
+        j, keep = j.where(keep), F.lit(True)
+        for found in shapes:
+            j = j.join(found, found.columns[0]).drop(found.columns[0])
     if predicate == "within":
         keep = keep & (R.xmin <= L.xmin) & (L.xmax <= R.xmax) & (R.ymin <= L.ymin) & (L.ymax <= R.ymax)
         keep = keep & G.within(left_geom, right_geom)

@@ -19,7 +19,7 @@ def zone_forests(forests: DataFrame, zones: DataFrame, cell: float = FOREST_CELL
     """Forest rows touching at least one obligation zone (a spatial semi join: each forest row at most once)."""
     f = forests.where(F.col("geom").isNotNull()).withColumn("_fk", F.monotonically_increasing_id())
     z = zones.where(F.col("geom").isNotNull()).select(F.col("geom").alias("z_geom"))
-    hit = spatial_join(f.select("_fk", "geom"), z, cell=cell, left_geom="geom", right_geom="z_geom")
+    hit = spatial_join(f.select("_fk", "geom"), z, cell=cell, left_geom="geom", right_geom="z_geom", large=["z_geom"])
     return f.join(hit.select("_fk").distinct(), "_fk", "left_semi")
 
 
@@ -28,7 +28,7 @@ def commune_forest_pairs(forests: DataFrame, zones: DataFrame, communes: DataFra
     """(insee, forest key, forest geometry) for forest rows touching both the commune and some zone."""
     zf = zone_forests(forests, zones, cell).select("_fk", "id", F.col("geom").alias("f_geom"))
     c = communes.select(F.col("geo_commune").alias("insee"), F.col("geom").alias("c_geom"))
-    pairs = spatial_join(c, zf, cell=cell, left_geom="c_geom", right_geom="f_geom")
+    pairs = spatial_join(c, zf, cell=cell, left_geom="c_geom", right_geom="f_geom", large=["c_geom"])
     return pairs.select("insee", "_fk", "id", "f_geom")
 
 

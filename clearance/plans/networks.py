@@ -28,7 +28,8 @@ def tag_by_geometry(df: DataFrame, zones: DataFrame, predicate: str, out: str =
     """
     shapes = df.select(F.col(geom).alias("_g")).where(F.col("_g").isNotNull()).distinct()
     z = zones.where(F.col("geom").isNotNull()).select("fid", F.col("geom").alias("_zg"))
-    pairs = spatial_join(shapes, z, cell=cell, left_geom="_g", right_geom="_zg", predicate=predicate)
+    pairs = spatial_join(shapes, z, cell=cell, left_geom="_g", right_geom="_zg", predicate=predicate,
+                         large=["_zg"])
     aggs = [F.min("fid").alias(out)]
     if count_out:
         aggs.append(F.count(F.lit(1)).alias(count_out))
@@ -238,7 +239,7 @@ def communes_to_refresh_from(roads: DataFrame, communes: DataFrame, t=DEFAULT_SI
     changed = roads.where(F.col("date_modification") > _ts(t)).select("cleabs").distinct()
     versions = roads.join(changed, "cleabs", "left_semi").select("cleabs", F.col("geom").alias("r_geom"))
     c = communes.select(F.col("geo_commune").alias("insee"), F.col("geom").alias("c_geom"))
-    pairs = spatial_join(c, versions, cell=NETWORK_CELL, left_geom="c_geom", right_geom="r_geom")
+    pairs = spatial_join(c, versions, cell=NETWORK_CELL, left_geom="c_geom", right_geom="r_geom", large=["c_geom"])
     return pairs.groupBy("insee").agg(F.countDistinct("cleabs").alias("n_segments"))
 
 
@@ -256,7 +257,7 @@ def power_lines_within_zones(spark: SparkSession, root: str) -> DataFrame:
     lines = lines.where(F.col("id_zonage").isNotNull())
     lines = lines.select("id_ligne_elec", "id_gest", F.col("geom").alias("l_geom"))
     c = lay.geo_commune.select(F.col("geo_commune").alias("insee"), F.col("geom").alias("c_geom"))
-    pairs = spatial_join(c, lines, cell=NETWORK_CELL, left_geom="c_geom", right_geom="l_geom")
+    pairs = spatial_join(c, lines, cell=NETWORK_CELL, left_geom="c_geom", right_geom="l_geom", large=["c_geom"])
     return pairs.groupBy("insee", "id_gest").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum(G.length("l_geom")).alias("length_m")
     )
@@ -268,7 +269,7 @@ def length_in_zones_by_commune(lines: DataFrame, communes: DataFrame, zones: Dat
     ``line_id`` tells the lines apart; those without length there are left out.
     """
     c = communes.select(F.col("geo_commune").alias("insee"), F.col("geom").alias("c_geom"))
-    lc = spatial_join(c, lines, cell=NETWORK_CELL, left_geom="c_geom", right_geom="l_geom")
+    lc = spatial_join(c, lines, cell=NETWORK_CELL, left_geom="c_geom", right_geom="l_geom", large=["c_geom"])
     lc = G.with_columns_once(lc, {"lc_geom": G.intersection("l_geom", "c_geom")}).drop("l_geom", "c_geom")
     z = zones.select(F.col("geom").alias("z_geom"))
     cut = cut_by_union(lc, z, ["insee", "line_id", group], "lc_geom", "z_geom", NETWORK_CELL)

@@ -115,9 +115,10 @@ def building_obligations_outside_zones(spark: SparkSession, root: str, cell: flo
     b = _buildings(lay).select("id_obligation", "insee", "surface_m2", "geom")
     z = lay.old200m.where(F.col("geom").isNotNull()).select(F.col("geom").alias("z_geom"))
     pieces = spatial_join(b.select("id_obligation", "geom"), z, cell=cell, left_geom="geom", right_geom="z_geom",
-                          predicate="bbox").select("id_obligation", G.intersection("geom", "z_geom").alias("piece"))
+                          predicate="bbox", large=["z_geom"]).select("id_obligation", G.intersection("geom", "z_geom").alias("piece"))
     inside = union_area(pieces, ["id_obligation"], "piece", cell=cell * 2, out="_in")
-    touched = spatial_join(b.select("id_obligation", "geom"), z, cell=cell, left_geom="geom", right_geom="z_geom")
+    touched = spatial_join(b.select("id_obligation", "geom"), z, cell=cell, left_geom="geom", right_geom="z_geom",
+                           large=["z_geom"])
     touched = touched.select("id_obligation").distinct().withColumn("_touch", F.lit(True))
     j = b.join(inside, "id_obligation", "left").join(touched, "id_obligation", "left")
     outside = F.greatest(F.lit(0.0), F.col("surface_m2") - F.coalesce(F.col("_in"), F.lit(0.0)))

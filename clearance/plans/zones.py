@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clearance.functions import geometry as G
 from clearance.functions import rules
 from clearance.operators.components import connected_components
-from clearance.operators.dissolve import union_area
-from clearance.operators.spatial import spatial_join
+from clearance.operators.dissolve import part_around, union_area
+from clearance.operators.spatial import spatial_join, with_bbox
 from clearance.operators.topk import top_k_per_group
 from clearance.sources.layers import Layers, commune_code
 
@@ -32,7 +32,7 @@ def parcel_zone_exposure_from(parcels: DataFrame, zones: DataFrame, cell: float
     p = parcels.where(F.col("geom").isNotNull()).withColumn("_rk", row_key(PARCEL_COLUMNS))
     z = zones.where(F.col("geom").isNotNull()).select(F.col("geom").alias("z_geom"))
     pairs = spatial_join(p.select("_rk", "geo_parcelle", "comptecommunal", "codecommune", "geom"), z, cell=cell,
-                         left_geom="geom", right_geom="z_geom", predicate="bbox")
+                         left_geom="geom", right_geom="z_geom", predicate="bbox", large=["z_geom"])
     pieces = pairs.select(
         "_rk", "geo_parcelle", "comptecommunal", "codecommune", G.area("geom").alias("parcel_m2"),
         G.intersection("geom", "z_geom").alias("piece"),
@@ -55,7 +55,7 @@ def zone_owner_counts(spark: SparkSession, root: str, cell: float = 500.0) -> Da
     lay = Layers(spark, root)
     p = lay.parcelle_info.select("geo_parcelle", "comptecommunal", "geom")
     z = lay.old200m.select("fid", F.col("geom").alias("z_geom"))
-    pairs = spatial_join(p, z, cell=cell, left_geom="geom", right_geom="z_geom", predicate="bbox")
+    pairs = spatial_join(p, z, cell=cell, left_geom="geom", right_geom="z_geom", predicate="bbox", large=["z_geom"])
     pos = G.with_columns_once(pairs, {"_a": G.intersection_area("geom", "z_geom")})
     pos = pos.select("fid", "geo_parcelle", "comptecommunal", "_a").where(F.col("_a") > 0)
     per_parcel = pos.groupBy("fid", "geo_parcelle").agg(F.max("_a").alias("_a"))
@@ -86,10 +86,12 @@ def situation_expr(geom: str, zoning_union: str, zoning_present: bool) -> F.Colu
 
 
 def zoning_union_per_key(features: DataFrame, key: str, geom: str, zoning: DataFrame, cell: float) -> DataFrame:
-    """(key, zoning_union): union of the urban zones touching each feature; bounded by the feature's neighbourhood."""
+    """(key, zoning_union): union of the urban zones touching each feature, of which only the part around it is built."""
     z = zoning.where(F.col("geom").isNotNull()).select(F.col("geom").alias("zz_geom"))
-    pairs = spatial_join(features.select(key, geom), z, cell=cell, left_geom=geom, right_geom="zz_geom")
-    return pairs.groupBy(key).agg(G.union_all(F.collect_list("zz_geom")).alias("zoning_union"))
+    pairs = spatial_join(features.select(key, geom), z, cell=cell, left_geom=geom, right_geom="zz_geom",
+                         large=["zz_geom"])
+    near = with_bbox(pairs, geom, "_box").select(key, part_around("zz_geom", F.col("_box")).alias("_near"))
+    return near.groupBy(key).agg(G.union_all(F.collect_list("_near")).alias("zoning_union"))
 
 
 def parcel_urban_situation(spark: SparkSession, root: str, cell: float = 500.0) -> DataFrame:

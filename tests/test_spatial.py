@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clearance.functions import geometry as G
+from clearance.operators import spatial
 from clearance.operators.dissolve import dissolve, union_area
 from clearance.operators.spatial import spatial_join
 
@@ -44,6 +45,22 @@ def test_grid_join_equals_brute_force(spark, cell):
     assert got.count() == len(pairs)  # no pair twice
 
 
+@pytest.mark.parametrize("large", [["gb"], ["ga", "gb"]])
+def test_large_shapes_enter_the_cells_without_their_bytes(spark, monkeypatch, large):
+    listed, explode_cells = [], spatial.explode_cells
+    monkeypatch.setattr(spatial, "explode_cells", lambda df, *rest: listed.append(df.columns) or explode_cells(df, *rest))
+    rng = random.Random(23)
+    a, b = rects(rng, 120, size=(1, 30)), rects(rng, 40, size=(200, 600))
+    b += [(100 + i, *row[1:]) for i, row in enumerate(b[:5])]  # repeated shapes
+    left, right = to_df(spark, a, "a", "ga").select("a", "ga"), to_df(spark, b, "b", "gb").select("b", "gb")
+    got = spatial_join(left, right, cell=25.0, left_geom="ga", right_geom="gb", large=large)
+    rows = got.select("a", "b", G.area("gb").alias("m2")).collect()
+    assert sorted((r.a, r.b) for r in rows) == sorted(brute(a, b))
+    sizes = {i: (x1 - x0) * (y1 - y0) for i, x0, y0, x1, y1 in b}
+    assert all(r.m2 == sizes[r.b] for r in rows)
+    assert len(listed) == 2 and not any(set(large) & set(columns) for columns in listed)
+
+
 def test_within_and_distance_joins(spark):
     rng = random.Random(5)
     a, b = rects(rng, 60, size=(1, 40)), rects(rng, 40, size=(100, 400))
