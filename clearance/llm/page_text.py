@@ -4,13 +4,14 @@ A page is read as a row of text blocks, each with its path of block elements fro
 path, text length outside links and punctuation are averaged: running text has long, punctuated blocks, while menus
 and labels have neither. The two ratios are smoothed over neighbouring blocks of the same container, so that a
 heading or a short paragraph is carried by the text around it, then fused into one value, and paths above a share of
-the page's typical value are content.
+the page's typical value are content. List items, table cells and labels are short wherever they stand, so their own
+values say little: they are content when running text stands around them, in an element or article that holds both.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -37,6 +38,10 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 OPAQUE = frozenset("script style noscript template svg math title textarea iframe object canvas audio video select".split())
 ASIDE = frozenset("nav header footer aside form button menu dialog fieldset".split())
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+#: Elements that are parts of a text, not places on the page.
+TEXT_PARTS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption".split()
+)
 #: Class names, ids and roles of page furniture, alone or followed by a part name.
 FURNITURE = re.compile(
     r"(?:site|page|main|top|bottom|global|user|reader|cookie|social|related|left|right)?[-_]?"
@@ -53,11 +58,15 @@ THRESHOLD = 0.1
 
 @dataclass
 class Block:
-    """Text between two block tags: its path, the container it lies in, and what is outside links."""
+    """Text between two block tags: its path, the elements it lies in, and what is outside links.
+
+    ``around`` has the elements whose running text speaks for the block too, ``article`` the nearest article or 0.
+    """
 
     path: tuple[str, ...]
     container: int
-    in_article: bool
+    around: list[int]
+    article: int
     text: list[str] = field(default_factory=list)
     plain: int = 0
 
@@ -71,6 +80,22 @@ def _is_furniture(name: str, attributes: str) -> bool:
     return any(FURNITURE.fullmatch(word) for value in values for word in value.split())
 
 
+def _surroundings(stack: list[tuple[str, int, bool]]) -> tuple[list[int], int]:
+    """Numbers of the open elements from the innermost to the nearest article, and that article's number or 0.
+
+    Outside articles the page itself counts only for text that stands in it directly or in its lists and tables.
+    """
+    around, part_of_text = [], True
+    for name, number, _ in reversed(stack):
+        if name in ("html", "body"):
+            return around + [number] * part_of_text, 0
+        around.append(number)
+        if name in ("article", "main"):
+            return around, number
+        part_of_text = part_of_text and name in TEXT_PARTS
+    return around + [0] * part_of_text, 0
+
+
 def page_blocks(html: str) -> list[Block]:
     """The text blocks of a page outside furniture, in page order. Tags may be left open or cut off."""
     stack: list[tuple[str, int, bool]] = []  # element, its number, whether it lies in furniture
@@ -87,7 +112,7 @@ def page_blocks(html: str) -> list[Block]:
                 return
             path = tuple(name for name, _, _ in stack)
             parent = stack[-2][1] if len(stack) > 1 else 0
-            current = Block(path, parent, "article" in path or "main" in path)
+            current = Block(path, parent, *_surroundings(stack))
             blocks.append(current)
         current.text.append(text)
         if not links:
@@ -124,11 +149,23 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _text_holders(running: list[Block]) -> set[int]:
+    """Elements that hold running text: its articles, its own elements and those around its paragraphs.
+
+    Elements such as div are paragraphs only where several stand side by side.
+    """
+    paragraphs = Counter()
+    for b in running:
+        paragraphs[b.container] += 2 if b.path and b.path[-1] in TEXT_PARTS else 1
+    holders = {element for element, count in paragraphs.items() if count > 1}
+    return holders | {b.around[0] for b in running} | {b.article for b in running if b.article}
+
+
 def main_text(html: str) -> str:
     """The main text of a page: blocks in page order, joined by a space, with white space made single."""
     blocks = page_blocks(html)
-    if any(b.in_article for b in blocks):
-        blocks = [b for b in blocks if b.in_article]
+    if any(b.article for b in blocks):
+        blocks = [b for b in blocks if b.article]
     if not blocks:
         return ""
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
@@ -145,7 +182,9 @@ def main_text(html: str) -> str:
         values[b.path] = max(values[b.path], length * (1 + marks) if b.plain else 0)
     weight = sum(b.plain for b in blocks) or 1
     typical = sum(values[b.path] * b.plain for b in blocks) / weight
-    chosen = (b for b in blocks if values[b.path] > 0 and values[b.path] >= THRESHOLD * typical)
+    blocks = [b for b in blocks if values[b.path] > 0]
+    holders = _text_holders([b for b in blocks if b.plain and values[b.path] >= THRESHOLD * typical])
+    chosen = (b for b in blocks if values[b.path] >= THRESHOLD * typical or not holders.isdisjoint(b.around))
     return " ".join(filter(None, (" ".join(unescape("".join(b.text)).split()) for b in chosen)))
 
 

@@ -90,6 +90,20 @@ def test_page_text_leaves_out_furniture():
     assert page_text.main_text("") == "" and page_text.main_text("<p") == "" and page_text.main_text("Just text.") == "Just text."
 
 
+#: A made-up paragraph of running text.
+PARAGRAPH = "<p>" + "Stir the dough well, let it rest for an hour, and bake it until the crust is brown. " * 3 + "</p>"
+
+
+def test_page_text_keeps_lists_and_tables_of_the_text():
+    # made-up recipe; the table at the end is far from any paragraph
+    parts = """<h2>Needed</h2><ul><li>100 g flour</li><li>2 eggs</li><li>salt</li></ul>{}<div><table><tr><th>Size</th><th>Time</th>
+    <th>Heat</th><th>Rack</th></tr><tr><td>small</td><td>20</td><td>180</td><td>low</td></tr></table></div>
+    <dl><dt>Keeps</dt><dd>2 days</dd></dl>""".format(PARAGRAPH)
+    plain = " ".join(re.sub("<[^>]*>", " ", PARAGRAPH + parts).split())
+    for page in ("<article>{}</article>", "<main><div>{}</div></main>", "<div class='post'>{}</div>", "<article><div>{}</div></article>"):
+        assert page_text.main_text(f"<html><body>{page.format(PARAGRAPH + parts)}</body></html>") == plain
+
+
 def test_languages(spark, sf001, make_docs, odd_docs):
     rows = queries.document_languages(spark, sf001).join(
         spark.read.parquet(os.path.join(sf001, "documents.parquet")), "doc_id"
