@@ -164,8 +164,6 @@ def _text_holders(running: list[Block]) -> set[int]:
 def main_text(html: str) -> str:
     """The main text of a page: blocks in page order, joined by a space, with white space made single."""
     blocks = page_blocks(html)
-    if any(b.article for b in blocks):
-        blocks = [b for b in blocks if b.article]
     if not blocks:
         return ""
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])

@@ -104,6 +104,14 @@ def test_page_text_keeps_lists_and_tables_of_the_text():
         assert page_text.main_text(f"<html><body>{page.format(PARAGRAPH + parts)}</body></html>") == plain
 
 
+def test_page_text_outside_articles():
+    # made-up page whose text stands in a div, with teasers marked up as articles
+    teaser = "<article><h3><a href='/x'>Soup</a></h3><p>Hot and quick.</p></article>"
+    page = f"<html><body><main><div class='post'><h1>Bread</h1>{PARAGRAPH * 2}</div>{teaser * 3}</main></body></html>"
+    for html in (page, page.replace("main>", "div>")):
+        assert page_text.main_text(html) == " ".join(re.sub("<[^>]*>", " ", "Bread " + PARAGRAPH * 2).split())
+
+
 def test_languages(spark, sf001, make_docs, odd_docs):
     rows = queries.document_languages(spark, sf001).join(
         spark.read.parquet(os.path.join(sf001, "documents.parquet")), "doc_id"
