@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,6 +139,24 @@ def _possible(a: str, b: str) -> Column:
     return fits & (rest >= _needed(size_a, size_b))
 
 
+def _across_groups(rows: DataFrame) -> DataFrame:
+    """Possible pairs ``x, y`` of rows ``token, node, n, at, group`` that share a token but not a group.
+
+    The groups of a token are paired first, so a large group is never held against itself. Pairs of groups whose
+    sizes and places rule out every pair of rows are left out, and ``x`` comes from the group with fewer rows.
+    """
+    groups = rows.groupBy("token", "group").agg(
+        F.count("*").alias("rows"), F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("at")).alias("rest")
+    )
+    fits = (DENOMINATOR * F.col("g.most") >= NUMERATOR * F.col("h.least")) & (DENOMINATOR * F.col("h.most") >= NUMERATOR * F.col("g.least"))
+    fits &= F.least("g.rest", "h.rest") >= _needed(F.col("g.least"), F.col("h.least"))
+    fits &= F.struct("g.rows", "g.group") < F.struct("h.rows", "h.group")
+    sides = groups.alias("g").join(groups.alias("h"), (F.col("g.token") == F.col("h.token")) & fits)
+    sides = sides.select("g.token", "g.group", F.col("h.group").alias("other"))
+    x, y = rows.join(sides, ["token", "group"]).alias("x"), rows.alias("y")
+    return x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.other") == F.col("y.group")) & _possible("x", "y"))
+
+
 def _after_suffix_filter(pairs: DataFrame, spreads: DataFrame) -> DataFrame:
     """Pairs ``a, b`` whose sets differ by no more than allowed, judged by their counts in hash cells."""
     a = spreads.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("spread").alias("spread_a"))
@@ -205,9 +223,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # rows of prefix tokens that different texts share
     tokens = profiles.select("node", "n", F.posexplode("tokens").alias("at", "token"))
-    same = Window.partitionBy("token")
-    shared = tokens.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
-    shared = stored(shared.where("low != high").select("token", "node", "n", "at").distinct(), "shared-tokens")
+    several = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    shared = tokens.join(several.select("token"), "token", "left_semi").select("token", "node", "n", "at").distinct()
+    shared = stored(shared, "shared-tokens")
     # texts that share most of their prefix are the most central of their group
     nodes = shared.groupBy("node").agg(F.first("n").alias("n"), (F.count("*") / F.first("n")).alias("central"))
     spreads = profiles.where("spread is not null").join(nodes.select("node", "central"), "node")
@@ -227,8 +245,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs = rows.alias("x").join(hubs, "token").where((F.col("x.group") != F.col("y.group")) & _possible("x", "y"))
         else:
             rows = stored(rows.join(apart.select("token"), "token", "left_semi"), "open-tokens")
-            across = (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group"))
-            pairs = rows.alias("x").join(rows.alias("y"), (F.col("x.token") == F.col("y.token")) & across & _possible("x", "y"))
+            pairs = _across_groups(rows)
         pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
