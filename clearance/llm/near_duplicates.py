@@ -179,7 +179,7 @@ def _after_suffix_filter(pairs: DataFrame, spreads: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """Of the pairs ``a, b``, those whose full shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = stored(members.join(wanted, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "compared")
+    ids = stored(members.join(wanted, "node").groupBy("node").agg(F.min("id").alias("wanted")).select("wanted").distinct(), "compared")
     if ids.count() <= BROADCAST_TEXTS:
         ids = F.broadcast(ids)
 
@@ -190,8 +190,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFra
             held = pa.array([hashes.tobytes() for hashes, _ in found], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), held], ["node", "held"])
 
-    held = texts.join(ids, "id", "left_semi").mapInArrow(sets, "node long, held binary")
-    # a repeated id may bring in other texts; they match no pair
+    # a text that only rows without an id hold is found by its null
+    held = texts.join(ids, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").mapInArrow(sets, "node long, held binary")
+    # a repeated or null id may bring in other texts; they match no pair
     held = stored(held.groupBy("node").agg(F.first("held").alias("held")), "shingle-sets")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
