@@ -14,8 +14,13 @@ MOST_UNKNOWN = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; those without letters or mostly in no language go."""
+    """Documents in a known language; those without letters or mostly in no language go.
+
+    Where no document to learn from has a language, none is known, and all documents with letters stay.
+    """
     model = language_mixture.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_mixture.identify_languages(
         docs.select(F.struct("*").alias("row"), F.col("text").alias("text")), model, id_col="row"
     )

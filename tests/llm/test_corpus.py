@@ -142,6 +142,12 @@ def test_toxicity_without_labels(spark, odd_docs):
     assert len(scores) == odd_docs.count() and all(r.score < 0.5 for r in scores)
 
 
+def test_documents_stay_when_no_language_is_known(spark, make_docs):
+    docs = make_docs([(1, "Un chat gris.", None, "a"), (2, "日本語", None, "a"), (3, "12 !", None, "a"), (4, None, None, "a")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 def test_pipeline(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert packed.count() > 0 and packed.where("length & (length - 1) != 0").count() == 0
