@@ -48,13 +48,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     e = _undirected(edges).checkpoint()
     while True:
         e2 = _small_star(_large_star(e)).checkpoint()
-        # converged when every edge points from a node straight to a root (a node with no smaller neighbour)
-        children = e2.where(F.col("dst") < F.col("src"))
-        unsettled = children.select(F.col("dst").alias("n")).join(
-            children.select(F.col("src").alias("n")), "n", "left_semi"
+        # converged when the graph is a set of stars: every node has one smaller neighbour at most, and that one has
+        # none. A node between two roots still has to merge them.
+        children = e2.where(F.col("dst") < F.col("src")).groupBy("src").agg(
+            F.min("dst").alias("low"), F.max("dst").alias("high")
         )
+        chained = children.select(F.col("low").alias("n")).join(children.select(F.col("src").alias("n")), "n", "left_semi")
         e = e2
-        if unsettled.isEmpty():
+        if children.where("low != high").isEmpty() and chained.isEmpty():
             break
     root = e.groupBy("src").agg(F.min("dst").alias("_root"))
     res = nodes.select(F.col(node)).distinct().join(root, F.col(node) == F.col("src"), "left")

@@ -37,6 +37,13 @@ def test_components_match_union_find(spark):
     assert got == union_find(n, edges)
 
 
+@pytest.mark.parametrize("chain", [(0, 1, 4, 3, 5, 2), (0, 2, 3, 4, 1, 5), (0, 2, 3, 5, 4, 1)])
+def test_a_chain_between_two_roots_is_one_component(spark, chain):
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    nodes = spark.range(6).select(F.col("id").alias("node"))
+    assert {r.component for r in connected_components(nodes, edges).collect()} == {0}
+
+
 def test_latest_by_key_late_rows_and_repeats(spark):
     def t(d):
         return dt.datetime(2020, 1, d)
