@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearance.llm import (
-    exact_duplicates, language_mixture, line_frequency, minimax_shards, near_duplicates, page_text, poisson_mixing,
-    power_packing, token_counts, toxicity,
+    exact_duplicates, hard_negatives, language_mixture, line_frequency, minimax_shards, near_duplicates, page_text,
+    poisson_mixing, power_packing, token_counts, toxicity,
 )
 from clearance.llm.common import held_out
 
@@ -106,3 +106,13 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return line_frequency.quality_rules(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding and each of its positives.
+
+    Every seventh row counts under the next of ten labels, so that clusters and labels are not the same.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
