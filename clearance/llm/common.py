@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from clearance.session import scratch_path
 
 HELD_OUT_EVERY = 5
+#: Arrays that one task adds up.
+SUMMED_AT_ONCE = 16
 BATCH_SETTING, BATCH_DEFAULT, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "500"
 
 
@@ -46,16 +48,39 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterato
 
 
 def tree_sum(partials: DataFrame, size: int, dtype=np.int64) -> np.ndarray:
-    """Add up arrays of ``size`` numbers, one per row in a single binary column, on the executors in a tree.
+    """Add up arrays of ``size`` numbers, one per row in a single binary column, on the executors.
 
-    Every array has the same fixed size, so neither a task nor the driver ever holds more than a few of them.
+    Partitions are added up in groups until one array is left, so no task holds more than ``SUMMED_AT_ONCE`` arrays and
+    the driver receives one, whatever the number of partitions.
     """
 
-    def add(total, more):
-        return total + more
+    def added(rows: Iterator[np.ndarray]) -> np.ndarray:
+        total = np.zeros(size, dtype)
+        for row in rows:
+            total += row
+        return total
+
+    def grouped(part: int, rows: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        yield part // SUMMED_AT_ONCE, added(rows)
 
     arrays = partials.rdd.map(lambda row: np.frombuffer(row[0], dtype))
-    return arrays.treeAggregate(np.zeros(size, dtype), add, add)
+    parts = max(1, arrays.getNumPartitions())
+    while parts > 1:
+        parts = -(-parts // SUMMED_AT_ONCE)
+        arrays = arrays.mapPartitionsWithIndex(grouped).partitionBy(parts, lambda group: group).values()
+    return added(arrays.mapPartitions(lambda rows: [added(rows)]).collect())
+
+
+def best_places(scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places (line, column) of the ``k`` highest allowed scores of every line, ties by smaller id of the column."""
+    if scores.shape[1] > k:
+        held = np.where(allowed, scores, np.iinfo(np.int64).min)
+        allowed = allowed & (held >= np.partition(held, -k, axis=1)[:, -k, None])
+    line, column = np.nonzero(allowed)
+    order = np.lexsort((ids[column], -scores[line, column], line))
+    line, column = line[order], column[order]
+    place = np.arange(len(line)) - np.searchsorted(line, line)
+    return line[place < k], column[place < k]
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

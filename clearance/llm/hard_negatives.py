@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearance.llm.common import stored
+from clearance.llm.common import best_places, stored
 from clearance.operators.topk import top_k_per_group
 
 SCALE = 256
@@ -60,20 +60,6 @@ def packed_scores(anchors: np.ndarray, rows: np.ndarray, peak: int) -> np.ndarra
     return scores
 
 
-def _best(scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places (line, column) of the ``k`` highest allowed scores of every line, ties by smaller id."""
-    none = np.iinfo(np.int64).min
-    held = np.where(allowed, scores, none)
-    if held.shape[1] > k:
-        limit = np.partition(held, -k, axis=1)[:, -k, None]
-        allowed = allowed & (held >= limit)
-    line, column = np.nonzero(allowed)
-    order = np.lexsort((ids[column], -scores[line, column], line))
-    line, column = line[order], column[order]
-    place = np.arange(len(line)) - np.searchsorted(line, line)
-    return line[place < k], column[place < k]
-
-
 def _blocks(rows: DataFrame, size: int) -> DataFrame:
     """Rows ``id, label, parts, limits`` in blocks of at most ``size``; ``limits`` has the same length in all rows."""
 
@@ -155,7 +141,7 @@ def mine_hard_negatives(
     def same_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a_ids, a_labels, _, ids, labels, scores in _scored(batches):
             other = (a_labels[:, None] == labels) & (a_ids[:, None] != ids)
-            line, column = _best(scores, other, ids, positives)
+            line, column = best_places(scores, other, ids, positives)
             found = {"anchor_id": a_ids[line], "positive_id": ids[column], "positive_score": scores[line, column]}
             yield pa.RecordBatch.from_pydict(found)
 
@@ -176,7 +162,7 @@ def mine_hard_negatives(
             for place in range(positives):
                 limit = limits[:, place, None]
                 fits = apart & (lowest * limit <= 100 * scores) & (100 * scores <= highest * limit)
-                line, column = _best(scores, fits, ids, negatives)
+                line, column = best_places(scores, fits, ids, negatives)
                 found = {"anchor_id": a_ids[line], "place": np.full(len(line), place + 1, np.int32),
                          "negative_id": ids[column], "negative_score": scores[line, column]}
                 yield pa.RecordBatch.from_pydict(found)

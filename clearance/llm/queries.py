@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearance.llm import (
-    exact_duplicates, hard_negatives, language_mixture, line_frequency, minimax_shards, near_duplicates, page_text,
-    poisson_mixing, power_packing, token_counts, toxicity,
+    exact_duplicates, hard_negatives, language_mixture, lexical_search, line_frequency, minimax_shards,
+    near_duplicates, page_text, poisson_mixing, power_packing, token_counts, toxicity,
 )
 from clearance.llm.common import held_out
 
@@ -108,6 +108,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return line_frequency.quality_rules(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, as a search for copies of benchmark texts."""
+    return lexical_search.ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 50)
+
+
 def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Hard negatives for every fiftieth embedding and each of its positives.
 
