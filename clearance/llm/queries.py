@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clearance.llm import (
     exact_duplicates, hard_negatives, language_mixture, lexical_search, line_frequency, minimax_shards,
-    near_duplicates, page_text, poisson_mixing, power_packing, token_counts, toxicity,
+    near_duplicates, page_text, poisson_mixing, power_packing, repeated_passages, token_counts, toxicity,
 )
 from clearance.llm.common import held_out
 
@@ -108,6 +108,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return line_frequency.quality_rules(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats strings of 50 bytes of earlier documents, and a checksum of what remains."""
+    found = repeated_passages.drop_repeated_passages(_table(spark, folder, "documents"))
+    return found.select(_as_doc_id(), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, as a search for copies of benchmark texts."""
     return lexical_search.ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 50)
