@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ GRAMS = WINDOW - GRAM + 1
 #: Bytes hashed at a time, so that the numbers for them stay in the processor's cache.
 SLICE = 1 << 16
 #: Entries, passages and bytes of passages that a task gathers before it works on them.
-ENTRIES, PASSAGES, PASSAGE_BYTES = 2_000_000, 400_000, 8_000_000
+ENTRIES, PASSAGES, PASSAGE_BYTES = 2_000_000, 400_000, 4_000_000
 #: With more different passages under one representative, their strings are compared one by one by a join.
 CROWDED = 200_000
 BROADCAST_NUMBERS = 16_000_000
@@ -174,7 +175,11 @@ def _shared_representatives(texts: DataFrame) -> DataFrame:
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """Stretches with a shared representative; ``passage`` is null where a smaller id in the same batch has it, too."""
+    """Stretches with a shared representative.
+
+    Where a document of smaller id in the same batch has the same passage, it is settled: such stretches are put together
+    and have no ``passage``.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages, columns = [], []
@@ -186,8 +191,14 @@ def _passages(texts: DataFrame) -> DataFrame:
                 if owner <= least.get(passage, NO_ID):
                     least[passage] = owner
             repeated = ids > np.fromiter(map(least.__getitem__, passages), np.int64, len(passages))
-            held = pa.array(passages, pa.binary(), mask=repeated)
-            code = np.where(repeated, keys, code.astype(np.int64))
+            # a repeated row has the key of its copy, and starts again
+            apart = (keys[1:] != keys[:-1]) | (start[1:] <= start[:-1]) | (start[1:] > stop[:-1]) | ~repeated[:-1]
+            apart = np.append(True, apart) | ~repeated
+            first = np.flatnonzero(apart)
+            stop = stop[np.append(first[1:], len(apart)) - 1]
+            repeated, ids, keys, start = (x[first] for x in (repeated, ids, keys, start))
+            held = pa.array([None if gone else passages[i] for i, gone in zip(first.tolist(), repeated.tolist())], pa.binary())
+            code = np.where(repeated, keys, code[first].astype(np.int64))
             numbers = (pa.array(x.astype(t)) for x, t in ((ids, np.int64), (keys, np.int64), (start, np.int32), (stop, np.int32)))
             return pa.RecordBatch.from_arrays([pa.array(code), held, *numbers], _names(PASSAGE))
 
@@ -212,11 +223,9 @@ def _passages(texts: DataFrame) -> DataFrame:
 
 
 def _shortest(lengths: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Smallest of ``lengths`` between each ``first`` and ``last``, both included and ascending."""
-    if not len(first):
-        return np.empty(0, np.int64)
-    bounds = np.stack([first, last + 1], 1).ravel()[:-1]
-    return np.minimum.reduceat(lengths[: last[-1] + 1], bounds)[::2].astype(np.int64)
+    """Smallest of ``lengths`` between each ``first`` and ``last``, both included; ``lengths`` ends with a spare entry."""
+    bounds = np.append(np.stack([first, last + 1], 1).ravel(), len(lengths) - 1)
+    return np.minimum.reduceat(lengths, bounds)[:-1:2].astype(np.int64)
 
 
 def sorted_suffixes(passages: list[bytes], folder: str) -> tuple[np.ndarray, np.ndarray]:
@@ -232,38 +241,28 @@ def sorted_suffixes(passages: list[bytes], folder: str) -> tuple[np.ndarray, np.
     owner = np.repeat(np.arange(count), lengths)
     columns[np.repeat(np.cumsum(lengths), lengths) - 1 - np.arange(len(every)), owner] = every
 
-    def file(name: str, turn: int, size: int) -> np.memmap:
-        return np.memmap(os.path.join(folder, f"{name}-{turn % 2}"), np.uint8, "w+", shape=(size,))
+    def file(name: str, turn: int, size: int) -> np.ndarray:
+        return np.asarray(np.memmap(os.path.join(folder, f"{name}-{turn % 2}"), np.uint8, "w+", shape=(size,)))
 
     symbols, shared = file("symbols", 0, count), file("shared", 0, count + 1)
     symbols[:], shared[:] = columns[0], 0
     place = np.arange(count)
-    active = np.flatnonzero(symbols != NOTHING_BEFORE)
+    active = place[symbols != NOTHING_BEFORE]
     for turn in range(1, longest + 1):
-        leading = symbols[place[active]]
-        order = np.lexsort((place[active], leading))
-        active, leading = active[order], leading[order]
-        bounds = np.searchsorted(leading, np.arange(NOTHING_BEFORE + 1))
-        new, before, after = (np.empty(len(active), np.int64) for _ in range(3))
-        smaller = count  # the empty suffixes come first
-        occurring = np.bincount(symbols, minlength=NOTHING_BEFORE + 1)
-        for symbol in np.flatnonzero(occurring[:NOTHING_BEFORE]):
-            some = slice(bounds[symbol], bounds[symbol + 1])
-            if some.start < some.stop:
-                here = np.flatnonzero(symbols == symbol)
-                own = place[active[some]]
-                at = np.searchsorted(here, own)
-                new[some] = smaller + at
-                # the prefix shared with a neighbour of the same first symbol is one longer than what follows it shares
-                length = np.zeros(len(own), np.int64)
-                inner = at > 0
-                length[inner] = 1 + _shortest(shared, here[at[inner] - 1] + 1, own[inner])
-                before[some] = length
-                length = np.zeros(len(own), np.int64)
-                inner = at < len(here) - 1
-                length[inner] = 1 + _shortest(shared, own[inner] + 1, here[at[inner] + 1])
-                after[some] = length
-            smaller += occurring[symbol]
+        active = active[np.argsort(place[active])]
+        own = place[active]
+        order = np.argsort(symbols, kind="stable")
+        rank = np.empty(len(symbols), np.int32)
+        rank[order] = np.arange(len(symbols), dtype=np.int32)
+        at = rank[own].astype(np.int64)
+        # the prefix shared with a neighbour of the same first symbol is one longer than what follows it shares
+        before, after = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
+        previous, following = order[np.maximum(at - 1, 0)], order[np.minimum(at + 1, len(order) - 1)]
+        inner = (at > 0) & (symbols[previous] == symbols[own])
+        before[inner] = 1 + _shortest(shared, previous[inner] + 1, own[inner])
+        inner = (at < len(order) - 1) & (symbols[following] == symbols[own])
+        after[inner] = 1 + _shortest(shared, own[inner] + 1, following[inner])
+        new = at + count  # the empty suffixes come first
         size = len(symbols) + len(active)
         old = np.ones(size, bool)
         old[new] = False
@@ -284,10 +283,10 @@ def earliest_holders(passages: list[bytes], ids: np.ndarray) -> np.ndarray:
     longest = max(map(len, passages))
     with tempfile.TemporaryDirectory() as folder:
         symbols, shared = sorted_suffixes(passages, folder)
-        strings = np.cumsum(np.asarray(shared) < WINDOW)
+        strings = np.cumsum(shared < WINDOW)
         following = np.empty(len(symbols), np.int64)
         following[np.argsort(symbols, kind="stable")] = np.arange(len(symbols)) + len(passages)
-        ended = np.asarray(symbols) == NOTHING_BEFORE
+        ended = symbols == NOTHING_BEFORE
     place, active = np.arange(len(passages)), np.arange(len(passages))
     owners, offsets, found = [], [], []
     lengths = np.fromiter(map(len, passages), np.int64, len(passages))
@@ -317,9 +316,18 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = rows.column("passage").combine_chunks().dictionary_encode()
         which = held.indices.to_numpy()
         ids, keys, start = (rows.column(c).to_numpy() for c in ("id", "key", "start"))
-        least = np.full(len(held.dictionary), NO_ID)
+        least, codes = np.full(len(held.dictionary), NO_ID), np.empty(len(held.dictionary), np.int64)
         np.minimum.at(least, which, ids)
-        repeated = earliest_holders(held.dictionary.to_pylist(), least)[which] < ids[:, None]
+        codes[which] = rows.column("code").to_numpy()
+        # a passage that is alone under its representative shares strings with its own copies only
+        _, group, members = np.unique(codes, return_inverse=True, return_counts=True)
+        mixed = members[group] > 1
+        strings = pc.binary_length(held.dictionary).to_numpy() - WINDOW + 1
+        holders = np.where(np.arange(strings.max()) < strings[:, None], least[:, None], NO_ID)
+        if mixed.any():
+            found = earliest_holders(held.dictionary.filter(pa.array(mixed)).to_pylist(), least[mixed])
+            holders[mixed, : found.shape[1]] = found
+        repeated = holders[which] < ids[:, None]
         edge = np.zeros((len(ids), 1), bool)
         changed = np.diff(np.hstack([edge, repeated, edge]).astype(np.int8), axis=1)
         row, first = np.nonzero(changed == 1)
@@ -384,6 +392,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # rows repeated with one id and text have one key, and the same spans
     passages = stored(_passages(texts.drop("given").join(shared, "key")), "passages")
     many = passages.where("passage is not null").groupBy("code").count().where(F.col("count") > crowded).select("code")
+    # there is at most one for so many passages
+    many = F.broadcast(many)
     rest = passages.join(many, "code", "left_anti").select(*passages.columns)
     spans = rest.repartition("code").sortWithinPartitions("code").mapInArrow(_repeats, SPAN)
     spans = spans.unionByName(_repeats_one_by_one(passages.where("passage is not null").join(many, "code", "left_semi")))

@@ -68,6 +68,12 @@ def test_odd_texts(make_docs, odd_docs):
     assert _check(make_docs, rows) > 0
 
 
+def test_repeated_rows(make_docs):
+    texts = dict(_corpus(3, 40))
+    rows = list(texts.items()) + [(i + 1000, f"{i} {t} {i} {t}") for i, t in texts.items()] * 2
+    assert _check(make_docs, rows, 1) > 1000
+
+
 def test_no_documents(make_docs):
     assert drop_repeated_passages(make_docs([])).collect() == []
 
