@@ -29,13 +29,15 @@ from clearance.llm.common import small_batches, small_transfers, stored
 
 WINDOW, GRAM = 50, 24
 GRAMS = WINDOW - GRAM + 1
+CODE_BITS = 48
 #: Bytes hashed at a time, so that the numbers for them stay in the processor's cache.
 SLICE = 1 << 16
 #: Entries, passages and bytes of passages that a task gathers before it works on them.
 ENTRIES, PASSAGES, PASSAGE_BYTES = 2_000_000, 400_000, 4_000_000
 #: With more different passages under one representative, their strings are compared one by one by a join.
 CROWDED = 200_000
-BROADCAST_NUMBERS = 16_000_000
+#: Tables of more bytes are not broadcast.
+BROADCAST_BYTES = 64_000_000
 NO_ID = np.iinfo(np.int64).max
 NOTHING_BEFORE = 255  # no byte of UTF-8 text
 PASSAGE = "code long, passage binary, id long, key long, start int, stop int"
@@ -111,67 +113,95 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return batch.column("text").cast(pa.binary()).to_pylist()
 
 
-def _shared_representatives(texts: DataFrame) -> DataFrame:
-    """``key, code``: representatives that another document has as well, for every document that has them."""
+def _planes(numbers: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each number, all first bytes first: those that hardly vary then compress well."""
+    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def _from_planes(held: bytes, width: int) -> np.ndarray:
+    numbers = np.zeros((len(held) // width, 8), np.uint8)
+    numbers[:, :width] = np.frombuffer(held, np.uint8).reshape(width, -1).T
+    return numbers.ravel().view("<u8")
+
+
+def _shared_stretches(texts: DataFrame) -> DataFrame:
+    """``key, place``: where stretches begin whose representative another document has as well, in units of 8 bytes."""
     n_parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def entries(part: int, known: bool, keys: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
-        low, high = codes.astype(np.uint32), (codes >> np.uint64(32)).astype(np.uint16)
-        return pa.RecordBatch.from_pylist([{"part": part, "known": known, "keys": keys.tobytes(), "low": low.tobytes(), "high": high.tobytes()}])
+    def entries(part: int, known: bool, key: np.ndarray, place: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
+        # codes of one part share their highest bits
+        held = {"keys": key.tobytes(), "places": _planes(place, 4), "codes": b"" if known else _planes(code, 5)}
+        return pa.RecordBatch.from_pylist([{"part": part, "known": known} | held])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, codes, size, turn = [], [], 0, TaskContext.get().partitionId()
+        found, size, turn = [], 0, TaskContext.get().partitionId()
 
         def dealt() -> Iterator[pa.RecordBatch]:
-            code, key = np.concatenate(codes), np.concatenate(keys)
-            order = np.argsort(code, kind="stable")
-            code, key = code[order], key[order]
+            columns = [np.concatenate(x) for x in zip(*found)]
+            order = np.argsort(columns[2], kind="stable")
+            key, place, code = (x[order] for x in columns)
             new = np.append(True, code[1:] != code[:-1])
-            once = new | np.append(True, key[1:] != key[:-1])
-            code, key, new = code[once], key[once], new[once]
             # what several documents of the batch share is settled; one of them stands for all in the meeting
-            shared = ~(new & np.append(new[1:], True))
-            yield entries(turn % n_parts, True, key[shared], code[shared])
-            code, key = code[new], key[new]
-            part = (code % np.uint64(n_parts)).astype(np.int64)
-            order = np.lexsort((key, part))
+            group = np.cumsum(new) - 1
+            several = np.bincount(group, np.append(False, (key[1:] != key[:-1]) & ~new[1:])) > 0
+            shared = several[group]
+            yield entries(turn % n_parts, True, key[shared], place[shared], code)
+            # a document that has it alone is asked for all its places
+            sent = new | ~shared
+            key, place, code = key[sent], place[sent], code[sent]
+            part = ((code >> np.uint64(CODE_BITS - 32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
+            order = np.lexsort((place, key, part))
             bounds = np.searchsorted(part[order], np.arange(n_parts + 1))
             for p in np.flatnonzero(np.diff(bounds)):
                 chosen = order[bounds[p] : bounds[p + 1]]
-                yield entries(int(p), False, key[chosen], code[chosen])
+                yield entries(int(p), False, key[chosen], place[chosen], code[chosen])
 
         for batch in small_batches(batches):
-            of_batch = batch.column("key").to_numpy()
-            for doc, _, _, code in stretches(_texts(batch)):
-                keys.append(of_batch[doc])
-                codes.append(code)
+            keys = batch.column("key").to_numpy()
+            for doc, start, _, code in stretches(_texts(batch)):
+                found.append((keys[doc], start >> 3, code))
                 size += len(code)
             if size >= ENTRIES:
                 yield from dealt()
-                keys, codes, size, turn = [], [], 0, turn + 1
+                found, size, turn = [], 0, turn + 1
         if size:
             yield from dealt()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, codes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        found = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.uint64))]
         for batch in batches:
             for row in batch.to_pylist():
-                key = np.frombuffer(row["keys"], np.int64)
-                code = np.frombuffer(row["high"], np.uint16).astype(np.uint64) << np.uint64(32) | np.frombuffer(row["low"], np.uint32)
+                key, place = np.frombuffer(row["keys"], np.int64), _from_planes(row["places"], 4).astype(np.int32)
                 if row["known"]:
-                    yield pa.RecordBatch.from_pydict({"key": key, "code": code.astype(np.int64)})
+                    yield pa.RecordBatch.from_pydict({"key": key, "place": place})
                 else:
-                    keys.append(key)
-                    codes.append(code)
-        code, key = np.concatenate(codes), np.concatenate(keys)
-        order = np.argsort(code)
-        code, key = code[order], key[order]
-        same = code[1:] == code[:-1]
-        shared = np.append(same, False) | np.append(False, same) if len(code) else same
-        yield pa.RecordBatch.from_pydict({"key": key[shared], "code": code[shared].astype(np.int64)})
+                    found.append((key, place, _from_planes(row["codes"], 5)))
+        key, place, code = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((key, code))
+        key, place, code = key[order], place[order], code[order]
+        if len(code):
+            group = np.cumsum(np.append(True, code[1:] != code[:-1])) - 1
+            several = np.bincount(group, np.append(False, (key[1:] != key[:-1]) & (code[1:] == code[:-1]))) > 0
+            yield pa.RecordBatch.from_pydict({"key": key[several[group]], "place": place[several[group]]})
+
+    dealt = texts.select("key", "text").mapInArrow(collect, "part long, known boolean, keys binary, places binary, codes binary")
+    return dealt.repartitionById(n_parts, F.col("part").cast("int")).mapInArrow(meet, "key long, place int")
+
+
+def _marked(places: DataFrame) -> DataFrame:
+    """``key, packed``: per document, one bit for each place."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = []
+            for places in batch.column("places"):
+                places = places.values.to_numpy()
+                bits = np.zeros(places.max() + 1, bool)
+                bits[places] = True
+                packed.append(np.packbits(bits).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary())], ["key", "packed"])
 
-    dealt = texts.select("key", "text").mapInArrow(collect, "part long, known boolean, keys binary, low binary, high binary")
-    return dealt.repartitionById(n_parts, F.col("part").cast("int")).mapInArrow(meet, "key long, code long")
+    return places.groupBy("key").agg(F.collect_list("place").alias("places")).mapInArrow(pack, "key long, packed binary")
 
 
 def _passages(texts: DataFrame) -> DataFrame:
@@ -204,11 +234,14 @@ def _passages(texts: DataFrame) -> DataFrame:
 
         for batch in small_batches(batches):
             found = _texts(batch)
-            shared = np.unique(batch.column("codes").flatten().to_numpy()).astype(np.uint64)
+            marks = batch.column("packed").to_pylist()
+            bits = np.unpackbits(np.frombuffer(b"".join(marks), np.uint8)).astype(bool)
+            length = np.array([8 * len(m) for m in marks])
+            first = np.cumsum(length) - length
             ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
             for doc, start, stop, code in stretches(found):
-                at = np.searchsorted(shared, code)
-                kept = shared[np.minimum(at, len(shared) - 1)] == code
+                place = start >> 3
+                kept = bits[first[doc] + np.minimum(place, length[doc] - 1)] & (place < length[doc])
                 doc, start, stop, code = doc[kept], start[kept], stop[kept], code[kept]
                 stop = stop + WINDOW - 1
                 passages += [found[d][a:b] for d, a, b in zip(doc.tolist(), start.tolist(), stop.tolist())]
@@ -367,10 +400,28 @@ def _repeats_one_by_one(passages: DataFrame) -> DataFrame:
     return repeated.select("id", "key", "start", (F.col("start") + WINDOW).alias("stop"))
 
 
-def _small(table: DataFrame, numbers: str) -> DataFrame:
-    """A stored table, marked for broadcast if its lists hold few enough numbers in all."""
-    total = table.agg(F.sum(F.size(numbers))).first()[0] or 0
-    return F.broadcast(table) if total <= BROADCAST_NUMBERS else table
+def _merged(spans: DataFrame) -> DataFrame:
+    """``id, key, packed``: the spans of every document without overlaps, as starts and ends in turn."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = []
+            for spans in batch.column("spans"):
+                spans = np.sort(spans.values.to_numpy())
+                start, stop = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
+                apart = np.append(True, start[1:] > stop[:-1])
+                packed.append(np.stack([start[apart], stop[np.append(apart[1:], True)]], 1).astype(np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), pa.array(packed, pa.binary())], ["id", "key", "packed"])
+
+    # a span as one number, so that they sort by their start
+    number = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
+    return spans.groupBy("id", "key").agg(F.collect_list(number).alias("spans")).mapInArrow(merge, "id long, key long, packed binary")
+
+
+def _small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it is small enough."""
+    size = table.agg(F.sum(F.length("packed") + 64)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowded: int = CROWDED) -> DataFrame:
@@ -384,12 +435,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     small_transfers(docs.sparkSession)
     number, text = F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit(""))
+    # rows repeated with one id and text have one key, and the same spans
     texts = docs.select(
         number.alias("given"), F.coalesce(number, F.lit(NO_ID)).alias("id"), F.xxhash64(number, text).alias("key"), text.alias("text")
     )
-    shared = _shared_representatives(texts).groupBy("key").agg(F.collect_set("code").alias("codes"))
-    shared = _small(stored(shared, "shared-representatives"), "codes")
-    # rows repeated with one id and text have one key, and the same spans
+    shared = _small(stored(_marked(_shared_stretches(texts)), "shared-stretches"))
     passages = stored(_passages(texts.drop("given").join(shared, "key")), "passages")
     many = passages.where("passage is not null").groupBy("code").count().where(F.col("count") > crowded).select("code")
     # there is at most one for so many passages
@@ -397,26 +447,21 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rest = passages.join(many, "code", "left_anti").select(*passages.columns)
     spans = rest.repartition("code").sortWithinPartitions("code").mapInArrow(_repeats, SPAN)
     spans = spans.unionByName(_repeats_one_by_one(passages.where("passage is not null").join(many, "code", "left_semi")))
-    # a span as one number, so that they sort by their start
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
-    spans = _small(stored(spans.groupBy("id", "key").agg(F.collect_set(packed).alias("spans")), "repeated-spans"), "spans")
+    spans = _small(stored(_merged(spans), "repeated-spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             kept, removed, counts, found = [], [], [], _texts(batch)
-            for text, spans in zip(found, batch.column("spans"), strict=True):
+            for text, packed in zip(found, batch.column("packed").to_pylist(), strict=True):
                 parts, end, n = [], 0, 0
-                packed = np.sort(spans.values.to_numpy()) if spans.is_valid else np.empty(0, np.int64)
-                start, stop = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
-                apart = np.append(True, start[1:] > stop[:-1]) if len(start) else start == 0
-                last = np.append(apart[1:], True) if len(start) else apart
-                for a, b in zip(start[apart].tolist(), stop[last].tolist(), strict=True):
-                    parts.append(text[end:a])
-                    end, n = b, n + b - a
+                spans = np.frombuffer(packed or b"", np.int32).reshape(-1, 2)
+                for start, stop in spans.tolist():
+                    parts.append(text[end:start])
+                    end, n = stop, n + stop - start
                 kept.append(b"".join([*parts, text[end:]]))
                 removed.append(n)
-                counts.append(int(apart.sum()))
+                counts.append(len(spans))
             numbers = (pa.array(x, pa.int64()) for x in (map(len, found), removed, counts))
             yield pa.RecordBatch.from_arrays([batch.column("given"), *numbers, pa.array(kept, pa.binary())], _names(REMAINDER))
 
-    return texts.join(spans, ["id", "key"], "left").select("given", "text", "spans").mapInArrow(remove, REMAINDER)
+    return texts.join(spans, ["id", "key"], "left").select("given", "text", "packed").mapInArrow(remove, REMAINDER)
