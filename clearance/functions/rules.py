@@ -100,6 +100,12 @@ MANAGER_STATUS = [
     (["Priv", "ESCOTA"], "privé"),
     (["NR"], None),
 ]
+MANAGER_STATUS_DEFAULT = "commune"
+
+
+def default_manager_rules() -> list[tuple[int, str, str | None]]:
+    """The built-in manager names as a flat (priority, pattern, label) table."""
+    return [(1, name, label) for names, label in MANAGER_STATUS for name in names]
 
 
 def road_manager_status(name: Column) -> Column:
@@ -108,7 +114,7 @@ def road_manager_status(name: Column) -> Column:
         cond = name.isin(names)
         value = F.lit(label).cast("string")
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(F.lit("commune"))
+    return expr.otherwise(F.lit(MANAGER_STATUS_DEFAULT))
 
 
 # Clearing depth (m) along a road by administrative class; every other class, and none, gets 5 m.

@@ -2,38 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clearance.operators.keys import with_serial
+from clearance.session import scratch_path
+
 
-def write_partitioned(df: DataFrame, path: str, partition: str = "insee") -> None:
+def write_partitioned(df: DataFrame, path: str, partition: str = "insee", serial: str | None = None) -> None:
     """Write ``df`` partitioned by ``partition``, replacing only the partitions present in ``df``.
 
     Dynamic partition overwrite: communes absent from ``df`` keep their files, so one commune can be recomputed
     without touching the others. Rows are shuffled with a ``rebalance`` hint on ``partition``: a commune's rows stay
     together where they fit one task (few files per commune), while adaptive execution splits a commune holding a
     large share of the rows over several tasks instead of one writer.
+
+    ``serial`` names a BIGINT key that the rows get in the very stage that writes them, above all keys the table holds:
+    a task that runs again writes its rows and their keys anew, and no other task has seen the old ones.
     """
-    (
-        df.hint("rebalance", partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    rows = df.hint("rebalance", partition)
+    if serial:
+        rows = with_serial(rows.drop(serial), serial, _next_serial(df.sparkSession, path, serial))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
+def _next_serial(spark: SparkSession, path: str, serial: str) -> int:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    highest = spark.read.schema(f"{serial} long").parquet(path).agg(F.max(serial)).first()[0]
+    return 0 if highest is None else highest + 1
 
 
-def empty_partitions(spark: SparkSession, path: str, values: Sequence[str], columns, partition: str = "insee") -> None:
-    """Replace the partitions ``values`` of the table at ``path`` by empty ones, where they hold rows.
+def empty_partitions(spark: SparkSession, path: str, values: DataFrame, columns, partition: str = "insee") -> None:
+    """Replace the partitions named in ``values`` by empty ones, where the table at ``path`` holds rows of them.
 
     For partitions computed anew that came out without rows, which ``write_partitioned`` cannot replace.
     """
-    held = read_partitioned(spark, path, columns).where(F.col(partition).isin(list(values)))
+    stale = read_partitioned(spark, path, columns).select(partition).distinct().join(values, partition, "left_semi")
     none = spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in columns if n != partition]))
-    for row in held.select(partition).distinct().collect():
+    for row in stale.collect():
         none.write.mode("overwrite").parquet(f"{path}/{partition}={row[0]}")
 
 
@@ -47,6 +56,17 @@ def read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def stored_rows(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the session's checkpoint folder and return the written table.
+
+    For rows that several branches read, and for rows that are numbered: a lost task of theirs is read again, not
+    computed again, so nothing about them changes.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a whole table as the next snapshot under ``path`` (see ``write_next_version``); nothing is replaced."""
     write_next_version(df, path)
@@ -105,14 +125,22 @@ def write_next_version(df: DataFrame, root: str) -> int:
     return n
 
 
-def publish_partitioned(df: DataFrame, path: str, columns, partition: str = "insee") -> DataFrame:
-    """Write ``df`` partitioned by ``partition`` (only its own partitions replaced) and return the table read back.
+def publish_partitioned(df: DataFrame, path: str, columns, computed: DataFrame, serial: str = "id_obligation",
+                        partition: str = "insee") -> DataFrame:
+    """Write ``df`` partitioned by ``partition`` and return the table read back, with its (name, type) ``columns``.
 
-    The returned rows are those stored at ``path`` after the write, with the declared (name, type) ``columns`` in
-    order; surrogate keys assigned while writing are the ones later readers see.
+    The partitions named in ``computed`` are replaced, also by nothing; all others keep their rows and keys. Rows get
+    their ``serial`` while they are written, so the keys returned are those later readers see.
     """
-    write_partitioned(df, path, partition)
-    return read_partitioned(df.sparkSession, path, columns).select(*[n for n, _ in columns])
+    spark = df.sparkSession
+    before = _next_serial(spark, path, serial)
+    write_partitioned(df, path, partition, serial)
+    table = read_partitioned(spark, path, columns).select(*[n for n, _ in columns])
+    if before:
+        fresh = table.where(F.col(serial) >= before).select(partition).distinct()
+        empty_partitions(spark, path, computed.select(partition).join(fresh, partition, "left_anti"), columns, partition)
+        table = read_partitioned(spark, path, columns).select(*[n for n, _ in columns])
+    return table
 
 
 def publish_table(df: DataFrame, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from clearance.operators.keys import with_serial
 from clearance.operators.spatial import spatial_join
 from clearance.plans.owners import owner_lookup_from
 from clearance.plans.zones import has_geometry, situation_expr, zoning_union_per_key
-from clearance.sources.layers import Layers
+from clearance.sources.layers import Layers, commune_codes
 
 BUILDING_COLUMNS = [
     ("id_obligation", T.LongType()), ("insee", T.StringType()), ("geom", T.BinaryType()),
@@ -99,7 +99,7 @@ def building_obligations(spark: SparkSession, root: str, out_root: str | None =
     lay = Layers(spark, root)
     out = building_obligations_from(lay.result_final, lay.parcelle_info, lay.zonage_global)
     out_root = (out_root or scratch_path(spark, "building-obligations")).rstrip("/")
-    return publish_partitioned(out, f"{out_root}/building_obligations", BUILDING_COLUMNS)
+    return publish_partitioned(out, f"{out_root}/building_obligations", BUILDING_COLUMNS, commune_codes(lay.geo_commune))
 
 
 def read_building_table(spark: SparkSession, out_root: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearance.functions import geometry as G
@@ -23,18 +24,18 @@ def tag_by_geometry(df: DataFrame, zones: DataFrame, predicate: str, out: str =
                     count_out: str | None = None, geom: str = "geom", cell: float = NETWORK_CELL) -> DataFrame:
     """``df`` with the smallest ``fid`` of the zones matching each row's geometry (and optionally their count).
 
-    The tag depends on the geometry alone, so it is computed once per distinct geometry and joined back on it;
-    repeated deliveries of a segment cost nothing extra. Null geometry gets a null tag (count 0).
+    The tag depends on the geometry alone, so it is computed once per distinct geometry; repeated deliveries of a
+    segment cost nothing extra. Shapes are told apart and matched by a digest. Null geometry gets a null tag (count 0).
     """
-    shapes = df.select(F.col(geom).alias("_g")).where(F.col("_g").isNotNull()).distinct()
+    keyed = df.withColumn("_digest", F.unhex(F.md5(geom)))
+    shapes = keyed.where(F.col(geom).isNotNull()).groupBy("_digest").agg(F.first(geom).alias("_g"))
     z = zones.where(F.col("geom").isNotNull()).select("fid", F.col("geom").alias("_zg"))
     pairs = spatial_join(shapes, z, cell=cell, left_geom="_g", right_geom="_zg", predicate=predicate,
                          large=["_zg"])
     aggs = [F.min("fid").alias(out)]
     if count_out:
         aggs.append(F.count(F.lit(1)).alias(count_out))
-    tags = pairs.groupBy("_g").agg(*aggs)
-    res = df.join(tags, F.col(geom) == F.col("_g"), "left").drop("_g")
+    res = keyed.join(pairs.groupBy("_digest").agg(*aggs), "_digest", "left").drop("_digest")
     if count_out:
         res = res.withColumn(count_out, F.coalesce(F.col(count_out), F.lit(0)).cast("long"))
     return res
@@ -52,10 +53,10 @@ def power_lines_from(ore: DataFrame, high: DataFrame, zones: DataFrame) -> DataF
         F.col("etat_de_l_objet").alias("fonctionnement"), F.lit(rules.TRANSMISSION_MANAGER).alias("id_gest"),
         rules.transmission_depth(F.col("voltage")).alias("deb_m"), "geom",
     )
-    lines = dist.unionByName(trans).withColumn("geom", G.force_2d("geom"))
+    # numbered on the scan, where the order of rows is fixed: later steps group by these ids
+    lines = with_serial(dist.unionByName(trans), "id_ligne_elec").withColumn("geom", G.force_2d("geom"))
     lines = lines.withColumn("source", F.when(F.col("voltage_kv").isNull(), F.lit("ore")).otherwise(F.lit("bd_topo")))
     lines = tag_by_geometry(lines, zones, "within")
-    lines = with_serial(lines, "id_ligne_elec")
     return lines.select(
         "id_ligne_elec", "id_source", "voltage_kv", "fonctionnement", "source",
         F.col("deb_m").cast("int").alias("deb_m"), F.col("geom").alias("geom", metadata={"srid": SRID}),
@@ -77,14 +78,13 @@ def power_lines_unified(spark: SparkSession, root: str, out_root: str | None = N
 
 def railways_from(rails: DataFrame, zones: DataFrame) -> DataFrame:
     """Railway network table: gauge width, tracks, manager, clearing depth and zone tag, one row per delivered row."""
-    r = rails.select(
-        F.col("cleabs").alias("id_bdtopo"), rules.rail_width(F.col("largeur")).alias("larg_m"),
+    r = with_serial(rails, "id_vf").select(
+        "id_vf", F.col("cleabs").alias("id_bdtopo"), rules.rail_width(F.col("largeur")).alias("larg_m"),
         F.col("nombre_de_voies").cast("int").alias("nb_voies"), rules.rail_manager(F.col("largeur")).alias("id_gest"),
         "geom",
     )
     r = r.withColumn("deb_m", (F.col("larg_m") * F.col("nb_voies") + F.lit(rules.RAIL_EXTRA_DEPTH)).cast("int"))
     r = tag_by_geometry(r, zones, "intersects")
-    r = with_serial(r, "id_vf")
     return r.select(
         "id_vf", "id_bdtopo", "larg_m", "nb_voies", "deb_m", F.lit(None).cast("string").alias("source"), "geom",
         "id_gest", F.col("id_zonage").cast("long").alias("id_zonage"),
@@ -112,10 +112,12 @@ def road_clearing_depths(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def road_managers_from(roads: DataFrame) -> DataFrame:
+def road_managers_from(roads: DataFrame, status: Column | None = None) -> DataFrame:
+    """Distinct manager names with an id and a label, by default that of the built-in list; ``status`` may refer to
+    the name as ``nom_gest``."""
     names = roads.select(F.col("cpx_gestionnaire").alias("nom_gest")).distinct()
-    out = names.select("nom_gest", rules.road_manager_status(F.col("nom_gest")).alias("statut"),
-                       F.lit(None).cast("string").alias("adresse"))
+    label = rules.road_manager_status(F.col("nom_gest")) if status is None else status
+    out = names.select("nom_gest", label.alias("statut"), F.lit(None).cast("string").alias("adresse"))
     return with_serial(out, "id_gest").select("id_gest", "nom_gest", "statut", "adresse")
 
 
@@ -130,15 +132,37 @@ def road_managers(spark: SparkSession, root: str, out_root: str | None = None) -
     return publish_table(road_managers_from(Layers(spark, root).troncon_de_route), f"{out_root}/gestionnaire")
 
 
+def road_managers_custom_rules(
+    spark: SparkSession, root: str, rule_table: Sequence[tuple[int, str, str | None]] | None = None,
+    default: str | None = rules.MANAGER_STATUS_DEFAULT, out_root: str | None = None,
+) -> DataFrame:
+    """The road managers labelled by a rule table of (priority, pattern, label); the built-in list when none is given.
+
+    '%' in a pattern stands for any text. Of several matching rules the one of smallest priority decides, ties go to
+    the earlier one. A label may be null; names that match nothing, and the missing name, get ``default``. The table is
+    written and returned as by ``road_managers``.
+    """
+    from clearance.operators.writes import publish_table
+    from clearance.session import scratch_path
+
+    table = rules.default_manager_rules() if rule_table is None else list(rule_table)
+    label = rules.classify(F.col("nom_gest"), table, default).cast("string")
+    out_root = (out_root or scratch_path(spark, "road-managers")).rstrip("/")
+    return publish_table(road_managers_from(Layers(spark, root).troncon_de_route, label), f"{out_root}/gestionnaire")
+
+
 def road_network_from(roads: DataFrame, managers: DataFrame, zones: DataFrame) -> DataFrame:
-    """Road network table: road rules, manager id by exact name ('prive' when missing), zone tag."""
-    r = road_rules(roads)
+    """Network table of open roads: road rules, manager id by exact name ('prive' when missing), zone tag.
+
+    A road is open when its access is free, or limited to toll payers (as the model spells it) and it lies in a zone.
+    """
+    r = road_rules(with_serial(roads, "id_troncon"))
     ids = managers.select(F.col("nom_gest").alias("cpx_gestionnaire"), F.col("id_gest").cast("string").alias("id_gest"))
     # a road without a manager matches none, not even one that is named 'prive'
     r = r.join(ids, "cpx_gestionnaire", "left")
     r = r.withColumn("cpx_gestionnaire", F.coalesce(F.col("cpx_gestionnaire"), F.lit("prive")))
     r = tag_by_geometry(r, zones, "intersects")
-    r = with_serial(r, "id_troncon")
+    r = r.where(rules.road_open_as_written(F.col("acces_vehicule_leger"), F.col("id_zonage").isNotNull()))
     return r.select(
         "id_troncon", "cleabs", "nature", "importance", "acces_vehicule_leger",
         F.col("cpx_toponyme_route_nommee").alias("nom_voie"), "cpx_numero", "cpx_classement_administratif",
@@ -148,6 +172,22 @@ def road_network_from(roads: DataFrame, managers: DataFrame, zones: DataFrame) -
     )
 
 
+def write_road_network(spark: SparkSession, lay: Layers, out_root: str) -> DataFrame:
+    """Write the manager table (``out_root/gestionnaire``) and the road network with its ids (``out_root/routes``)."""
+    from clearance.operators.writes import publish_table
+
+    managers = publish_table(road_managers_from(lay.troncon_de_route), f"{out_root}/gestionnaire")
+    return publish_table(road_network_from(lay.troncon_de_route, managers, lay.old200m), f"{out_root}/routes")
+
+
+def roads_unified(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The road network table of open roads, as written to ``out_root/routes`` beside the manager table it refers to
+    (without ``out_root`` under the session's checkpoint folder)."""
+    from clearance.session import scratch_path
+
+    return write_road_network(spark, Layers(spark, root), (out_root or scratch_path(spark, "road-network")).rstrip("/"))
+
+
 def road_zone_tags(spark: SparkSession, root: str) -> DataFrame:
     """Each road row with the smallest obligation zone id it touches and the number of such zones."""
     lay = Layers(spark, root)

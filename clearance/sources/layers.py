@@ -113,3 +113,8 @@ class Layers:
 def commune_code(geo_parcelle: str = "geo_parcelle", codecommune: str = "codecommune"):
     """INSEE code of a parcel's commune: department (first 2 characters of the parcel id) + commune number."""
     return F.concat(F.substring(F.col(geo_parcelle), 1, 2), F.col(codecommune))
+
+
+def commune_codes(communes: DataFrame) -> DataFrame:
+    """The codes of all communes of a layer, in column ``insee``."""
+    return communes.select(F.col("geo_commune").alias("insee"))
