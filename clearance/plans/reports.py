@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from clearance.functions import geometry as G
 from clearance.operators.dissolve import union_area
+from clearance.operators.numbering import numbered
 from clearance.operators.spatial import pieces_in_cells, spatial_join
 from clearance.operators.topk import top_k_per_group
+from clearance.operators.writes import stored_rows
 from clearance.plans.addresses import account_addresses_from
 from clearance.plans.buildings import building_obligations_from
 from clearance.plans.communes import commune_zone_coverage_from, selected_communes_from
@@ -112,7 +114,8 @@ def overlapping_obligations(spark: SparkSession, root: str) -> DataFrame:
 def building_obligations_outside_zones(spark: SparkSession, root: str, cell: float = 500.0) -> DataFrame:
     """Per commune: building-clearing area, and the part of it outside every obligation zone."""
     lay = Layers(spark, root)
-    b = _buildings(lay).select("id_obligation", "insee", "surface_m2", "geom")
+    # stored, because three branches match their rows by id
+    b = stored_rows(_buildings(lay).select("id_obligation", "insee", "surface_m2", "geom"), "building-areas")
     z = lay.old200m.where(F.col("geom").isNotNull()).select(F.col("geom").alias("z_geom"))
     pieces = spatial_join(b.select("id_obligation", "geom"), z, cell=cell, left_geom="geom", right_geom="z_geom",
                           predicate="bbox", large=["z_geom"]).select("id_obligation", G.intersection("geom", "z_geom").alias("piece"))
@@ -178,7 +181,8 @@ def commune_obligation_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def obligee_notice_list_from(lay: Layers) -> DataFrame:
+def obligee_notice_list_from(lay: Layers, *others: str) -> DataFrame:
+    """One row per commune and obliged account; ``others`` names further columns of the account's address."""
     b = _buildings(lay).where(F.col("obl_comptcom").isNotNull())
     addr = account_addresses_from(lay.parcelle_info, lay.lien_adresse_parcelle, lay.adresse)
     per = b.groupBy("insee", "obl_comptcom").agg(
@@ -186,9 +190,9 @@ def obligee_notice_list_from(lay: Layers) -> DataFrame:
         F.countDistinct("geo_parcelle").alias("n_parcels"), F.sum("surface_m2").alias("surface_m2"),
         F.sort_array(F.collect_set("situation")).alias("situations"),
     )
-    addr = addr.select(F.col("comptecommunal").alias("obl_comptcom"), "obl_adresse")
+    addr = addr.select(F.col("comptecommunal").alias("obl_comptcom"), "obl_adresse", *others)
     return per.join(addr, "obl_comptcom", "left").select(
-        "insee", "obl_comptcom", "obl_nom", "obl_statut", "obl_adresse", "n_parcels", "surface_m2", "situations"
+        "insee", "obl_comptcom", "obl_nom", "obl_statut", "obl_adresse", "n_parcels", "surface_m2", "situations", *others
     )
 
 
@@ -219,6 +223,35 @@ def write_notice_files(notices: DataFrame, path: str) -> None:
     flat.repartition("insee").write.mode("errorifexists").option("header", True).partitionBy("insee").csv(path)
 
 
+BATCH_COLUMNS = [
+    "post_insee", "post_commune", "position", "insee", "obl_comptcom", "obl_nom", "obl_statut", "obl_adresse", "n_parcels",
+    "surface_m2",
+]
+
+
+def owner_notice_batches(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The notice list as one mailing batch per postal commune, numbered without gaps so that a party's notices follow
+    each other; parties without an address form a batch of their own.
+
+    The batches are written as CSV for printing, each in its order, to ``out_root/notice_batches`` (a new folder, by
+    default under the session's checkpoint folder). A large batch is several files; their names sort in its order.
+    """
+    from clearance.session import scratch_path
+
+    notices = obligee_notice_list_from(Layers(spark, root), "post_insee", "post_commune").drop("situations")
+    batches = numbered(notices, ["post_insee"], ["obl_comptcom", "insee"]).select(BATCH_COLUMNS)
+    batches = stored_rows(batches, "notice-batches")
+    write_print_files(batches, f"{(out_root or scratch_path(spark, 'notice-batches')).rstrip('/')}/notice_batches")
+    return batches
+
+
+def write_print_files(batches: DataFrame, path: str) -> None:
+    """CSV files per postal commune (folder ``batch=<code>``), rows by ``position``; ``path`` must be new."""
+    order = ["batch", "position"]
+    files = batches.withColumn("batch", F.col("post_insee")).repartitionByRange(*order).sortWithinPartitions(*order)
+    files.write.mode("errorifexists").option("header", True).partitionBy("batch").csv(path)
+
+
 def approx_obligation_area_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of building piece area per commune (Greenwald-Khanna sketches, mergeable
     across partitions, relative rank error 1/accuracy)."""

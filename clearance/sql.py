@@ -6,7 +6,7 @@ named after the layers and compare it with the Spark result.
 
 from __future__ import annotations
 
-from clearance.plans import addresses, networks, owners
+from clearance.plans import addresses, networks, owners, run_diff
 
 
 def reference_sql() -> dict[str, str]:
@@ -24,5 +24,6 @@ def reference_sql() -> dict[str, str]:
         "orphan_address_links": addresses.ORPHAN_ADDRESS_LINKS_SQL,
         "address_coverage_by_commune": addresses.ADDRESS_COVERAGE_BY_COMMUNE_SQL,
         "road_clearing_depths": networks.ROAD_CLEARING_DEPTHS_SQL,
+        "obligation_run_diff": run_diff.OBLIGATION_RUN_DIFF_SQL,
         "road_changes_since": networks.ROAD_CHANGES_SINCE_SQL,
     }

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clearance.functions import geometry as G
-from clearance.plans import buildings, communes, linear, networks, owners, reports, roads, zones
+from clearance.plans import buildings, communes, linear, networks, owners, reports, roads, run_diff, zones
 from clearance.sources.layers import LAYER_SCHEMAS, Layers
 from clearance.sql import reference_sql
 from clearance.plans import addresses
@@ -36,6 +36,7 @@ SPARK_QUERIES = {
     "address_coverage_by_commune": addresses.address_coverage_by_commune,
     "road_clearing_depths": networks.road_clearing_depths,
     "road_changes_since": networks.road_changes_since,
+    "obligation_run_diff": run_diff.obligation_run_diff,
 }
 
 
@@ -48,7 +49,7 @@ def test_query_matches_reference_sql(spark, scale, name):
     df = SPARK_QUERIES[name](spark, root)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for layer in LAYER_SCHEMAS:
+    for layer in [*LAYER_SCHEMAS, "obligation_run"]:
         con.execute(f"create view {layer} as select * from read_parquet('{root}/{layer}.parquet')")
     res = con.execute(reference_sql()[name])
     cols = [c[0] for c in res.description]
