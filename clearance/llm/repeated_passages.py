@@ -33,7 +33,7 @@ CODE_BITS = 48
 #: Bytes hashed at a time, so that the numbers for them stay in the processor's cache.
 SLICE = 1 << 16
 #: Entries, passages and bytes of passages that a task gathers before it works on them.
-ENTRIES, PASSAGES, PASSAGE_BYTES = 2_000_000, 400_000, 4_000_000
+ENTRIES, PASSAGES, PASSAGE_BYTES = 2_000_000, 400_000, 2_000_000
 #: With more different passages under one representative, their strings are compared one by one by a join.
 CROWDED = 200_000
 #: Tables of more bytes are not broadcast.
