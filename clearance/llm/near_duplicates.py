@@ -223,9 +223,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = profiles.select("id", "node", "n")
 
     # rows of prefix tokens that different texts share
+    # a count is all that the first look at the tokens moves; copies of one text in several tasks let a few more through
     tokens = profiles.select("node", "n", F.posexplode("tokens").alias("at", "token"))
-    several = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    shared = tokens.join(several.select("token"), "token", "left_semi").select("token", "node", "n", "at").distinct()
+    several = tokens.groupBy("token").count().where("count > 1").select("token")
+    shared = tokens.join(several, "token", "left_semi").select("token", "node", "n", "at").distinct()
     shared = stored(shared, "shared-tokens")
     # texts that share most of their prefix are the most central of their group
     nodes = shared.groupBy("node").agg(F.first("n").alias("n"), (F.count("*") / F.first("n")).alias("central"))
