@@ -53,7 +53,7 @@ def test_failed_pieces_are_reported_and_the_rest_is_written(spark, tmp_path, cap
     rows = spark.createDataFrame([("04001", point), ("04001", None), ("04002", point)], "insee string, geom binary")
     rows = rows.select("*", *[F.lit(None).cast(t).alias(n) for n, t in ROAD_COLUMNS if n not in rows.columns])
     with caplog.at_level(logging.ERROR, "clearance.batch"):
-        batch._write_communes(spark, rows, str(tmp_path), "road", ["04001", "04002", "04003"])
+        batch.replace_communes(spark, rows, str(tmp_path), "road", ["04001", "04002", "04003"])
     assert [r.getMessage() for r in caplog.records] == ["commune 04001: 1 road pieces failed to compute"]
     held = read_partitioned(spark, f"{tmp_path}/road_obligations", ROAD_COLUMNS)
     assert sorted(r.insee for r in held.collect()) == ["04001", "04002"]
