@@ -130,9 +130,25 @@ def covers_point(g: ColumnLike, x, y) -> Column:
     return F.call_function("geo_covers_point", _c(g), _lit(x).cast("double"), _lit(y).cast("double"))
 
 
-def raster_cells(g: ColumnLike, cell) -> Column:
-    """ARRAY<STRUCT<i, j>> of the ``cell``-metre squares whose centre lies in a polygonal geometry."""
-    return F.call_function("geo_raster_cells", _c(g), _lit(cell).cast("double"))
+def polygons(g: ColumnLike) -> Column:
+    """ARRAY<BINARY> of the polygons of a geometry; pieces that only meet in points are separate."""
+    return F.call_function("geo_polygons", _c(g))
+
+
+def ends(g: ColumnLike) -> Column:
+    """struct(x1, y1, x2, y2): first and last point of a line; null for other geometries."""
+    return F.call_function("geo_ends", _c(g))
+
+
+def merge_lines(lines: ColumnLike) -> Column:
+    """The lines of an ``ARRAY<BINARY>`` put together where exactly two of them end."""
+    return F.call_function("geo_merge_lines", _c(lines))
+
+
+def raster_runs(g: ColumnLike, cell) -> Column:
+    """ARRAY<STRUCT<j, first, last>>: per raster row ``j``, runs of the columns whose ``cell``-metre square has its centre
+    in a polygonal geometry."""
+    return F.call_function("geo_raster_runs", _c(g), _lit(cell).cast("double"))
 
 
 def with_columns_once(df, cols: dict[str, Column]):

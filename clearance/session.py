@@ -60,9 +60,11 @@ GEO_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_rect": ("Rect", T.BinaryType()),
     "geo_point": ("MakePoint", T.BinaryType()),
     "geo_covers_point": ("CoversPoint", T.BooleanType()),
-    "geo_raster_cells": (
-        "RasterCells",
-        T.ArrayType(T.StructType([T.StructField("i", T.LongType()), T.StructField("j", T.LongType())])),
+    "geo_polygons": ("Polygons", T.ArrayType(T.BinaryType())),
+    "geo_ends": ("Ends", T.StructType([T.StructField(c, T.DoubleType()) for c in ("x1", "y1", "x2", "y2")])),
+    "geo_merge_lines": ("MergeLines", T.BinaryType()),
+    "geo_raster_runs": (
+        "RasterRuns", T.ArrayType(T.StructType([T.StructField(c, T.LongType()) for c in ("j", "first", "last")])),
     ),
 }
 
