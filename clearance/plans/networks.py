@@ -12,7 +12,7 @@ from clearance.functions import geometry as G
 from clearance.functions import rules
 from clearance.operators.dissolve import cut_by_union
 from clearance.operators.keys import with_serial
-from clearance.operators.latest import latest_by_key
+from clearance.operators.latest import latest_by_key, upsert_latest
 from clearance.operators.spatial import spatial_join
 from clearance.plans.zones import components_with_area
 from clearance.sources.layers import SRID, Layers
@@ -225,15 +225,14 @@ def merge_into_held(spark: SparkSession, held_root: str, deliveries: DataFrame,
                     key: str = "cleabs", stamp: str = "date_modification") -> DataFrame:
     """Upsert a delivery into the held segment table at ``held_root`` and return the table's new content.
 
-    Per ``key`` the newest ``stamp`` of held and delivered rows wins. The table is stored in spatial tiles (see
-    ``operators/held.py``): only the tiles the delivery touches are read in full and rewritten, and a failed run
-    leaves the held table as it was.
+    Per ``key`` the newest ``stamp`` of held and delivered rows wins. The result is written as the table's next snapshot,
+    so a failed run leaves the held table as it was.
     """
-    from clearance.operators.held import held_last_version, read_held, upsert_held
+    from clearance.operators.writes import publish_table, read_latest_version
 
-    last = held_last_version(spark, held_root)
-    upsert_held(spark, held_root, deliveries, deliveries.schema, 0 if last is None else last + 1, key, stamp)
-    return read_held(spark, held_root, deliveries.schema)
+    held = read_latest_version(spark, held_root, deliveries.schema)
+    merged = latest_by_key(deliveries, key, stamp) if held is None else upsert_latest(held, deliveries, key, stamp)
+    return publish_table(merged.select(deliveries.columns), held_root)
 
 
 def latest_rail_segments(spark: SparkSession, root: str, held_root: str | None = None) -> DataFrame:

@@ -1,21 +1,22 @@
 """Road deliveries read as a stream.
 
 Deliveries arrive as Parquet files in a folder, in any order and batch split, with repeats and late (older) rows.
-Each micro-batch is merged into the held road table (newest ``date_modification`` per ``cleabs`` wins) as the upsert
-numbered after the batch id; the held table is kept in spatial tiles, so a batch rewrites only the tiles it touches
-(``operators/held.py``). A replayed batch finds its upsert already committed and does nothing, so a restart from the
-checkpoint neither loses nor double-counts a delivery, and no late row is dropped for being late: lateness only
-decides which version wins.
+Each micro-batch is merged into the held road table (newest ``date_modification`` per ``cleabs`` wins), whose snapshots
+are numbered after the batches. A replayed batch finds its snapshot and does nothing, so a restart from the checkpoint
+neither loses nor double-counts a delivery, and no late row is dropped for being late: lateness only decides which
+version wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearance.operators.held import commit_upsert, held_has_version, plan_upsert, read_held, upsert_held
+from clearance.operators.latest import latest_by_key, upsert_latest
 from clearance.operators.spatial import spatial_join
-from clearance.operators.writes import read_partitioned
+from clearance.operators.writes import list_versions, publish_partitioned, read_latest_version, read_partitioned, stored_rows, write_version
 from clearance.plans.networks import NETWORK_CELL
 from clearance.plans.roads import ROAD_COLUMNS, road_obligations_from
 from clearance.sources.layers import LAYER_SCHEMAS, Layers
@@ -30,128 +31,80 @@ HELD_COLUMNS = [
 ]
 
 
-def _batch_done(spark: SparkSession, held_root: str, batch_id: int) -> bool:
-    return held_has_version(spark, held_root, batch_id + 1)
+def merged_roads(spark: SparkSession, batch: DataFrame, held_root: str) -> DataFrame:
+    """The held road table after a batch of deliveries."""
+    held = read_latest_version(spark, held_root, ROAD_SCHEMA)
+    merged = latest_by_key(batch) if held is None else upsert_latest(held, batch)
+    return merged.select(ROAD_SCHEMA.fieldNames())
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, held_root: str, batch_id: int) -> None:
-    """Merge one micro-batch into the held table (nothing when the batch has already committed).
-
-    Upsert numbers follow batch ids, so a replayed batch finds its committed upsert and stops; only the tiles the
-    batch touches are rewritten (``operators/held.py``).
-    """
-    if _batch_done(spark, held_root, batch_id):
-        return
-    upsert_held(spark, held_root, batch, ROAD_SCHEMA, batch_id + 1)
+    """Merge one micro-batch into the held table (nothing when the batch has already committed)."""
+    if batch_id not in list_versions(spark, held_root):
+        write_version(merged_roads(spark, batch, held_root), held_root, batch_id)
 
 
-def start_road_update_stream(spark: SparkSession, source_dir: str, held_root: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the stream that keeps the held road table current; returns the StreamingQuery."""
+def run_deliveries(spark: SparkSession, source_dir: str, checkpoint: str, each: Callable[[DataFrame, int], None],
+                   max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start a stream that hands every batch of road deliveries and its number to ``each``; returns the query."""
     reader = spark.readStream.schema(ROAD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(source_dir)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, held_root, batch_id)
-
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = reader.parquet(source_dir).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def held_roads(spark: SparkSession, held_root: str) -> DataFrame:
     """Current held road table (standard columns)."""
-    df = read_held(spark, held_root, ROAD_SCHEMA)
-    if df is None:
-        return spark.createDataFrame([], ROAD_SCHEMA).select(*HELD_COLUMNS)
-    return df.select(*HELD_COLUMNS)
+    held = read_latest_version(spark, held_root, ROAD_SCHEMA)
+    return (spark.createDataFrame([], ROAD_SCHEMA) if held is None else held).select(*HELD_COLUMNS)
 
 
 def run_road_update_stream(spark: SparkSession, source_dir: str, held_root: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every delivery available now, then return the held road table."""
-    q = start_road_update_stream(spark, source_dir, held_root, checkpoint, max_files_per_trigger)
-    q.awaitTermination()
-    return held_roads(spark, held_root)
-
-
-COMMIT_SCHEMA = "batch_id long, dir string, insee string"
-
 
-def _commits_path(obligations_path: str) -> str:
-    return f"{obligations_path.rstrip('/')}/_commits"
-
-
-def read_refreshed_obligations(spark: SparkSession, obligations_path: str) -> DataFrame:
-    """Current road obligation rows: for each commune, the rows of the latest batch that recomputed it.
-
-    Batches only ever add folders (``rows/dir=<batch folder>/insee=<code>``) and commit-log rows, so a commune
-    that a batch leaves without any obligation is current with zero rows, and nothing is ever deleted.
-    """
-    from pyspark.sql import Window
-    from pyspark.sql import types as T
+    def each(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(spark, batch, held_root, batch_id)
 
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(obligations_path))
-    except Exception:
-        return spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in ROAD_COLUMNS]))
-    w = Window.partitionBy("insee").orderBy(F.col("batch_id").desc(), F.col("dir").desc())
-    current = commits.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("dir", "insee")
-    rows = read_partitioned(spark, f"{obligations_path.rstrip('/')}/rows",
-                            [("dir", T.StringType())] + list(ROAD_COLUMNS))
-    return rows.join(current, ["dir", "insee"], "left_semi").drop("dir")
+    run_deliveries(spark, source_dir, checkpoint, each, max_files_per_trigger).awaitTermination()
+    return held_roads(spark, held_root)
 
 
 def refresh_obligations_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, held_root: str,
                               obligations_path: str) -> None:
     """Merge a delivery batch, then recompute road obligations for the communes it touches (old and new shapes).
 
-    The recomputed rows go to a new folder of their own; the commit log then names that folder as current for every
-    touched commune (including communes left with no rows); the held-road snapshot written last marks the batch done.
+    Only these communes' partitions of the obligation table are replaced. The held-road snapshot is written last and marks
+    the batch done; a batch stopped before it is computed again, with the same result.
     """
-    import uuid
-
-    if _batch_done(spark, held_root, batch_id):
+    if batch_id in list_versions(spark, held_root):
         return
-    before = read_held(spark, held_root, ROAD_SCHEMA)
-    incoming = batch.select(*ROAD_SCHEMA.fieldNames()).cache()
+    incoming = stored_rows(batch.select(*ROAD_SCHEMA.fieldNames()), "delivery")
     shapes = incoming.select("geom")
+    before = read_latest_version(spark, held_root, ROAD_SCHEMA)
     if before is not None:
         shapes = shapes.unionByName(before.join(incoming.select("cleabs").distinct(), "cleabs", "left_semi").select("geom"))
     lay = Layers(spark, root)
     communes = lay.geo_commune
-    touched = spatial_join(
+    touched = stored_rows(spatial_join(
         communes.select(F.col("geo_commune").alias("insee"), F.col("geom").alias("c_geom")),
-        shapes.select(F.col("geom").alias("s_geom")), cell=NETWORK_CELL, left_geom="c_geom", right_geom="s_geom",
-    ).select("insee").distinct().cache()
-    new_tiles, touched_tiles, current = plan_upsert(spark, held_root, incoming, ROAD_SCHEMA)
-    new_tiles = new_tiles.persist()
+        shapes.select(F.col("geom").alias("s_geom")), cell=NETWORK_CELL, left_geom="c_geom", right_geom="s_geom", large=["c_geom"],
+    ).select("insee").distinct(), "touched-communes")
+    current = stored_rows(merged_roads(spark, incoming, held_root), "current-roads")
     chosen = communes.join(touched.withColumnRenamed("insee", "geo_commune"), "geo_commune", "left_semi")
     obligations = road_obligations_from(current, lay.old200m, chosen, lay.parcelle_info)
-    folder = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    rows_path = f"{obligations_path.rstrip('/')}/rows/dir={folder}"
-    obligations.hint("rebalance", "insee").write.mode("errorifexists").partitionBy("insee").parquet(rows_path)
-    touched.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(folder).alias("dir"), "insee") \
-        .write.mode("append").parquet(_commits_path(obligations_path))
-    commit_upsert(new_tiles, touched_tiles, held_root, batch_id + 1)
-    for df in (new_tiles, touched, incoming):
-        df.unpersist()
+    publish_partitioned(obligations, obligations_path, ROAD_COLUMNS, touched)
+    write_version(current, held_root, batch_id)
 
 
 def run_stream_obligation_refresh(spark: SparkSession, root: str, source_dir: str, held_root: str,
                                   obligations_path: str, checkpoint: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the road obligation table current from streamed road deliveries; return its final rows (no ids)."""
-    reader = spark.readStream.schema(ROAD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(source_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         refresh_obligations_batch(spark, batch, batch_id, root, held_root, obligations_path)
 
-    q = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return read_refreshed_obligations(spark, obligations_path).select(*REFRESH_COLUMNS)
+    run_deliveries(spark, source_dir, checkpoint, each, max_files_per_trigger).awaitTermination()
+    return read_partitioned(spark, obligations_path, ROAD_COLUMNS).select(*REFRESH_COLUMNS)

@@ -82,18 +82,3 @@ def test_upsert_latest_equals_full_merge(spark, request, which):
     want = latest_by_key(roads)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
-
-
-def test_tile_of_null_empty_and_negative(spark):
-    from clearance.functions import geometry as G
-    from clearance.operators.held import TILE_M, tile_of
-
-    df = spark.createDataFrame([(1,), (2,), (3,), (4,)], "k int").select(
-        "k",
-        F.when(F.col("k") == 1, G.rect(10.0, 20.0, 30.0, 40.0))
-        .when(F.col("k") == 2, G.rect(-1.0, -TILE_M - 1.0, 5.0, 5.0))
-        .when(F.col("k") == 3, G.intersection(G.rect(0.0, 0.0, 1.0, 1.0), G.rect(5.0, 5.0, 6.0, 6.0)))
-        .alias("geom"),
-    )
-    got = dict(df.select("k", tile_of().alias("t")).collect())
-    assert got == {1: "0_0", 2: "-1_-2", 3: "none", 4: "none"}

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clearance.functions import geometry as G
+from clearance.operators.latest import latest_by_key
 from clearance.plans import buildings, communes, linear, networks, owners, reports, roads, run_diff, zones
 from clearance.sources.layers import LAYER_SCHEMAS, Layers
 from clearance.sql import reference_sql
@@ -186,35 +187,24 @@ def test_obligation_table_replaces_only_computed_communes(spark, sf0001, tmp_pat
 
 
 def test_held_road_table_upsert_is_idempotent(spark, sf0001, tmp_path):
-    from clearance.operators.held import held_versions
-
     held = str(tmp_path / "held")
     first = sorted(networks.latest_road_segments(spark, sf0001, held).collect())
     second = sorted(networks.latest_road_segments(spark, sf0001, held).collect())
     assert first == second
     assert len({r.cleabs for r in first}) == len(first)
-    assert held_versions(spark, held) == [0, 1]
-
 
-def test_held_upsert_rewrites_only_touched_tiles(spark, sf001, tmp_path):
-    from clearance.operators.held import read_held, tile_of, upsert_held
-    from clearance.operators.latest import latest_by_key
 
+def test_held_roads_after_a_moved_segment_equal_the_newest_of_all_rows(spark, sf001, tmp_path):
     roads = Layers(spark, sf001).troncon_de_route
-    schema = roads.schema
     held = str(tmp_path / "held")
-    upsert_held(spark, held, roads, schema, 0)
-    tiles = roads.where(F.col("geom").isNotNull()).select("cleabs", "geom", tile_of().alias("t"))
-    # a made-up delivery: one segment moved onto the shape of a segment held in another tile, dated later
-    a = tiles.orderBy("cleabs").first()
-    b = tiles.where(F.col("t") != a.t).orderBy("cleabs").first()
+    networks.merge_into_held(spark, held, roads)
+    # a made-up delivery: one segment moved onto the shape of another, dated later, and a late row of a third
+    a, b, c = roads.where(F.col("geom").isNotNull()).select("cleabs", "geom").dropDuplicates(["cleabs"]).orderBy("cleabs").take(3)
     moved = roads.where(F.col("cleabs") == a.cleabs).limit(1).withColumn("geom", F.lit(bytearray(b.geom))) \
         .withColumn("date_modification", F.to_timestamp(F.lit("2030-01-01 00:00:00")))
-    upsert_held(spark, held, moved, schema, 1)
-    log = spark.read.parquet(f"{held}/_log").where("version = 1").collect()
-    assert {r._tile for r in log} == {a.t, b.t}
-    got = read_held(spark, held, schema)
-    want = latest_by_key(roads.unionByName(moved)).select(*schema.fieldNames())
+    late = roads.where(F.col("cleabs") == c.cleabs).limit(1).withColumn("date_modification", F.to_timestamp(F.lit("2001-01-01 00:00:00")))
+    got = networks.merge_into_held(spark, held, moved.unionByName(late))
+    want = latest_by_key(roads.unionByName(moved)).select(*roads.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
