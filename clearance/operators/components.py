@@ -53,9 +53,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         children = e2.where(F.col("dst") < F.col("src")).groupBy("src").agg(
             F.min("dst").alias("low"), F.max("dst").alias("high")
         )
-        chained = children.select(F.col("low").alias("n")).join(children.select(F.col("src").alias("n")), "n", "left_semi")
+        above = children.select(F.col("src").alias("n"))
+        unsettled = children.join(above, F.col("low") == F.col("n"), "left").where("low != high or n is not null")
         e = e2
-        if children.where("low != high").isEmpty() and chained.isEmpty():
+        if unsettled.isEmpty():
             break
     root = e.groupBy("src").agg(F.min("dst").alias("_root"))
     res = nodes.select(F.col(node)).distinct().join(root, F.col(node) == F.col("src"), "left")
