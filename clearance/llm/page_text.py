@@ -29,19 +29,24 @@ TAG = re.compile(
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+#: Elements that start a new line of text. All others, unknown ones too, stand within a line.
+BLOCKS = frozenset(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form frameset h1 h2 h3 h4 h5 h6 head header hgroup html legend li main menu nav ol optgroup option p pre search section "
+    "summary table tbody td tfoot th thead tr ul".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track".split())
-#: Elements whose content is not text of the page; it ends only at their own end tag.
-OPAQUE = frozenset("script style noscript template svg math title textarea iframe object canvas audio video select".split())
+#: Elements whose content is not text of the page. Only that of the first ones runs to the end of a page without their end
+#: tag; an end tag that the others lack is ignored with them.
+RAW = frozenset("script style title textarea".split())
+OPAQUE = RAW | frozenset("noscript template svg iframe object canvas audio video select".split())
 ASIDE = frozenset("nav header footer aside form button menu dialog fieldset".split())
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: Elements that are parts of a text, not places on the page.
 TEXT_PARTS = frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption".split()
 )
+HEADINGS = frozenset((f"h{n}",) for n in range(1, 7))
 #: Class names, ids and roles of page furniture, alone or followed by a part name.
 FURNITURE = re.compile(
     r"(?:site|page|main|top|bottom|global|user|reader|cookie|social|related|left|right)?[-_]?"
@@ -127,12 +132,16 @@ def page_blocks(html: str) -> list[Block]:
         if name in OPAQUE:
             if not closing and not match[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
-        elif name in INLINE:
-            if name == "a":
-                links = 0 if closing else 1
+                if end or name in RAW:
+                    at = end.end() if end else len(html)
+        elif name == "a":
+            links = 0 if closing else 1
+        elif name == "wbr":
+            pass
         elif name == "br" or name in EMPTY:
             take(" ")
+        elif name not in BLOCKS:
+            pass
         elif closing:
             current, links = None, 0
             if any(name == open_name for open_name, _, _ in stack):
@@ -180,10 +189,16 @@ def main_text(html: str) -> str:
         values[b.path] = max(values[b.path], length * (1 + marks) if b.plain else 0)
     weight = sum(b.plain for b in blocks) or 1
     typical = sum(values[b.path] * b.plain for b in blocks) / weight
-    blocks = [b for b in blocks if values[b.path] > 0]
-    holders = _text_holders([b for b in blocks if b.plain and values[b.path] >= THRESHOLD * typical])
-    chosen = (b for b in blocks if values[b.path] >= THRESHOLD * typical or not holders.isdisjoint(b.around))
-    return " ".join(filter(None, (" ".join(unescape("".join(b.text)).split()) for b in chosen)))
+    running = [values[b.path] > 0 and values[b.path] >= THRESHOLD * typical for b in blocks]
+    holders = _text_holders([b for b, runs in zip(blocks, running) if runs and b.plain])
+    beside = [not holders.isdisjoint(b.around) for b in blocks]
+    chosen = [runs or values[b.path] > 0 and near for b, runs, near in zip(blocks, running, beside)]
+    # a heading or list of links alone belongs to the text if text that runs on stands before or above it and after it
+    last = max((i for i, runs in enumerate(running) if runs), default=0)
+    for i, b in enumerate(blocks):
+        if not values[b.path] and beside[i] and i < last:
+            chosen[i] = b.path[-1:] in HEADINGS or any(chosen[:i])
+    return " ".join(filter(None, (" ".join(unescape("".join(b.text)).split()) for b, keep in zip(blocks, chosen) if keep)))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

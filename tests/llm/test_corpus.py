@@ -112,6 +112,37 @@ def test_page_text_outside_articles():
         assert page_text.main_text(html) == " ".join(re.sub("<[^>]*>", " ", "Bread " + PARAGRAPH * 2).split())
 
 
+def test_page_text_loses_no_part_of_the_text(spark):
+    # made-up pages with unclosed elements, elements within words, formulas, and headings and lists of links
+    inner = {
+        PARAGRAPH + "<video src='x'>" + PARAGRAPH: PARAGRAPH * 2,
+        PARAGRAPH + "<object data='x'><p>Fig<label>ure</label> 1: a par<x-mark>agraph</x-mark>, in full.</p>": PARAGRAPH + "Figure 1: a paragraph, in full.",
+        f"{PARAGRAPH}<p>Here <math><mi>x</mi> = 2</math> holds, as is well known.</p>": PARAGRAPH + "Here x = 2 holds, as is well known.",
+        f"<h2><a href='a'>Part one</a></h2>{PARAGRAPH}<ul><li><a href='b'>Rye</a></li><li><a href='c'>Oat</a></li></ul>{PARAGRAPH}":
+            f"Part one {PARAGRAPH} Rye Oat {PARAGRAPH}",
+    }
+    pages = [(i, f"<html><body><article>{html}</article></body></html>", "x", None) for i, html in enumerate(inner)]
+    pages += [(8, None, "x", None), (8, None, "x", None), (None, "<p>Hi</p>", "x", None), (9, "<script>never closed <p>text</p>", "x", None)]
+    table = spark.createDataFrame(pages, "page_id long, html string, id string, text string")
+    found = [(r.id, r.url, r.text) for r in page_text.extract_text(table).collect()]
+    want = [(i, None, " ".join(re.sub("<[^>]*>", " ", text).split())) for i, text in enumerate(inner.values())]
+    want += [(8, None, ""), (8, None, ""), (None, None, "Hi"), (9, None, "")]
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+    assert page_text.extract_text(table.limit(0)).collect() == []
+
+
+def test_marked_and_short_words_are_terms():
+    from clearance.llm import toxicity
+    from clearance.llm.word_pieces import Memory
+
+    terms = {t: i for i, t in enumerate(dict.fromkeys(toxicity.word_terms("idiot")[:1] + toxicity.word_terms("git")))}
+    model = toxicity.ToxicityModel(terms, [0] * len(terms), [0.0] * len(terms), 0.0, frozenset({"idio", "git"}))
+    memory = Memory(lambda words: map(model.find, words))
+    for word in ("idiot", "**idiot", "#idiot", "@idiot!", "...idiot", "git", "(git)"):
+        assert model.present(memory, {word, "bread"}), word
+    assert not model.present(memory, {"bread", "digit", "..."})
+
+
 def test_languages(spark, sf001, make_docs, odd_docs):
     rows = queries.document_languages(spark, sf001).join(
         spark.read.parquet(os.path.join(sf001, "documents.parquet")), "doc_id"
