@@ -43,14 +43,13 @@ VOTERS = TERM_GROUPS + 3
 
 #: A term is dense when at least DENSE_WORDS different words share it, and DENSE_SHARE of the text's words.
 DENSE_WORDS, DENSE_SHARE, DENSE_MARGIN = 2, 0.005, 40
-OPENING = "\"'([{*_-<«“„‘¡¿"
 EDGES = "".join(chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum()) + "«»“”„‘’…–—¡¿"
 
 
 def word_terms(word: str) -> tuple[int, ...]:
     """Buckets of a word's terms: the word itself and its beginnings."""
     word = word.strip(EDGES)
-    if len(word) < PREFIXES[0]:
+    if not word:
         return ()
     parts = [word + "$", *(word[:n] for n in PREFIXES if len(word) >= n)]
     return tuple(xxhash.xxh32_intdigest(p.encode("utf-8", "surrogatepass")) >> 32 - TERM_BITS for p in parts)
@@ -65,7 +64,8 @@ class ToxicityModel:
     """Terms with the voter group and weight of each, and the classifier's constant.
 
     A term is the bucket of a word or beginning when it is to be present, and that plus 2 ** TERM_BITS when dense.
-    ``heads`` has the first letters of all words that hold a term; other words need no look. None: look at all.
+    ``heads`` has the first letters, behind any marks, of all words that hold a term; other words need no look. None: look
+    at all.
     """
 
     terms: dict[int, int]
@@ -83,7 +83,7 @@ class ToxicityModel:
 
     def present(self, memory: Memory, words: set[str]) -> list[int]:
         """Positions of the terms that a text with these words has."""
-        looked = words if self.heads is None else [w for w in words if w[: PREFIXES[0]] in self.heads]
+        looked = words if self.heads is None else [w for w in words if w.strip(EDGES)[: PREFIXES[0]] in self.heads]
         counts = Counter(chain.from_iterable(filter(None, memory.of(looked))))
         least = max(DENSE_WORDS, DENSE_SHARE * (len(words) + DENSE_MARGIN))
         found = [*counts, *(t + (1 << TERM_BITS) for t, n in counts.items() if n >= least)]
@@ -242,7 +242,6 @@ def learn_toxicity(
     toxic_rows = sample.where("toxic = 1").mapInArrow(terms_and_heads, "terms array<int>, heads array<string>").toArrow()
     held = [np.array(x, np.int64) for x in toxic_rows.column("terms").to_pylist()]
     heads = {h for hs in toxic_rows.column("heads").to_pylist() for h in hs}
-    heads |= {mark + h[:-1] for mark in OPENING for h in heads}
     chosen = cover(held, len(candidates))
     terms = {int(candidates[c]): i for i, c in enumerate(chosen)}
     model = ToxicityModel(terms, np.arange(len(terms)) % TERM_GROUPS, np.zeros(len(terms)), -5.0, frozenset(heads))
