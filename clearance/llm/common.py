@@ -6,13 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clearance.session import scratch_path
 
 HELD_OUT_EVERY = 5
-#: Arrays that one task adds up.
+#: Partitions whose sums are added up in one step.
 SUMMED_AT_ONCE = 16
 BATCH_SETTING, BATCH_DEFAULT, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "500"
 
@@ -50,25 +50,22 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterato
 def tree_sum(partials: DataFrame, size: int, dtype=np.int64) -> np.ndarray:
     """Add up arrays of ``size`` numbers, one per row in a single binary column, on the executors.
 
-    Partitions are added up in groups until one array is left, so no task holds more than ``SUMMED_AT_ONCE`` arrays and
-    the driver receives one, whatever the number of partitions.
+    The sums of partitions are added up in groups until one is left, so few arrays meet in a task and the driver receives
+    one, whatever the number of partitions.
     """
 
-    def added(rows: Iterator[np.ndarray]) -> np.ndarray:
+    def added(part: int, rows: Iterator[Row]) -> Iterator[tuple[int, np.ndarray]]:
         total = np.zeros(size, dtype)
         for row in rows:
-            total += row
-        return total
-
-    def grouped(part: int, rows: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-        yield part // SUMMED_AT_ONCE, added(rows)
-
-    arrays = partials.rdd.map(lambda row: np.frombuffer(row[0], dtype))
-    parts = max(1, arrays.getNumPartitions())
-    while parts > 1:
-        parts = -(-parts // SUMMED_AT_ONCE)
-        arrays = arrays.mapPartitionsWithIndex(grouped).partitionBy(parts, lambda group: group).values()
-    return added(arrays.mapPartitions(lambda rows: [added(rows)]).collect())
+            total += np.frombuffer(row[0], dtype)
+        yield part, total
+
+    groups = partials.rdd.getNumPartitions()
+    sums = partials.rdd.mapPartitionsWithIndex(added)
+    while groups > 1:
+        groups = -(-groups // SUMMED_AT_ONCE)
+        sums = sums.map(lambda x: (x[0] // SUMMED_AT_ONCE, x[1])).reduceByKey(np.add, groups)
+    return next(iter(sums.values().collect()), np.zeros(size, dtype))
 
 
 def best_places(scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
