@@ -14,6 +14,9 @@ The cell side is a parameter: about the typical extent of the larger features ke
 A shape of many cells, such as a commune or a zone, would be copied whole into each of them. Sides named as ``large``
 therefore enter the cells with their boxes and a digest of the shape alone; the shapes come back to the pairs whose
 boxes meet.
+
+Where shapes of very different size meet, the grid can have several ``levels`` of ever larger cells. A shape belongs to the
+level at which it covers few cells, however large it is, and also enters the levels above, where larger shapes look for it.
 """
 
 from __future__ import annotations
@@ -26,10 +29,12 @@ from pyspark.sql import functions as F
 from clearance.functions import geometry as G
 
 PREDICATES = ("intersects", "within", "contains", "bbox")
+#: How much larger cells are from one level to the next, and how many cells of its own level a shape may span.
+LEVEL_FACTOR, SPAN = 4.0, 2.0
 
 
-def _cell_index(v: Column, cell: float) -> Column:
-    return F.floor(v / F.lit(float(cell))).cast("long")
+def _cell_index(v: Column, cell: float | Column) -> Column:
+    return F.floor(v / (cell if isinstance(cell, Column) else F.lit(float(cell)))).cast("long")
 
 
 def with_bbox(df: DataFrame, geom: str, name: str) -> DataFrame:
@@ -41,7 +46,7 @@ def with_bbox(df: DataFrame, geom: str, name: str) -> DataFrame:
     return G.with_columns_once(df, {name: G.bbox(geom)}).where(F.col(name).isNotNull())
 
 
-def explode_cells(df: DataFrame, bbox_col: str, cell: float, cx: str, cy: str, pad: float = 0.0) -> DataFrame:
+def explode_cells(df: DataFrame, bbox_col: str, cell: float | Column, cx: str, cy: str, pad: float = 0.0) -> DataFrame:
     """One row per grid cell touched by the (optionally padded) bounding box."""
     b = F.col(bbox_col)
     return df.withColumn(
@@ -49,6 +54,23 @@ def explode_cells(df: DataFrame, bbox_col: str, cell: float, cx: str, cy: str, p
     ).withColumn(cy, F.explode(F.sequence(_cell_index(b.ymin - pad, cell), _cell_index(b.ymax + pad, cell))))
 
 
+def _level_cell(level: str, cell: float) -> Column:
+    return F.lit(float(cell)) * F.pow(F.lit(LEVEL_FACTOR), F.col(level))
+
+
+def explode_levels(df: DataFrame, bbox_col: str, cell: float, levels: int, prefix: str, pad: float = 0.0) -> DataFrame:
+    """One row per cell that the box touches at its own level and at each level above.
+
+    Adds the columns ``own``, ``level``, ``cx`` and ``cy`` behind ``prefix``.
+    """
+    b = F.col(bbox_col)
+    extent = F.greatest(b.xmax - b.xmin, b.ymax - b.ymin) + 2 * pad
+    own = sum(((extent > SPAN * cell * LEVEL_FACTOR**k).cast("int") for k in range(levels - 1)), F.lit(0))
+    df = df.withColumn(f"{prefix}own", own)
+    df = df.withColumn(f"{prefix}level", F.explode(F.sequence(F.col(f"{prefix}own"), F.lit(levels - 1))))
+    return explode_cells(df, bbox_col, _level_cell(f"{prefix}level", cell), f"{prefix}cx", f"{prefix}cy", pad)
+
+
 def _without_shape(side: DataFrame, geom: str) -> tuple[DataFrame, DataFrame]:
     """``side`` with a digest in place of its shapes, and the distinct shapes by digest."""
     key = f"_sj_key_{geom}"
@@ -67,6 +89,7 @@ def spatial_join(
     on: Sequence[tuple[str, str]] = (),
     within_distance: float = 0.0,
     large: Sequence[str] = (),
+    levels: int = 1,
 ) -> DataFrame:
     """Pairs of rows whose geometries satisfy ``predicate`` (left ``predicate`` right).
 
@@ -74,7 +97,8 @@ def spatial_join(
     ``within`` (left lies within right), ``contains`` (right lies within left) or ``bbox`` (bounding boxes within
     ``within_distance`` of each other; the caller applies its own exact test). ``on`` lists extra equality keys as
     (left column, right column). Rows with null or empty geometry never pair. ``large`` names the geometry columns whose
-    shapes cover many cells; they must give the same bytes when computed twice, as columns of a stored table do.
+    shapes cover many cells; they must give the same bytes when computed twice, as columns of a stored table do. With more
+    than one of the ``levels``, ``cell`` is the side of the smallest cells.
     """
     if predicate not in PREDICATES:
         raise ValueError(f"unknown predicate {predicate!r}")
@@ -90,9 +114,15 @@ def spatial_join(
         rt, found = _without_shape(rt, right_geom)
         shapes.append(found)
     # only the left box is padded: a pair within distance d has boxes within d of each other
-    lt = explode_cells(lt, lb, cell, "_sj_lcx", "_sj_lcy", pad)
-    rt = explode_cells(rt, rb, cell, "_sj_rcx", "_sj_rcy")
-    cond = [F.col("_sj_lcx") == F.col("_sj_rcx"), F.col("_sj_lcy") == F.col("_sj_rcy")]
+    if levels > 1:
+        lt, rt = explode_levels(lt, lb, cell, levels, "_sj_l", pad), explode_levels(rt, rb, cell, levels, "_sj_r")
+        # a pair meets at the level of its larger shape only
+        cond = [F.col("_sj_llevel") == F.col("_sj_rlevel"), F.col("_sj_llevel") == F.greatest("_sj_lown", "_sj_rown")]
+        cell = _level_cell("_sj_llevel", cell)
+    else:
+        lt, rt = explode_cells(lt, lb, cell, "_sj_lcx", "_sj_lcy", pad), explode_cells(rt, rb, cell, "_sj_rcx", "_sj_rcy")
+        cond = []
+    cond += [F.col("_sj_lcx") == F.col("_sj_rcx"), F.col("_sj_lcy") == F.col("_sj_rcy")]
     cond += [F.col(a) == F.col(b) for a, b in on]
     j = lt.join(rt, cond, "inner")
     L, R = F.col(lb), F.col(rb)
@@ -114,7 +144,7 @@ def spatial_join(
     elif predicate == "intersects":
         keep = keep & G.intersects(left_geom, right_geom)
     j = j.where(keep)
-    return j.drop(lb, rb, "_sj_lcx", "_sj_lcy", "_sj_rcx", "_sj_rcy")
+    return j.drop(lb, rb, *(f"_sj_{side}{c}" for side in "lr" for c in ("cx", "cy", "own", "level")))
 
 
 def pieces_in_cells(df: DataFrame, geom: str, cell: float, cx: str = "gx", cy: str = "gy") -> DataFrame:

@@ -61,6 +61,23 @@ def test_large_shapes_enter_the_cells_without_their_bytes(spark, monkeypatch, la
     assert len(listed) == 2 and not any(set(large) & set(columns) for columns in listed)
 
 
+@pytest.mark.parametrize("levels", [2, 4])
+def test_levels_give_the_same_pairs_with_fewer_rows(spark, levels):
+    rng = random.Random(31)
+    a = rects(rng, 100, span=20_000, size=(1, 60)) + [(500 + r[0], *r[1:]) for r in rects(rng, 30, span=20_000, size=(100, 15_000))]
+    b = [(i, *r[1:]) for i, r in enumerate(rects(rng, 40, span=20_000, size=(1, 900)) + rects(rng, 20, span=20_000, size=(500, 18_000)))]
+    left, right = to_df(spark, a, "a", "ga").select("a", "ga"), to_df(spark, b, "b", "gb").select("b", "gb")
+    got = spatial_join(left, right, cell=50.0, left_geom="ga", right_geom="gb", large=["gb"], levels=levels)
+    assert sorted((r.a, r.b) for r in got.collect()) == sorted(brute(a, b))
+    assert set(got.columns) == {"a", "ga", "b", "gb"}
+    near = spatial_join(left, right, cell=50.0, left_geom="ga", right_geom="gb", predicate="bbox", within_distance=70.0, levels=levels)
+    grown = [(i, x0 - 70, y0 - 70, x1 + 70, y1 + 70) for i, x0, y0, x1, y1 in a]
+    assert sorted((r.a, r.b) for r in near.collect()) == sorted(brute(grown, b))
+    boxed = spatial.with_bbox(right, "gb", "box")
+    rows = spatial.explode_levels(boxed, "box", 50.0, levels, "_").count()
+    assert rows * 10 < spatial.explode_cells(boxed, "box", 50.0, "cx", "cy").count()
+
+
 def test_within_and_distance_joins(spark):
     rng = random.Random(5)
     a, b = rects(rng, 60, size=(1, 40)), rects(rng, 40, size=(100, 400))
