@@ -19,8 +19,8 @@ CONCURRENT_LAYERS = 4
 REASONS = ["null_geometry", "empty_geometry", "wrong_type", "invalid", "repeated_row", "repeated_key", "null_key"]
 
 
-def flagged_rows(df: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Distinct rows of a layer with their copy count ``n_copies`` and one boolean column per per-row reason.
+def judged_rows(df: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Distinct rows of a layer with their copy count ``n_copies`` and one boolean column per reason a row alone can give.
 
     Rows are grouped by their full content first (a shuffle of the layer once); every later step works on the
     distinct rows and their counts, so a row delivered many times is never gathered in one task.
@@ -29,7 +29,7 @@ def flagged_rows(df: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
     gtype = G.geom_type("geom")
     polygonal = gtype.isin("Polygon", "MultiPolygon")
-    flagged = distinct.select(
+    return distinct.select(
         *df.columns, "n_copies", row_key(df.columns).alias("_row"),
         F.col("geom").isNull().alias("null_geometry"),
         F.coalesce(G.is_empty("geom"), F.lit(False)).alias("empty_geometry"),
@@ -37,7 +37,11 @@ def flagged_rows(df: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
         F.coalesce(polygonal & ~G.is_valid("geom"), F.lit(False)).alias("invalid"),
         F.col(key).isNull().alias("null_key"),
     )
-    # of several rows with one key the first stays, a sound one where there is any; only the others are faulty
+
+
+def with_repeated_keys(flagged: DataFrame, key: str) -> DataFrame:
+    """``judged_rows`` with the flag ``repeated_key``: of several rows with one key the first stays, a sound one where
+    there is any, and only the others are faulty."""
     unsound = F.col("null_geometry") | F.col("empty_geometry") | F.col("wrong_type") | F.col("invalid")
     place = F.struct(unsound.alias("unsound"), F.col("_row").alias("row"))
     first = flagged.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(place).alias("_first"))
@@ -78,8 +82,8 @@ def layer_quality_report(spark: SparkSession, root: str, out_root: str | None =
 
     Per layer, ``out_root/quarantine/<layer>`` receives the distinct bad rows (text columns as JSON, geometry, first
     column as ``key``, reasons, copy count) and ``out_root/clean/<layer>`` the good rows with their bounding boxes,
-    each as a new snapshot (see ``write_table``). A repeated row is clean once; its copies are in the quarantine. The counts are read back from the written quarantine. The
-    flagged rows are persisted for the two writes, so each layer is shuffled once. Without ``out_root`` the tables
+    each as a new snapshot (see ``write_table``). A repeated row is clean once; its copies are in the quarantine. The
+    counts are read back from the written quarantine. The flagged rows are persisted for the two writes, so each layer is shuffled once. Without ``out_root`` the tables
     go to a fresh folder under the session's checkpoint folder.
     """
     from clearance.operators.writes import read_latest_version
@@ -90,7 +94,9 @@ def layer_quality_report(spark: SparkSession, root: str, out_root: str | None =
 
     def check(name: str) -> DataFrame:
         fields = LAYER_SCHEMAS[name].fieldNames()
-        flagged = flagged_rows(lay.read(name), LAYER_KINDS[name])
+        # both sides of the join over keys read the judged rows, whose shapes are costly to test
+        judged = judged_rows(lay.read(name), LAYER_KINDS[name]).persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = with_repeated_keys(judged, fields[0])
         tagged = flagged.withColumn("reasons", _reasons(flagged)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             bad = tagged.where(F.size("reasons") > 0).select(
@@ -102,6 +108,7 @@ def layer_quality_report(spark: SparkSession, root: str, out_root: str | None =
             write_table(with_bbox(clean), f"{out_root}/clean/{name}")
         finally:
             tagged.unpersist(blocking=True)
+            judged.unpersist(blocking=True)
         return layer_counts(name, read_latest_version(spark, f"{out_root}/quarantine/{name}"))
 
     # the layers are independent: their jobs are submitted from a few threads and run side by side
