@@ -1,7 +1,10 @@
+import math
 import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 import corpus_pipeline
 from clearance.llm import language_mixture, line_frequency, minimax_shards, page_text, poisson_mixing, queries
 
@@ -182,3 +185,53 @@ def test_documents_stay_when_no_language_is_known(spark, make_docs):
 def test_pipeline(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     assert packed.count() > 0 and packed.where("length & (length - 1) != 0").count() == 0
+
+
+def test_copies_follow_the_poisson_distribution(make_docs, odd_docs):
+    docs = make_docs([(i, f"text {i:06}", "en", "a" if i < 3000 else "b") for i in range(12_000)])
+    mixed = poisson_mixing.mix_sources(docs, {"a": 3, "b": 1}, copy_col="copy")
+    copies = Counter(r.doc_id for r in mixed.collect())
+    rates = {r.source: r.rate for r in poisson_mixing.repetition_rates(docs, {"a": 3, "b": 1}).collect()}
+    for source, ids in (("a", range(3000)), ("b", range(3000, 12_000))):
+        drawn = Counter(copies[i] for i in ids)
+        for k in range(6):
+            want = len(ids) * math.exp(-rates[source]) * rates[source] ** k / math.factorial(k)
+            assert abs(drawn[k] - want) < 5 * math.sqrt(want) + 3
+    # repeated rows draw alike, rows with nulls take part, and a source without a weight goes
+    odd = poisson_mixing.mix_sources(odd_docs.unionByName(odd_docs), {"a": 1, None: 1}, copy_col="copy").collect()
+    per = Counter((r.doc_id, r.text, r.source, r.copy) for r in odd)
+    assert odd and not any(n % 2 for n in per.values()) and {r.source for r in odd} <= {"a", None}
+
+
+def test_votes_that_agree_raise_the_probability():
+    from clearance.llm import toxicity
+
+    # made-up votes of three voters: the first two are right nine times in ten, the third fires at random
+    rng = np.random.default_rng(2)
+    toxic = rng.random(40_000) < 0.1
+    fires = np.stack([np.where(rng.random(40_000) < 0.9, toxic, ~toxic), np.where(rng.random(40_000) < 0.9, toxic, ~toxic), rng.random(40_000) < 0.3])
+    votes = (fires * np.array([1, 2, 4])[:, None]).sum(0)
+    posterior = toxicity.vote_posteriors(np.bincount(votes, minlength=8), np.array([[0.2, 0.7], [0.2, 0.7], [0.3, 0.4]]), 0.2)
+    true = np.array([toxic[votes == v].mean() for v in range(8)])
+    # voters that agree by chance are trusted a little less than they deserve
+    assert np.abs(posterior - true).max() < 0.2
+    assert posterior[[3, 7]].min() > 0.9 and posterior[[0, 4]].max() < 0.02
+
+
+def test_classifier_follows_soft_labels():
+    from clearance.llm import toxicity
+
+    rows = [np.array([0]), np.array([1]), np.array([0, 1]), np.array([], int)] * 50
+    weights, constant = toxicity.fit_classifier(rows, np.array([0.9, 0.1, 0.5, 0.5] * 50), 2, rounds=3000)
+    scores = [1 / (1 + math.exp(-constant - weights[r].sum())) for r in rows[:4]]
+    assert np.allclose(scores, [0.9, 0.1, 0.5, 0.5], atol=0.05)
+
+
+def test_pipeline_stages_of_odd_and_empty_tables(spark, odd_docs, make_docs):
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, odd_docs, "")
+        assert kept.columns == odd_docs.columns, name
+        assert {r.text for r in kept.collect()} <= {r.text for r in odd_docs.collect()}
+        assert stage(spark, make_docs([]), "").count() == 0, name
+    packed = corpus_pipeline.pack(spark, odd_docs, "")
+    assert packed.count() > 0
