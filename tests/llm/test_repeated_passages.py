@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from clearance.llm import repeated_passages
 from clearance.llm.repeated_passages import WINDOW, drop_repeated_passages, earliest_holders, sorted_suffixes
 
 
@@ -78,6 +79,16 @@ def test_no_documents(make_docs):
     assert drop_repeated_passages(make_docs([])).collect() == []
 
 
+def test_more_text_meets_in_more_tasks(make_docs, monkeypatch):
+    """What one task holds stays the same however many texts there are."""
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", 1000)
+    rows = _corpus(5)
+    texts = make_docs([(i, text, None, None) for i, text in rows]).selectExpr("doc_id as key", "text")
+    n_bytes = sum(len((text or "").encode()) for _, text in rows)
+    assert repeated_passages._shared_stretches(texts).rdd.getNumPartitions() == -(-n_bytes // 1000)
+    assert _check(make_docs, rows) > 0
+
+
 def test_suffix_order_and_shared_prefixes(tmp_path):
     rng = random.Random(4)
     passages = ["".join(rng.choices("ab", k=rng.randrange(1, 30))).encode() for _ in range(40)]
