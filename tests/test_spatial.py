@@ -7,6 +7,7 @@ from clearance.functions import geometry as G
 from clearance.operators import spatial
 from clearance.operators.dissolve import dissolve, union_area
 from clearance.operators.spatial import spatial_join
+from clearance.plans.addresses import nearest_addresses
 
 
 def rects(rng, n, span=1000.0, size=(1, 300)):
@@ -109,3 +110,24 @@ def test_union_area_and_dissolve_match_one_union(spark):
     d = dissolve(df, ["k"], "geom", cell=500.0).join(whole, "k").select(G.area("geom").alias("a"), "want").collect()
     for r in d:
         assert r.a == pytest.approx(r.want, rel=1e-9)
+
+
+def test_parcels_are_not_copied_into_the_cells_around_them(spark, monkeypatch):
+    """Points search their surroundings, so a parcel within one cell stays one row; the nearest point is found all the same."""
+    copies, explode = {}, spatial.explode_cells
+
+    def counted(df, *args, **settings):
+        out = explode(df, *args, **settings)
+        copies["parcels" if "geo_parcelle" in df.columns else "points"] = out.count()
+        return out
+
+    monkeypatch.setattr(spatial, "explode_cells", counted)
+    parcels = spark.createDataFrame([(f"p{i}", "04001", 1000.0 * i + 610) for i in range(5)], "geo_parcelle string, insee string, x double")
+    parcels = parcels.select("geo_parcelle", "insee", G.rect(F.col("x"), F.lit(610.0), F.col("x") + 5, F.lit(615.0)).alias("geom"))
+    # p0 has two points at one distance, p1 one in reach, p2 one too far away, p3 one of another commune
+    points = [("b", "04001", 600.0), ("a", "04001", 625.0), ("c", "04001", 1315.0), ("d", "04001", 2300.0), ("e", "04002", 3610.0)]
+    points = spark.createDataFrame(points, "ID_ADR string, a_insee string, x double")
+    points = points.select("ID_ADR", "a_insee", G.point(F.col("x"), F.lit(610.0)).alias("a_geom"))
+    found = {r.geo_parcelle: (r.ID_ADR, r.distance_m) for r in nearest_addresses(parcels, points, 300.0).collect()}
+    assert found == {"p0": ("a", 10.0), "p1": ("c", 295.0)}
+    assert copies["parcels"] == 5
