@@ -80,7 +80,8 @@ def refresh_obligations_batch(spark: SparkSession, batch: DataFrame, batch_id: i
     """
     if batch_id in list_versions(spark, held_root):
         return
-    incoming = stored_rows(batch.select(*ROAD_SCHEMA.fieldNames()), "delivery")
+    # a stream runs in a copy of the session made at its start, which lacks functions and settings added later
+    incoming = stored_rows(batch.select(*ROAD_SCHEMA.fieldNames()), "delivery", spark)
     shapes = incoming.select("geom")
     before = read_latest_version(spark, held_root, ROAD_SCHEMA)
     if before is not None:

@@ -42,3 +42,13 @@ def test_stream_refresh_equals_batch_over_latest(spark, request, which):
     want = road_obligations_from(latest_by_key(roads), lay.old200m, lay.geo_commune, lay.parcelle_info)
     cols = ["insee", "cleabs", "geo_parcelle"]
     assert _key(got.collect(), cols) == _key(want.collect(), cols)
+
+
+def test_stream_refresh_in_a_session_without_geometry_functions(spark, sf0001):
+    """The stream starts before anything has registered the functions, as in a session that runs nothing else."""
+    _, base = _deliveries(spark, sf0001, n=2)
+    fresh = spark.newSession()
+    assert not fresh.catalog.functionExists("geo_bbox")
+    got = run_stream_obligation_refresh(fresh, sf0001, base + "/d", base + "/held", base + "/obl", base + "/ckpt",
+                                        max_files_per_trigger=1)
+    assert got.count() > 0
