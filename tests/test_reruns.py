@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clearance.functions import geometry as G
 from clearance.plans import batch
+from clearance.sources.layers import Layers
 
 
 def _layers_without(root, folder, rows):
@@ -66,3 +67,14 @@ def test_a_shape_that_cannot_be_buffered_gives_null_or_nothing(spark):
     odd = [bytearray(pack("<BII6d", 1, 2, 3, 0.0, 0.0, x, 1.0, 2.0, x)) for x in (nan, inf, 1e308)]
     shapes = spark.createDataFrame([(g,) for g in odd], "g binary")
     assert shapes.select(G.buffer("g", 10)).count() == len(shapes.select(G.buffer("g", 10).alias("b")).collect()) == 3
+
+
+def test_only_the_kinds_asked_for_are_computed(spark, sf0001, monkeypatch):
+    """Linear and road tables store their buffers while they are put together; a run of buildings alone must not."""
+    made = []
+    monkeypatch.setattr(batch, "linear_obligations_from", lambda *args, **settings: made.append("linear"))
+    monkeypatch.setattr(batch, "road_obligations_from", lambda *args, **settings: made.append("road"))
+    selected = batch.select_batch_communes(Layers(spark, sf0001)).select("insee")
+    tables = batch.obligations_for(spark, sf0001, selected, kinds=["building"])
+    assert list(tables) == ["building"] and not made
+    assert tables["building"].count() > 0
