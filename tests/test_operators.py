@@ -3,10 +3,12 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from clearance.operators.components import connected_components
 from clearance.operators.latest import latest_by_key, upsert_latest
 from clearance.operators.topk import top_k_per_group
+from clearance.operators.writes import read_partitioned
 
 
 def union_find(n, edges):
@@ -82,3 +84,16 @@ def test_upsert_latest_equals_full_merge(spark, request, which):
     want = latest_by_key(roads)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_partitioned_tables_are_listed_by_few_tasks(spark, tmp_path):
+    sc, path = spark.sparkContext, str(tmp_path / "table")
+    n = 3 * sc.defaultParallelism + 33
+    spark.range(n).select("id", F.lpad(F.col("id").cast("string"), 5, "0").alias("insee")).coalesce(4).write.partitionBy("insee").parquet(path)
+    sc.setJobGroup("listing", "folders of the table")
+    table = read_partitioned(spark, path, [("id", LongType()), ("insee", StringType())])
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in sc.statusTracker().getJobIdsForGroup("listing") for s in sc.statusTracker().getJobInfo(job).stageIds]
+    assert stages
+    assert all(sc.statusTracker().getStageInfo(s).numTasks <= 2 * sc.defaultParallelism for s in stages)
+    assert table.where(F.col("insee") == F.lpad(F.col("id").cast("string"), 5, "0")).count() == n
