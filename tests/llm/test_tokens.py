@@ -42,3 +42,12 @@ def test_binary_lengths():
 def test_empty_table(make_docs):
     assert count_tokens(make_docs([]), vocabulary_path()).count() == 0
     assert pack_by_powers(make_docs([]), vocabulary_path()).count() == 0
+
+
+def test_packing_takes_all_white_space_apart(make_docs):
+    # made-up texts: white space of every kind, at both ends too
+    texts = ["  two  words ", "a\tb\nc\rd\x0be\x0cf", "a\x1cb\x85c d　e", "\n", " x", None]
+    docs = make_docs([(i, text, "en", "a") for i, text in enumerate(texts)])
+    found = {r.id: np.frombuffer(r.ids, "<u4").tolist() for r in pack_by_powers(docs, vocabulary_path(), longest=1).where("start = 0").collect()}
+    assert found == {i: [*_ids(text), 1][:1] for i, text in enumerate(texts)}
+    assert {r.id: r.doc_tokens for r in pack_by_powers(docs, vocabulary_path()).collect()} == {i: len(_ids(text)) + 1 for i, text in enumerate(texts)}
