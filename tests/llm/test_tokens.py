@@ -3,6 +3,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+from clearance.llm import power_packing
 from clearance.llm.power_packing import binary_lengths, pack_by_powers
 from clearance.llm.queries import vocabulary_path
 from clearance.llm.token_counts import count_tokens
@@ -51,3 +52,15 @@ def test_packing_takes_all_white_space_apart(make_docs):
     found = {r.id: np.frombuffer(r.ids, "<u4").tolist() for r in pack_by_powers(docs, vocabulary_path(), longest=1).where("start = 0").collect()}
     assert found == {i: [*_ids(text), 1][:1] for i, text in enumerate(texts)}
     assert {r.id: r.doc_tokens for r in pack_by_powers(docs, vocabulary_path()).collect()} == {i: len(_ids(text)) + 1 for i, text in enumerate(texts)}
+
+
+def test_packing_leaves_no_words_in_the_memory_of_python_workers(spark, odd_docs):
+    with open(vocabulary_path(), encoding="utf-8") as file:
+        vocabulary = file.read()
+    pack_by_powers(odd_docs, vocabulary_path()).collect()
+
+    def remembered(_):
+        encoder = power_packing._encoder(vocabulary)
+        yield len(encoder.chunks) + len(encoder.pieces)
+
+    assert spark.sparkContext.parallelize(range(8), 8).mapPartitions(remembered).sum() == 0
