@@ -7,6 +7,7 @@ from clearance.llm import power_packing
 from clearance.llm.power_packing import binary_lengths, pack_by_powers
 from clearance.llm.queries import vocabulary_path
 from clearance.llm.token_counts import count_tokens
+from clearance.llm.word_pieces import Memory
 
 
 def _library():
@@ -64,3 +65,13 @@ def test_packing_leaves_no_words_in_the_memory_of_python_workers(spark, odd_docs
         yield len(encoder.chunks) + len(encoder.pieces)
 
     assert spark.sparkContext.parallelize(range(8), 8).mapPartitions(remembered).sum() == 0
+
+
+def test_new_words_are_learned_without_a_walk_through_all_others():
+    class Unwalked(Memory):
+        def __iter__(self):
+            raise AssertionError("every entry was visited")
+
+    memory = Unwalked(lambda words: map(len, words))
+    assert memory.of(["a", "to"]) == [1, 2]
+    assert memory.of(["to", "the", "a"]) == [2, 3, 1]
