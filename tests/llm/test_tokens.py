@@ -1,6 +1,8 @@
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from clearance.llm import power_packing
@@ -75,3 +77,23 @@ def test_new_words_are_learned_without_a_walk_through_all_others():
     memory = Unwalked(lambda words: map(len, words))
     assert memory.of(["a", "to"]) == [1, 2]
     assert memory.of(["to", "the", "a"]) == [2, 3, 1]
+
+
+def test_pieces_are_those_of_the_library():
+    # made-up texts: endings with apostrophes, signs that may begin a special token, letters of several scripts
+    parts = """a B É ß × ÷ ' 's 'S 're 'RE 'll 'l 've 't 'd 'm st 1 23 _ <| <|endoftext|> <|ENDOFTEXT|> | < > 日本 é İ ΑΣ ! ... ÿ Þ 😀 ª ½""".split()
+    parts += [" ", "  ", "\n", "\x1c", "\x85", "\u00a0", "\x00"]
+    chosen = random.Random(3)
+    texts = ["".join(chosen.choices(parts, k=chosen.randint(0, 12))) for _ in range(3000)]
+    with open(vocabulary_path(), encoding="utf-8") as file:
+        encoder = power_packing.ChunkEncoder(file.read())
+    library = _library()
+    want = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(texts))] == want
+
+
+def test_every_piece_is_looked_up_once():
+    with open(vocabulary_path(), encoding="utf-8") as file:
+        encoder = power_packing.ChunkEncoder(file.read())
+    list(encoder.encode(pa.array(["Bread, bread; (bread) BREAD!"])))
+    assert sorted(encoder.pieces) == ["!", "(", ")", ",", ";", "bread"] and not encoder.chunks
